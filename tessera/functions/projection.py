@@ -58,14 +58,39 @@ def ring_area(xy: np.ndarray) -> float:
     """Shoelace area of an open or closed ring, positive when counter-clockwise (centred for accuracy)."""
     if len(xy) < 3:
         return 0.0
-    x = xy[:, 0] - xy[:, 0].mean()
-    y = xy[:, 1] - xy[:, 1].mean()
-    return float(0.5 * np.sum(x * np.roll(y, -1) - np.roll(x, -1) * y))
+    x = xy[:, 0] - xy[0, 0]
+    y = xy[:, 1] - xy[0, 1]
+    return float(0.5 * (np.dot(x[:-1], y[1:]) - np.dot(x[1:], y[:-1]) + x[-1] * y[0] - x[0] * y[-1]))
+
+
+def project_polygon_lists(lists):
+    """Project many polygon lists at once (one solver run for all their vertices)."""
+    rings = [r for polys in lists for poly in polys for r in poly]
+    if not rings:
+        return [[] for _ in lists]
+    allxy = mollweide_xy(np.concatenate(rings))
+    out, k = [], 0
+    for polys in lists:
+        cur = []
+        for poly in polys:
+            pr = []
+            for r in poly:
+                pr.append(allxy[k:k + len(r)])
+                k += len(r)
+            cur.append(pr)
+        out.append(cur)
+    return out
+
+
+def mollweide_areas(lists) -> list:
+    """Projected areas (m²) of many valid lon/lat polygon lists, with one solver run."""
+    return [float(sum(ring_area(r) for poly in proj for r in poly)) for proj in project_polygon_lists(lists)]
 
 
 def polygons_mollweide_area(polys) -> float:
     """Planar area, in m², of valid lon/lat polygons after projecting their vertices."""
-    return float(sum(ring_area(mollweide_xy(r)) for poly in polys for r in poly))
+    (proj,) = project_polygon_lists([polys])
+    return float(sum(ring_area(r) for poly in proj for r in poly))
 
 
 def cell_mollweide_area(cx: int, cy: int, size: float) -> float:

@@ -1,9 +1,10 @@
 """Geometric aggregation over cell pieces.
 
 Unions run per (key, cell): a cell piece is small whatever the size of the whole shape, so no group holds
-a whole range. Hot groups are split first: pieces are salted into ``SALT_BUCKETS`` partial unions, and a
-second pass merges at most that many partial results per group. A group with any covering piece is covered
-without computing a union.
+a whole range. Like Spark's partial aggregation, pieces are unioned inside each partition before the
+shuffle, so a hot group reaches its final task as at most one partial union per upstream partition. A group
+with any covering piece is covered without computing a union. Groups are processed from sorted partitions
+in Arrow batches, many groups per kernel call.
 """
 
 from __future__ import annotations
@@ -17,9 +18,6 @@ from .. import session
 from ..functions import overlay, projection, shapes
 from .grid import CellAreas
 
-SALT_BUCKETS = 16
-
-
 def _cell_square(cell: int, size: float):
     import numpy as np
     ncol = int(round(360.0 / size))
@@ -28,48 +26,90 @@ def _cell_square(cell: int, size: float):
     return [[np.array([[x0, y0], [x0 + size, y0], [x0 + size, y0 + size], [x0, y0 + size]])]]
 
 
-def _union_groups(key_cols, size):
-    cell_area = CellAreas(size)
+def grouped_batches(batches, group_cols):
+    """Regroup a stream of batches sorted by ``group_cols`` into lists of whole groups.
+
+    Yields one list of group frames per input batch; the last group of a batch is held back until the
+    next batch shows where it ends, so a group is never split.
+    """
+    carry = None
+    for pdf in batches:
+        if carry is not None and len(carry):
+            pdf = pd.concat([carry, pdf], ignore_index=True)
+        if len(pdf) == 0:
+            continue
+        keys = pdf[group_cols]
+        change = (keys != keys.shift()).any(axis=1).to_numpy()
+        change[0] = True
+        starts = change.nonzero()[0]
+        last = starts[-1]
+        carry = pdf.iloc[last:]
+        body = pdf.iloc[:last]
+        bounds = list(starts[:-1]) + [last]
+        groups = [body.iloc[bounds[i]:bounds[i + 1]] for i in range(len(bounds) - 1)]
+        if groups:
+            yield groups
+    if carry is not None and len(carry):
+        yield [carry]
+
+
+def _union_cells(key_cols, size):
+    """Union each (key, cell) group of pieces; many groups go through the kernel in one call."""
+    out_cols = list(key_cols) + ["cell", "fully_covered", "fragment", "area_deg2", "area"]
     full = size * size
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        first = pdf.iloc[0]
-        keys = {c: [first[c]] for c in key_cols}
-        cell = int(first["cell"])
-        if bool(pdf["fully_covered"].any()):
-            return pd.DataFrame(dict(keys, cell=[cell], fully_covered=[True], fragment=[None],
-                                     area_deg2=[full], area=[cell_area(cell)]))
-        frags = pdf["fragment"].tolist()
-        if len(frags) == 1:
-            return pdf[list(key_cols) + ["cell", "fully_covered", "fragment", "area_deg2", "area"]].iloc[:1]
-        polys = [p for b in frags for p in shapes.valid_polygons(b)]
-        u, a = overlay.union_batch([polys])
-        a = float(a[0])
-        if abs(a - full) <= 1e-11 * full:
-            return pd.DataFrame(dict(keys, cell=[cell], fully_covered=[True], fragment=[None],
-                                     area_deg2=[full], area=[cell_area(cell)]))
-        return pd.DataFrame(dict(keys, cell=[cell], fully_covered=[False], fragment=[shapes.encode(u[0])],
-                                 area_deg2=[a], area=[projection.polygons_mollweide_area(u[0])]))
+    def run(batches):
+        cell_area = CellAreas(size)
+        for groups in grouped_batches(batches, list(key_cols) + ["cell"]):
+            rows = []
+            todo, todo_keys = [], []
+            for g in groups:
+                first = g.iloc[0]
+                keyvals = [first[c] for c in key_cols]
+                cell = int(first["cell"])
+                if bool(g["fully_covered"].any()):
+                    rows.append(keyvals + [cell, True, None, full, cell_area(cell)])
+                elif len(g) == 1:
+                    rows.append(keyvals + [cell, False, first["fragment"], float(first["area_deg2"]), float(first["area"])])
+                else:
+                    todo.append([p for b in g["fragment"].tolist() for p in shapes.valid_polygons(b)])
+                    todo_keys.append((keyvals, cell))
+            if todo:
+                polys, areas = overlay.union_batch(todo)
+                m2 = projection.mollweide_areas(polys)
+                for (keyvals, cell), u, a, am in zip(todo_keys, polys, areas, m2):
+                    a = float(a)
+                    if abs(a - full) <= 1e-11 * full:
+                        rows.append(keyvals + [cell, True, None, full, cell_area(cell)])
+                    else:
+                        rows.append(keyvals + [cell, False, shapes.encode(u), a, am])
+            yield pd.DataFrame(rows, columns=out_cols)
     return run
 
 
+def union_by_cell(pieces: DataFrame, key_cols, size: float, shuffle: bool) -> DataFrame:
+    """One union pass over pieces grouped by (key, cell): map-side when ``shuffle`` is false."""
+    key_cols = list(key_cols)
+    cols = key_cols + ["cell", "fully_covered", "fragment", "area_deg2", "area"]
+    schema = T.StructType([pieces.schema[c] for c in cols])
+    src = pieces.select(*cols)
+    if shuffle:
+        from ..plans.overlap import work_partitions
+        src = src.repartition(work_partitions(pieces.sparkSession), *key_cols, "cell")
+    src = src.sortWithinPartitions(*key_cols, "cell")
+    return src.mapInPandas(_union_cells(key_cols, size), schema)
+
+
 def dissolve_cells(pieces: DataFrame, key_cols, salt_col: str | None = None, size: float = 1.0) -> DataFrame:
     """Union cell pieces per (``key_cols``, cell).
 
-    ``salt_col`` names a column spreading one group's pieces (such as the feature id); when given, the
-    union runs in two levels so that no single task unions an unbounded number of pieces.
+    Pieces are first unioned inside each partition, before any shuffle (like a partial aggregate); one
+    shuffle on (key, cell) then brings the partial unions together for the final union. A group's final
+    input is at most one partial union per upstream partition, however many features the group has.
     """
     session.ship_package(pieces.sparkSession)
-    key_cols = list(key_cols)
-    cols = key_cols + ["cell", "fully_covered", "fragment", "area_deg2", "area"]
-    schema = T.StructType([pieces.schema[c] for c in key_cols] + [pieces.schema[c] for c in cols[len(key_cols):]])
-    src = pieces.select(*cols + ([salt_col] if salt_col else []))
-    if salt_col:
-        salted = src.withColumn("_salt", F.pmod(F.xxhash64(salt_col), F.lit(SALT_BUCKETS)))
-        partial = (salted.groupBy(*key_cols, "cell", "_salt")
-                   .applyInPandas(_union_groups(key_cols, size), schema))
-        src = partial
-    return src.groupBy(*key_cols, "cell").applyInPandas(_union_groups(key_cols, size), schema)
+    partial = union_by_cell(pieces, key_cols, size, shuffle=False)
+    return union_by_cell(partial, key_cols, size, shuffle=True)
 
 
 def _merge_blocks(key_cols, size):

@@ -57,6 +57,7 @@ def _cut_batches(key_cols, geom_col, size):
             rows = {c: [] for c in key_cols}
             out_cell, out_cov, out_frag, out_a2, out_m2 = [], [], [], [], []
             keyvals = {c: pdf[c].tolist() for c in key_cols}
+            open_m2 = iter(projection.mollweide_areas([p[3] for p in pieces if not p[2]]))
             for si, cell, covered, polys, a2 in pieces:
                 src = ok[si]
                 for c in key_cols:
@@ -68,7 +69,7 @@ def _cut_batches(key_cols, geom_col, size):
                     out_m2.append(cell_area(cell))
                 else:
                     out_frag.append(shapes.encode(polys))
-                    out_m2.append(projection.polygons_mollweide_area(polys))
+                    out_m2.append(next(open_m2))
                 out_a2.append(a2)
             data = dict(rows)
             data.update(cell=out_cell, fully_covered=out_cov, fragment=out_frag, area_deg2=out_a2, area=out_m2)

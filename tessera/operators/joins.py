@@ -29,13 +29,17 @@ PAIR_FIELDS = [
 def _pair_batches(pass_cols, measure):
     def run(batches):
         for pdf in batches:
-            a = [shapes.valid_polygons(b) for b in pdf["species_fragment"].tolist()]
-            b = [shapes.valid_polygons(b) for b in pdf["wdpa_fragment"].tolist()]
+            # fragments repeat across pairs (a parcel piece meets many species pieces): decode each once
+            uniq: dict = {}
+            ia = [uniq.setdefault(v, len(uniq)) for v in pdf["species_fragment"].tolist()]
+            ib = [uniq.setdefault(v, len(uniq)) for v in pdf["wdpa_fragment"].tolist()]
+            decoded = [shapes.valid_polygons(v) for v in uniq]
+            a = [decoded[i] for i in ia]
+            b = [decoded[i] for i in ib]
             n = len(a)
             if measure == "mollweide":
-                pa = [[[projection.mollweide_xy(r) for r in poly] for poly in ps] for ps in a]
-                pb = [[[projection.mollweide_xy(r) for r in poly] for poly in ps] for ps in b]
-                areas, _ = overlay.pair_overlap(list(zip(pa, pb)))
+                proj = projection.project_polygon_lists(decoded)
+                areas, _ = overlay.pair_overlap([(proj[i], proj[j]) for i, j in zip(ia, ib)])
                 # contact is decided in lon/lat, where the pieces were cut; only pairs without overlap need it
                 zero = np.nonzero(areas <= 0)[0]
                 meets = areas > 0

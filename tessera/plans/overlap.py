@@ -32,9 +32,17 @@ def work_partitions(spark: SparkSession) -> int:
 
 
 def kept_ranges(spark: SparkSession, base: str, ids=None, ranges: DataFrame | None = None) -> DataFrame:
-    """Range features passing the code filter, one row per objectid, spread over the cluster."""
+    """Range features passing the code filter, one row per objectid, spread over the cluster.
+
+    ``ids`` restricts the run to chosen species: a list of ids, or a DataFrame with an ``id_no`` column
+    (applied as a semi-join, so the list never passes through the driver).
+    """
     src = ranges if ranges is not None else tables.read_layer(spark, base, "species_ranges")
-    kept = filters.filter_ranges(src, ids=ids).select("objectid", "id_no", "shape")
+    if isinstance(ids, DataFrame):
+        kept = filters.filter_ranges(src).join(ids.select("id_no").distinct(), "id_no", "left_semi")
+    else:
+        kept = filters.filter_ranges(src, ids=ids)
+    kept = kept.select("objectid", "id_no", "shape")
     return kept.repartition(work_partitions(spark), "objectid").dropDuplicates(["objectid"])
 
 
@@ -44,9 +52,10 @@ def all_features(spark: SparkSession, base: str) -> DataFrame:
     return src.repartition(work_partitions(spark), "objectid").dropDuplicates(["objectid"])
 
 
-def parcels(spark: SparkSession, base: str, cols=("wdpa_pid", "wdpa_id", "geom")) -> DataFrame:
+def parcels(spark: SparkSession, base: str, cols=("wdpa_pid", "wdpa_id", "geom"),
+            zones: DataFrame | None = None) -> DataFrame:
     """Protected-area parcels, one row per wdpa_pid, spread over the cluster."""
-    src = tables.read_layer(spark, base, "protected_areas").select(*cols)
+    src = (zones if zones is not None else tables.read_layer(spark, base, "protected_areas")).select(*cols)
     return src.repartition(work_partitions(spark), "wdpa_pid").dropDuplicates(["wdpa_pid"])
 
 
@@ -57,17 +66,18 @@ def range_index(spark: SparkSession, base: str, size: float = CELL_SIZE, ids=Non
     return aggregates.dissolve_cells(pieces, ["id_no"], salt_col="objectid", size=size)
 
 
-def feature_index(spark: SparkSession, base: str, size: float = CELL_SIZE) -> DataFrame:
+def feature_index(spark: SparkSession, base: str, size: float = CELL_SIZE,
+                  ranges: DataFrame | None = None) -> DataFrame:
     """Undissolved range cell index, one row per (objectid, cell)."""
-    return grid.cell_pieces(kept_ranges(spark, base), ["objectid", "id_no"], "shape", size)
+    return grid.cell_pieces(kept_ranges(spark, base, ranges=ranges), ["objectid", "id_no"], "shape", size)
 
 
-def zone_index(spark: SparkSession, base: str, size: float = CELL_SIZE) -> DataFrame:
+def zone_index(spark: SparkSession, base: str, size: float = CELL_SIZE, zones: DataFrame | None = None) -> DataFrame:
     """Parcel cell index: ``wdpa_pid, wdpa_id, cell, fully_covered, fragment, area_deg2, area``.
 
     Point and multi-point parcels have no area and give no rows.
     """
-    return grid.cell_pieces(parcels(spark, base), ["wdpa_pid", "wdpa_id"], "geom", size)
+    return grid.cell_pieces(parcels(spark, base, zones=zones), ["wdpa_pid", "wdpa_id"], "geom", size)
 
 
 def overlap(range_idx: DataFrame, zone_idx: DataFrame, measure: str = "mollweide") -> DataFrame:
@@ -169,17 +179,28 @@ def overlap_from_stored_zone_index(spark: SparkSession, base: str, size: float =
 STAGES = ("dissolved_cells", "range_index", "candidate_pairs", "result")
 
 
+def species_overlap_all_staged(spark: SparkSession, base: str) -> DataFrame:
+    """The staged overlay over every catalogued species (the id list is taken from ``taxa`` by Spark)."""
+    return species_overlap_staged(spark, base, tables.read_layer(spark, base, "taxa").select("id_no"))
+
+
 def species_overlap_staged(spark: SparkSession, base: str, ids, stage_db: str = "species_stages",
                            size: float = CELL_SIZE, resume: bool = True, stop_after: str | None = None,
                            drop_scratch: bool = True) -> DataFrame:
     """Run the overlay for chosen species, storing each stage so a stopped run resumes where it stopped.
 
+    ``ids``: a list of species ids, or a DataFrame with an ``id_no`` column.
+
     A stage is reused only when it was completed for the same species list and cell size; otherwise the run
     starts over and overwrites every stage. ``stop_after`` ends the run after the named stage (for tests
     and for splitting work across sessions). Scratch stages are dropped at the end; the result stays.
     """
-    ids = sorted({int(i) for i in ids})
-    run_key = f"{size}|{','.join(map(str, ids))}"
+    if isinstance(ids, DataFrame):
+        fp = ids.select("id_no").distinct().agg(F.count("*").alias("n"), F.sum(F.xxhash64("id_no")).alias("h")).first()
+        run_key = f"{size}|frame|{fp['n']}|{fp['h']}"
+    else:
+        ids = sorted({int(i) for i in ids})
+        run_key = f"{size}|{','.join(map(str, ids))}"
     meta = session.stored(spark, "run", stage_db)
     same_run = resume and meta is not None and (meta.first() or {"key": None})["key"] == run_key
     if not same_run:
