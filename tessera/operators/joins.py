@@ -93,3 +93,74 @@ def sum_overlap(pairs: DataFrame, keys=("id_no", "wdpa_id"), scale: float = 1e-6
     if drop_zero:
         res = res.filter(F.col(out) > 0)
     return res
+
+
+DIFF_FIELDS = [
+    T.StructField("fully_covered", T.BooleanType()),
+    T.StructField("fragment", T.BinaryType()),
+    T.StructField("outside_m2", T.DoubleType()),
+]
+
+
+def _square(cell, size):
+    ncol = int(round(360.0 / size))
+    cy, cx = divmod(int(cell), ncol)
+    x0, y0 = cx * size - 180.0, cy * size - 90.0
+    return [[np.array([[x0, y0], [x0 + size, y0], [x0 + size, y0 + size], [x0, y0 + size]])]]
+
+
+def _diff_batches(keys, size):
+    def run(batches):
+        for pdf in batches:
+            n = len(pdf)
+            cov_a = pdf["a_cov"].tolist()
+            cov_b = pdf["b_cov"].tolist()
+            frag_a = pdf["a_frag"].tolist()
+            frag_b = pdf["b_frag"].tolist()
+            cells_ = pdf["cell"].tolist()
+            area_a = pdf["a_area"].to_numpy(dtype=float)
+            outs_cov = [False] * n
+            outs_frag = [None] * n
+            outs_m2 = np.zeros(n)
+            todo = []
+            for i in range(n):
+                if pd.isna(cov_b[i]):
+                    # nothing to subtract
+                    outs_cov[i] = bool(cov_a[i])
+                    outs_frag[i] = frag_a[i]
+                    outs_m2[i] = area_a[i]
+                elif bool(cov_b[i]):
+                    outs_frag[i] = None
+                    outs_m2[i] = 0.0
+                else:
+                    todo.append(i)
+            if todo:
+                A = [_square(cells_[i], size) if bool(cov_a[i]) else shapes.valid_polygons(frag_a[i]) for i in todo]
+                B = [shapes.valid_polygons(frag_b[i]) for i in todo]
+                geo, _ = overlay.binary_batch(list(zip(A, B)), overlay.diff_pred)
+                proj = projection.project_polygon_lists(A + B)
+                pa, pb = proj[:len(todo)], proj[len(todo):]
+                inter, _ = overlay.pair_overlap(list(zip(pa, pb)))
+                for k, i in enumerate(todo):
+                    outs_frag[i] = shapes.encode(geo[k]) if geo[k] else None
+                    outs_m2[i] = max(area_a[i] - inter[k], 0.0)
+            out = pdf[list(keys) + ["cell"]].copy()
+            out["fully_covered"] = outs_cov
+            out["fragment"] = outs_frag
+            out["outside_m2"] = outs_m2
+            yield out
+    return run
+
+
+def cell_differences(left_index: DataFrame, right_index: DataFrame, size: float = 1.0) -> DataFrame:
+    """Per left piece, the part outside the right side's piece of the same cell (``right_index`` holds at
+    most one piece per cell, such as a per-cell union). Returns left keys, cell, ``fully_covered``,
+    ``fragment`` (NULL when nothing is left or the cell is whole) and ``outside_m2``."""
+    session.ship_package(left_index.sparkSession)
+    keys = [c for c in left_index.columns if c not in ("cell", "fully_covered", "fragment", "area_deg2", "area")]
+    a = left_index.select(*keys, "cell", F.col("fully_covered").alias("a_cov"), F.col("fragment").alias("a_frag"),
+                          F.col("area").alias("a_area"))
+    b = right_index.select("cell", F.col("fully_covered").alias("b_cov"), F.col("fragment").alias("b_frag"))
+    j = a.join(b, "cell", "left")
+    schema = T.StructType([j.schema[c] for c in keys + ["cell"]] + DIFF_FIELDS)
+    return j.mapInPandas(_diff_batches(keys, size), schema)
