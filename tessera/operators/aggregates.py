@@ -113,16 +113,23 @@ def dissolve_cells(pieces: DataFrame, key_cols, salt_col: str | None = None, siz
 
 
 def _merge_blocks(key_cols, size):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        first = pdf.iloc[0]
-        polys = []
-        for cell, cov, frag in zip(pdf["cell"].tolist(), pdf["fully_covered"].tolist(), pdf["fragment"].tolist()):
-            polys.extend(_cell_square(cell, size) if cov else shapes.valid_polygons(frag))
-        u, a = overlay.union_batch([polys])
-        data = {c: [first[c]] for c in key_cols}
-        data.update(block=[int(first["block"])], fully_covered=[False], fragment=[shapes.encode(u[0])],
-                    cell=[int(first["cell"])], n_pieces=[int(pdf["n_pieces"].sum())])
-        return pd.DataFrame(data)
+    """Union the pieces of each (key, block) group; many groups per kernel call."""
+    out_cols = list(key_cols) + ["block", "fully_covered", "fragment", "cell", "n_pieces"]
+
+    def run(batches):
+        for groups in grouped_batches(batches, list(key_cols) + ["block"]):
+            problems, heads = [], []
+            for g in groups:
+                polys = []
+                for cell, cov, frag in zip(g["cell"].tolist(), g["fully_covered"].tolist(), g["fragment"].tolist()):
+                    polys.extend(_cell_square(cell, size) if cov else shapes.valid_polygons(frag))
+                problems.append(polys)
+                first = g.iloc[0]
+                heads.append([first[c] for c in key_cols] + [int(first["block"])])
+            merged, _ = overlay.union_batch(problems)
+            rows = [h + [False, shapes.encode(u), int(g["cell"].iat[0]), int(g["n_pieces"].sum())]
+                    for h, u, g in zip(heads, merged, groups)]
+            yield pd.DataFrame(rows, columns=out_cols)
     return run
 
 
@@ -149,7 +156,10 @@ def whole_shapes(cell_index: DataFrame, key_cols, size: float = 1.0, fanout: int
         span *= fanout
         grouped = (cur.withColumn("block", (F.floor(F.col("by") / fanout) * ncol + F.floor(F.col("bx") / fanout)).cast("long"))
                    .withColumn("bx", F.floor(F.col("bx") / fanout)).withColumn("by", F.floor(F.col("by") / fanout)))
+        from ..plans.overlap import work_partitions
         merged = (grouped.select(*key_cols, "block", "fully_covered", "fragment", "cell", "n_pieces")
-                  .groupBy(*key_cols, "block").applyInPandas(_merge_blocks(key_cols, size), schema))
+                  .repartition(work_partitions(cell_index.sparkSession), *key_cols, "block")
+                  .sortWithinPartitions(*key_cols, "block")
+                  .mapInPandas(_merge_blocks(key_cols, size), schema))
         cur = (merged.withColumn("bx", F.col("block") % ncol).withColumn("by", F.floor(F.col("block") / ncol)))
     return cur.select(*key_cols, F.col("fragment").alias("geom"))

@@ -164,3 +164,70 @@ def cell_differences(left_index: DataFrame, right_index: DataFrame, size: float
     j = a.join(b, "cell", "left")
     schema = T.StructType([j.schema[c] for c in keys + ["cell"]] + DIFF_FIELDS)
     return j.mapInPandas(_diff_batches(keys, size), schema)
+
+
+INTER_FIELDS = [
+    T.StructField("fully_covered", T.BooleanType()),
+    T.StructField("fragment", T.BinaryType()),
+    T.StructField("area_deg2", T.DoubleType()),
+    T.StructField("a_minus_b_deg2", T.DoubleType()),
+]
+
+
+def _inter_batches(keys, size):
+    def run(batches):
+        full = size * size
+        for pdf in batches:
+            n = len(pdf)
+            ca = pdf["a_cov"].to_numpy(dtype=bool)
+            cb = pdf["b_cov"].to_numpy(dtype=bool)
+            fa = pdf["a_frag"].tolist()
+            fb = pdf["b_frag"].tolist()
+            cells_ = pdf["cell"].tolist()
+            cov = np.zeros(n, dtype=bool)
+            frag = [None] * n
+            area = np.zeros(n)
+            amb = np.zeros(n)
+            todo = []
+            for i in range(n):
+                if ca[i] and cb[i]:
+                    cov[i], area[i] = True, full
+                elif ca[i]:
+                    frag[i], area[i] = fb[i], float(pdf["b_a2"].iat[i])
+                    amb[i] = full - area[i]
+                elif cb[i]:
+                    frag[i], area[i] = fa[i], float(pdf["a_a2"].iat[i])
+                else:
+                    todo.append(i)
+            if todo:
+                A = [shapes.valid_polygons(fa[i]) for i in todo]
+                B = [shapes.valid_polygons(fb[i]) for i in todo]
+                geo, ar = overlay.binary_batch(list(zip(A, B)), overlay.inter_pred)
+                for k, i in enumerate(todo):
+                    frag[i] = shapes.encode(geo[k]) if geo[k] else None
+                    area[i] = max(float(ar[k]), 0.0)
+                    amb[i] = max(float(pdf["a_a2"].iat[i]) - area[i], 0.0)
+            out = pdf[list(keys) + ["cell"]].copy()
+            out["fully_covered"] = cov
+            out["fragment"] = frag
+            out["area_deg2"] = area
+            out["a_minus_b_deg2"] = amb
+            yield out
+    return run
+
+
+def cell_intersections(a_index: DataFrame, b_index: DataFrame, size: float = 1.0) -> DataFrame:
+    """Planar intersection of every pair of pieces sharing a cell: keys of both sides, cell,
+    ``fully_covered``, the intersection ``fragment``, its ``area_deg2`` and the area of a's piece outside b's."""
+    session.ship_package(a_index.sparkSession)
+    core = ("cell", "fully_covered", "fragment", "area_deg2", "area")
+    ak = [c for c in a_index.columns if c not in core]
+    bk = [c for c in b_index.columns if c not in core]
+    a = a_index.select(*ak, "cell", F.col("fully_covered").alias("a_cov"), F.col("fragment").alias("a_frag"),
+                       F.col("area_deg2").alias("a_a2"))
+    b = b_index.select(*bk, "cell", F.col("fully_covered").alias("b_cov"), F.col("fragment").alias("b_frag"),
+                       F.col("area_deg2").alias("b_a2"))
+    j = a.join(b, "cell")
+    keys = ak + bk
+    schema = T.StructType([j.schema[c] for c in keys + ["cell"]] + INTER_FIELDS)
+    return j.mapInPandas(_inter_batches(keys, size), schema)
