@@ -125,3 +125,53 @@ def point_wkb_batch(x, y, z=None) -> list:
             for j, i in enumerate(idx):
                 out[i] = zr[j * 29:(j + 1) * 29]
     return out
+
+
+def segment_sides(ax, ay, bx, by, owner, poly_lists):
+    """For segments against polygons: does some stretch of the segment run through the interior, and
+    does some stretch run outside the closed polygon? Returns two boolean arrays."""
+    ax, ay, bx, by = (np.asarray(v, dtype=np.float64) for v in (ax, ay, bx, by))
+    owner = np.asarray(owner, dtype=np.int64)
+    n = len(ax)
+    x1, y1, x2, y2, off = _edges(poly_lists)
+    k, e = _range_pairs(off[owner], off[owner + 1])
+    ts = [np.zeros(n), np.ones(n)]
+    ks = [np.arange(n), np.arange(n)]
+    if len(k):
+        px, py = ax[k], ay[k]
+        rx, ry = bx[k] - px, by[k] - py
+        qx, qy = x1[e], y1[e]
+        sx, sy = x2[e] - qx, y2[e] - qy
+        den = rx * sy - ry * sx
+        wx, wy = qx - px, qy - py
+        with np.errstate(divide="ignore", invalid="ignore"):
+            t = (wx * sy - wy * sx) / den
+            u = (wx * ry - wy * rx) / den
+        hit = (den != 0) & (t > 0) & (t < 1) & (u >= 0) & (u <= 1)
+        ts.append(t[hit])
+        ks.append(k[hit])
+        rr = rx * rx + ry * ry
+        for ex, ey in ((qx, qy), (x2[e], y2[e])):
+            cr = rx * (ey - py) - ry * (ex - px)
+            with np.errstate(divide="ignore", invalid="ignore"):
+                tt = ((ex - px) * rx + (ey - py) * ry) / rr
+            on = (cr == 0) & (tt > 0) & (tt < 1)
+            ts.append(tt[on])
+            ks.append(k[on])
+    t = np.concatenate(ts)
+    kk = np.concatenate(ks)
+    o = np.lexsort((t, kk))
+    t, kk = t[o], kk[o]
+    same = kk[1:] == kk[:-1]
+    gap = same & (t[1:] > t[:-1])
+    i = np.nonzero(gap)[0]
+    mid = 0.5 * (t[i] + t[i + 1])
+    seg = kk[i]
+    mx = ax[seg] + mid * (bx[seg] - ax[seg])
+    my = ay[seg] + mid * (by[seg] - ay[seg])
+    loc = locate(mx, my, owner[seg], poly_lists)
+    inside = np.zeros(n, dtype=bool)
+    outside = np.zeros(n, dtype=bool)
+    np.logical_or.at(inside, seg[loc == INTERIOR], True)
+    np.logical_or.at(outside, seg[loc == OUTSIDE], True)
+    return inside, outside

@@ -230,3 +230,21 @@ def species_overlap_staged(spark: SparkSession, base: str, ids, stage_db: str =
         for st in ("dissolved_cells", "range_index", "candidate_pairs"):
             session.drop_stage(spark, st, stage_db)
     return result.select("id_no", "wdpa_id", "total_area")
+
+
+def stage_legacy_formats(spark: SparkSession, base: str, database: str = "legacy") -> DataFrame:
+    """Store the range cell index as SequenceFile and RCFile Hive tables and read both back.
+
+    Returns the rows read back from the RCFile table (the SequenceFile copy is checked to hold the same
+    rows). Needs a Hive-enabled session.
+    """
+    from ..sources import sinks
+
+    idx = session.store(range_index(spark, base), spark, "range_cell_index").select(
+        "id_no", "cell", "fully_covered", "area", "fragment")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    seq = sinks.save_legacy(idx, f"{database}.range_cell_index_seq", "sequencefile")
+    rc = sinks.save_legacy(idx, f"{database}.range_cell_index_rc", "rcfile")
+    if seq.exceptAll(rc).limit(1).count() or rc.exceptAll(seq).limit(1).count():
+        raise RuntimeError("SequenceFile and RCFile copies differ")
+    return rc.select("id_no", "cell", "fully_covered", "area", "fragment")
