@@ -136,15 +136,20 @@ def _dist_batches(pass_cols, size):
 
 
 def near_index(pts: DataFrame, point_keys, x: str, y: str, index: DataFrame, index_keys, d: float,
-               size: float = 1.0) -> DataFrame:
-    """Pairs of point and index feature within planar distance ``d``, with the least distance."""
+               size: float = 1.0, same=()) -> DataFrame:
+    """Pairs of point and index feature within planar distance ``d``, with the least distance.
+
+    ``same`` names columns that must also match on both sides (such as a species id).
+    """
     session.ship_package(pts.sparkSession)
-    point_keys, index_keys = list(point_keys), list(index_keys)
+    same = list(same)
+    point_keys = [c for c in point_keys if c not in same] + same
+    index_keys = [c for c in index_keys if c not in same]
     p = pts.select(*point_keys, F.col(x).alias("_x"), F.col(y).alias("_y"))
     p = p.withColumn("cell", F.explode(_near_cells(F.col("_x"), F.col("_y"), size, d)))
-    idx = index.select(*index_keys, "cell", "fully_covered", "fragment")
+    idx = index.select(*index_keys, *same, "cell", "fully_covered", "fragment")
     pass_cols = point_keys + index_keys
-    j = p.join(idx, "cell")
+    j = p.join(idx, ["cell"] + same)
     schema = T.StructType([j.schema[c] for c in pass_cols] + [T.StructField("distance", T.DoubleType())])
     dist = j.mapInPandas(_dist_batches(pass_cols, size), schema)
     return (dist.groupBy(*pass_cols).agg(F.min("distance").alias("distance"))
