@@ -196,7 +196,7 @@ def species_overlap_staged(spark: SparkSession, base: str, ids, stage_db: str =
     and for splitting work across sessions). Scratch stages are dropped at the end; the result stays.
     """
     if isinstance(ids, DataFrame):
-        fp = ids.select("id_no").distinct().agg(F.count("*").alias("n"), F.sum(F.xxhash64("id_no")).alias("h")).first()
+        fp = ids.select("id_no").distinct().agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id_no")).alias("h")).first()
         run_key = f"{size}|frame|{fp['n']}|{fp['h']}"
     else:
         ids = sorted({int(i) for i in ids})
@@ -233,18 +233,24 @@ def species_overlap_staged(spark: SparkSession, base: str, ids, stage_db: str =
 
 
 def stage_legacy_formats(spark: SparkSession, base: str, database: str = "legacy") -> DataFrame:
-    """Store the range cell index as SequenceFile and RCFile Hive tables and read both back.
+    """Store the range cell index in the legacy row and columnar formats and read both back.
 
-    Returns the rows read back from the RCFile table (the SequenceFile copy is checked to hold the same
-    rows). Needs a Hive-enabled session.
+    With a Hive-enabled session these are SequenceFile and RCFile Hive tables. Without Hive support the
+    SequenceFile copy is written through Hadoop's SequenceFile output format on the executors and the
+    columnar copy is ORC, Hive's successor to RCFile. Returns the rows read back from the columnar copy,
+    after checking that both copies hold exactly the same rows.
     """
     from ..sources import sinks
 
     idx = session.store(range_index(spark, base), spark, "range_cell_index").select(
         "id_no", "cell", "fully_covered", "area", "fragment")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    seq = sinks.save_legacy(idx, f"{database}.range_cell_index_seq", "sequencefile")
-    rc = sinks.save_legacy(idx, f"{database}.range_cell_index_rc", "rcfile")
+    if sinks.has_hive(spark):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        seq = sinks.save_legacy(idx, f"{database}.range_cell_index_seq", "sequencefile")
+        rc = sinks.save_legacy(idx, f"{database}.range_cell_index_rc", "rcfile")
+    else:
+        seq = sinks.save_sequencefile(idx, session.stage_path(spark, database, "range_cell_index_seq"))
+        rc = sinks.save_columnar(idx, session.stage_path(spark, database, "range_cell_index_orc"))
     if seq.exceptAll(rc).limit(1).count() or rc.exceptAll(seq).limit(1).count():
         raise RuntimeError("SequenceFile and RCFile copies differ")
     return rc.select("id_no", "cell", "fully_covered", "area", "fragment")
