@@ -197,10 +197,10 @@ def species_overlap_staged(spark: SparkSession, base: str, ids, stage_db: str =
     """
     if isinstance(ids, DataFrame):
         fp = ids.select("id_no").distinct().agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id_no")).alias("h")).first()
-        run_key = f"{size}|frame|{fp['n']}|{fp['h']}"
+        run_key = f"{session.folder_tag(base)}|{size}|frame|{fp['n']}|{fp['h']}"
     else:
         ids = sorted({int(i) for i in ids})
-        run_key = f"{size}|{','.join(map(str, ids))}"
+        run_key = f"{session.folder_tag(base)}|{size}|{','.join(map(str, ids))}"
     meta = session.stored(spark, "run", stage_db)
     same_run = resume and meta is not None and (meta.first() or {"key": None})["key"] == run_key
     if not same_run:

@@ -18,6 +18,27 @@ from . import overlap
 
 DEFAULT_BIN = 0.5
 
+# The bin report in SQL over the raw sightings table (bin size 0.5), used to check the Spark job.
+SIGHTING_BINS_SQL = """
+WITH s AS (
+    SELECT DISTINCT ON (obs_id) * FROM sightings
+    WHERE lon IS NOT NULL AND lat IS NOT NULL AND lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90
+), b AS (
+    SELECT *, LEAST(CAST(floor(lat / 0.5) AS BIGINT) + 180, 359) * 720
+              + LEAST(CAST(floor(lon / 0.5) AS BIGINT) + 360, 719) AS bin
+    FROM s
+)
+SELECT bin,
+       CAST((bin % 720) * 0.5 - 180.0 AS DOUBLE) AS xmin,
+       CAST((bin // 720) * 0.5 - 90.0 AS DOUBLE) AS ymin,
+       CAST((bin % 720) * 0.5 - 180.0 + 0.5 AS DOUBLE) AS xmax,
+       CAST((bin // 720) * 0.5 - 90.0 + 0.5 AS DOUBLE) AS ymax,
+       CAST(COUNT(*) AS BIGINT) AS n_sightings,
+       CAST(COUNT(DISTINCT id_no) AS BIGINT) AS n_species,
+       CAST(COALESCE(SUM(individuals), 0) AS BIGINT) AS individuals
+FROM b GROUP BY bin
+"""
+
 
 def sightings(spark: SparkSession, base: str) -> DataFrame:
     """Sightings with usable coordinates, one row per obs_id."""

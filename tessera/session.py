@@ -113,3 +113,10 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("tessera", os.path.relpath(full, pkg_dir)))
     sc.addPyFile(zpath)
     _SHIPPED.add(key)
+
+
+def folder_tag(base: str) -> str:
+    """A short stable tag for an input folder, so stages built from different inputs never mix."""
+    import hashlib
+
+    return hashlib.sha1(os.path.abspath(base).encode()).hexdigest()[:10]

@@ -80,6 +80,12 @@ def deduplicated_sightings(spark: SparkSession, base: str) -> DataFrame:
 
 INGEST_COLS = ["obs_id", "id_no", "device_id", "observed_at", "lon", "lat"]
 
+# The accepted sightings in SQL: one row per obs_id with usable coordinates.
+ACCEPTED_SIGHTINGS_SQL = """
+SELECT DISTINCT obs_id, id_no, device_id, observed_at, lon, lat FROM sightings
+WHERE lon IS NOT NULL AND lat IS NOT NULL AND lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90
+"""
+
 
 def stream_sightings_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Ingest sightings in arrival order: valid rows appended once each, bad rows quarantined with a reason."""
