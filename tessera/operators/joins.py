@@ -141,9 +141,12 @@ def _diff_batches(keys, size):
                 proj = projection.project_polygon_lists(A + B)
                 pa, pb = proj[:len(todo)], proj[len(todo):]
                 inter, _ = overlay.pair_overlap(list(zip(pa, pb)))
+                area_b = pdf["b_area"].to_numpy(dtype=float)
                 for k, i in enumerate(todo):
                     outs_frag[i] = shapes.encode(geo[k]) if geo[k] else None
-                    outs_m2[i] = max(area_a[i] - inter[k], 0.0)
+                    # a whole left cell loses exactly the right piece's area, as in the overlap sums
+                    shared = area_b[i] if bool(cov_a[i]) else inter[k]
+                    outs_m2[i] = max(area_a[i] - shared, 0.0)
             out = pdf[list(keys) + ["cell"]].copy()
             out["fully_covered"] = outs_cov
             out["fragment"] = outs_frag
@@ -160,7 +163,8 @@ def cell_differences(left_index: DataFrame, right_index: DataFrame, size: float
     keys = [c for c in left_index.columns if c not in ("cell", "fully_covered", "fragment", "area_deg2", "area")]
     a = left_index.select(*keys, "cell", F.col("fully_covered").alias("a_cov"), F.col("fragment").alias("a_frag"),
                           F.col("area").alias("a_area"))
-    b = right_index.select("cell", F.col("fully_covered").alias("b_cov"), F.col("fragment").alias("b_frag"))
+    b = right_index.select("cell", F.col("fully_covered").alias("b_cov"), F.col("fragment").alias("b_frag"),
+                           F.col("area").alias("b_area"))
     j = a.join(b, "cell", "left")
     schema = T.StructType([j.schema[c] for c in keys + ["cell"]] + DIFF_FIELDS)
     return j.mapInPandas(_diff_batches(keys, size), schema)
