@@ -80,6 +80,28 @@ def _range_pairs(starts: np.ndarray, ends: np.ndarray):
     return i_rep, k
 
 
+# Largest number of candidate pairs materialised at once; longer lists are processed in slices.
+PAIR_CHUNK = 4_000_000
+
+
+def _chunks(counts: np.ndarray):
+    """Slices ``[c0, c1)`` of consecutive items whose counts sum to at most about ``PAIR_CHUNK``."""
+    n = len(counts)
+    if n == 0:
+        return []
+    csum = np.cumsum(counts)
+    if csum[-1] <= PAIR_CHUNK:
+        return [(0, n)]
+    out, c0, base = [], 0, 0
+    while c0 < n:
+        c1 = int(np.searchsorted(csum, base + PAIR_CHUNK, side="right"))
+        c1 = max(c1, c0 + 1)
+        out.append((c0, c1))
+        base = int(csum[c1 - 1])
+        c0 = c1
+    return out
+
+
 def _block_keys(pid: np.ndarray, x: np.ndarray, pmin: np.ndarray, stride: float) -> np.ndarray:
     return (x - pmin[pid]) + pid.astype(np.float64) * stride
 
@@ -127,12 +149,16 @@ def _split(x1, y1, x2, y2, pid, q):
     slack = 8.0 * np.spacing(max(float(np.max(np.abs(khi))), 1.0))
     starts = np.arange(m, dtype=np.int64) + 1
     ends = np.searchsorted(ks, khi[order] + slack, side="right")
-    a, b = _range_pairs(starts, ends)
-    i = order[a]
-    j = order[b]
-    ok = (pid[i] == pid[j]) & (ylo[i] <= yhi[j] + q) & (ylo[j] <= yhi[i] + q) & (lo[i] <= hi[j] + q) & (lo[j] <= hi[i] + q)
-    i = i[ok]
-    j = j[ok]
+    ii, jj = [], []
+    for c0, c1 in _chunks(np.maximum(ends - starts, 0)):
+        a, b = _range_pairs(starts[c0:c1], ends[c0:c1])
+        i = order[a + c0]
+        j = order[b]
+        ok = (pid[i] == pid[j]) & (ylo[i] <= yhi[j] + q) & (ylo[j] <= yhi[i] + q) & (lo[i] <= hi[j] + q) & (lo[j] <= hi[i] + q)
+        ii.append(i[ok])
+        jj.append(j[ok])
+    i = np.concatenate(ii) if ii else np.zeros(0, dtype=np.int64)
+    j = np.concatenate(jj) if jj else np.zeros(0, dtype=np.int64)
 
     pts_seg = [np.arange(m), np.arange(m)]
     pts_x = [x1, x2]
@@ -267,17 +293,18 @@ class Arrangement:
             k2 = _block_keys(pid[nv], fx2, pmin, stride)
             st = np.searchsorted(kqs, k1 - slack, side="left")
             en = np.searchsorted(kqs, k2 + slack, side="right")
-            fi, qk = _range_pairs(st, en)
-            f = nv[fi]
-            qi = oq[qk]
-            ok = (qpid[qi] == pid[f]) & (x1[f] <= qx[qi]) & (qx[qi] < x2[f]) & (qself[qi] != f)
-            f, qi = f[ok], qi[ok]
-            yf = y1[f] + (y2[f] - y1[f]) * ((qx[qi] - x1[f]) / (x2[f] - x1[f]))
-            below = yf < qy[qi]
-            f, qi = f[below], qi[below]
-            for g in range(G):
-                SW[:, g] = np.bincount(qi, weights=self.W[f, g], minlength=nq).astype(np.int64)
-                SC[:, g] = np.bincount(qi, weights=self.C[f, g], minlength=nq).astype(np.int64)
+            for c0, c1 in _chunks(np.maximum(en - st, 0)):
+                fi, qk = _range_pairs(st[c0:c1], en[c0:c1])
+                f = nv[fi + c0]
+                qi = oq[qk]
+                ok = (qpid[qi] == pid[f]) & (x1[f] <= qx[qi]) & (qx[qi] < x2[f]) & (qself[qi] != f)
+                f, qi = f[ok], qi[ok]
+                yf = y1[f] + (y2[f] - y1[f]) * ((qx[qi] - x1[f]) / (x2[f] - x1[f]))
+                below = yf < qy[qi]
+                f, qi = f[below], qi[below]
+                for g in range(G):
+                    SW[:, g] += np.bincount(qi, weights=self.W[f, g], minlength=nq).astype(np.int64)
+                    SC[:, g] += np.bincount(qi, weights=self.C[f, g], minlength=nq).astype(np.int64)
         k = len(nv)
         lw = np.zeros((n, G), dtype=np.int64)
         lc = np.zeros((n, G), dtype=np.int64)
