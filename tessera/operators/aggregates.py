@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from .. import session
 from ..functions import overlay, projection, shapes
-from .grid import CellAreas
+from .grid import INDEX_COLS, CellAreas, piece_box
 
 def _cell_square(cell: int, size: float):
     import numpy as np
@@ -55,7 +55,7 @@ def grouped_batches(batches, group_cols):
 
 def _union_cells(key_cols, size):
     """Union each (key, cell) group of pieces; many groups go through the kernel in one call."""
-    out_cols = list(key_cols) + ["cell", "fully_covered", "fragment", "area_deg2", "area"]
+    out_cols = list(key_cols) + INDEX_COLS
     full = size * size
 
     def run(batches):
@@ -68,9 +68,10 @@ def _union_cells(key_cols, size):
                 keyvals = [first[c] for c in key_cols]
                 cell = int(first["cell"])
                 if bool(g["fully_covered"].any()):
-                    rows.append(keyvals + [cell, True, None, full, cell_area(cell)])
+                    rows.append(keyvals + [cell, True, None, full, cell_area(cell), *piece_box(cell, size, None)])
                 elif len(g) == 1:
-                    rows.append(keyvals + [cell, False, first["fragment"], float(first["area_deg2"]), float(first["area"])])
+                    rows.append(keyvals + [cell, False, first["fragment"], float(first["area_deg2"]), float(first["area"]),
+                                           float(first["bx0"]), float(first["by0"]), float(first["bx1"]), float(first["by1"])])
                 else:
                     todo.append([p for b in g["fragment"].tolist() for p in shapes.valid_polygons(b)])
                     todo_keys.append((keyvals, cell))
@@ -80,9 +81,9 @@ def _union_cells(key_cols, size):
                 for (keyvals, cell), u, a, am in zip(todo_keys, polys, areas, m2):
                     a = float(a)
                     if abs(a - full) <= 1e-11 * full:
-                        rows.append(keyvals + [cell, True, None, full, cell_area(cell)])
-                    else:
-                        rows.append(keyvals + [cell, False, shapes.encode(u), a, am])
+                        rows.append(keyvals + [cell, True, None, full, cell_area(cell), *piece_box(cell, size, None)])
+                    elif u:
+                        rows.append(keyvals + [cell, False, shapes.encode(u), a, am, *piece_box(cell, size, u)])
             yield pd.DataFrame(rows, columns=out_cols)
     return run
 
@@ -90,7 +91,7 @@ def _union_cells(key_cols, size):
 def union_by_cell(pieces: DataFrame, key_cols, size: float, shuffle: bool) -> DataFrame:
     """One union pass over pieces grouped by (key, cell): map-side when ``shuffle`` is false."""
     key_cols = list(key_cols)
-    cols = key_cols + ["cell", "fully_covered", "fragment", "area_deg2", "area"]
+    cols = key_cols + INDEX_COLS
     schema = T.StructType([pieces.schema[c] for c in cols])
     src = pieces.select(*cols)
     if shuffle:

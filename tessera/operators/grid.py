@@ -24,7 +24,26 @@ INDEX_FIELDS = [
     T.StructField("fragment", T.BinaryType()),
     T.StructField("area_deg2", T.DoubleType()),
     T.StructField("area", T.DoubleType()),
+    T.StructField("bx0", T.DoubleType()),
+    T.StructField("by0", T.DoubleType()),
+    T.StructField("bx1", T.DoubleType()),
+    T.StructField("by1", T.DoubleType()),
 ]
+# Columns of a cell index besides its keys; bx0..by1 is the piece's box (the cell's box when covered).
+INDEX_COLS = [f.name for f in INDEX_FIELDS]
+
+
+def piece_box(cell: int, size: float, polys):
+    """Box of a piece: of its polygons, or of the whole cell when ``polys`` is None (covered)."""
+    import numpy as np
+
+    if polys is None:
+        ncol = int(round(360.0 / size))
+        cy, cx = divmod(int(cell), ncol)
+        x0, y0 = cx * size - 180.0, cy * size - 90.0
+        return x0, y0, x0 + size, y0 + size
+    allv = np.concatenate([r for p in polys for r in p])
+    return float(allv[:, 0].min()), float(allv[:, 1].min()), float(allv[:, 0].max()), float(allv[:, 1].max())
 
 # Cell sizes must divide 90 so that rows and columns tile the globe exactly.
 VALID_SIZES = {90.0 / k for k in range(1, 721) if 90 % k == 0} | {0.5, 0.25, 0.125}
@@ -55,7 +74,7 @@ def _cut_batches(key_cols, geom_col, size):
             ok = [i for i, p in enumerate(parts) if p]
             pieces = cells.cut_shapes([parts[i] for i in ok], size) if ok else []
             rows = {c: [] for c in key_cols}
-            out_cell, out_cov, out_frag, out_a2, out_m2 = [], [], [], [], []
+            out_cell, out_cov, out_frag, out_a2, out_m2, boxes = [], [], [], [], [], []
             keyvals = {c: pdf[c].tolist() for c in key_cols}
             open_m2 = iter(projection.mollweide_areas([p[3] for p in pieces if not p[2]]))
             for si, cell, covered, polys, a2 in pieces:
@@ -71,9 +90,12 @@ def _cut_batches(key_cols, geom_col, size):
                     out_frag.append(shapes.encode(polys))
                     out_m2.append(next(open_m2))
                 out_a2.append(a2)
+                boxes.append(piece_box(cell, size, None if covered else polys))
             data = dict(rows)
             data.update(cell=out_cell, fully_covered=out_cov, fragment=out_frag, area_deg2=out_a2, area=out_m2)
-            yield pd.DataFrame(data, columns=list(key_cols) + ["cell", "fully_covered", "fragment", "area_deg2", "area"])
+            for k, name in enumerate(("bx0", "by0", "bx1", "by1")):
+                data[name] = [b[k] for b in boxes]
+            yield pd.DataFrame(data, columns=list(key_cols) + INDEX_COLS)
     return run
 
 

@@ -19,6 +19,9 @@ from pyspark.sql import types as T
 
 from .. import session
 from ..functions import overlay, projection, shapes
+from .grid import INDEX_COLS
+
+BOX = ("bx0", "by0", "bx1", "by1")
 
 PAIR_FIELDS = [
     T.StructField("overlap", T.DoubleType()),
@@ -66,13 +69,18 @@ def cell_pairs(range_index: DataFrame, zone_index: DataFrame, measure: str = "mo
     """
     session.ship_package(range_index.sparkSession)
     area_col = "area" if measure == "mollweide" else "area_deg2"
-    rkeys = [c for c in range_index.columns if c not in ("cell", "fully_covered", "fragment", "area_deg2", "area")]
-    zkeys = [c for c in zone_index.columns if c not in ("cell", "fully_covered", "fragment", "area_deg2", "area")]
+    rkeys = [c for c in range_index.columns if c not in INDEX_COLS]
+    zkeys = [c for c in zone_index.columns if c not in INDEX_COLS]
     r = range_index.select(*rkeys, "cell", F.col("fully_covered").alias("species_fully_covered"),
-                           F.col(area_col).alias("species_area"), F.col("fragment").alias("species_fragment"))
-    z = zone_index.select(*zkeys, "cell", F.col("fully_covered").alias("wdpa_fully_covered"),
-                          F.col(area_col).alias("wdpa_area"), F.col("fragment").alias("wdpa_fragment"))
-    joined = r.join(z, "cell", "inner")
+                           F.col(area_col).alias("species_area"), F.col("fragment").alias("species_fragment"),
+                           *[F.col(c).alias(f"r_{c}") for c in BOX])
+    z = zone_index.select(*zkeys, F.col("cell").alias("z_cell"), F.col("fully_covered").alias("wdpa_fully_covered"),
+                          F.col(area_col).alias("wdpa_area"), F.col("fragment").alias("wdpa_fragment"),
+                          *[F.col(c).alias(f"z_{c}") for c in BOX])
+    # pieces whose closed boxes do not meet cannot meet; the test runs inside the join
+    boxes_meet = ((F.col("r_bx0") <= F.col("z_bx1")) & (F.col("z_bx0") <= F.col("r_bx1"))
+                  & (F.col("r_by0") <= F.col("z_by1")) & (F.col("z_by0") <= F.col("r_by1")))
+    joined = r.join(z, (F.col("cell") == F.col("z_cell")) & boxes_meet, "inner").drop("z_cell")
     pass_cols = rkeys + zkeys + ["cell", "species_fully_covered", "wdpa_fully_covered", "species_area", "wdpa_area"]
     sfc, wfc = F.col("species_fully_covered"), F.col("wdpa_fully_covered")
     decided = (joined.filter(sfc | wfc)
@@ -160,7 +168,7 @@ def cell_differences(left_index: DataFrame, right_index: DataFrame, size: float
     most one piece per cell, such as a per-cell union). Returns left keys, cell, ``fully_covered``,
     ``fragment`` (NULL when nothing is left or the cell is whole) and ``outside_m2``."""
     session.ship_package(left_index.sparkSession)
-    keys = [c for c in left_index.columns if c not in ("cell", "fully_covered", "fragment", "area_deg2", "area")]
+    keys = [c for c in left_index.columns if c not in INDEX_COLS]
     a = left_index.select(*keys, "cell", F.col("fully_covered").alias("a_cov"), F.col("fragment").alias("a_frag"),
                           F.col("area").alias("a_area"))
     b = right_index.select("cell", F.col("fully_covered").alias("b_cov"), F.col("fragment").alias("b_frag"),
@@ -224,9 +232,8 @@ def cell_intersections(a_index: DataFrame, b_index: DataFrame, size: float = 1.0
     """Planar intersection of every pair of pieces sharing a cell: keys of both sides, cell,
     ``fully_covered``, the intersection ``fragment``, its ``area_deg2`` and the area of a's piece outside b's."""
     session.ship_package(a_index.sparkSession)
-    core = ("cell", "fully_covered", "fragment", "area_deg2", "area")
-    ak = [c for c in a_index.columns if c not in core]
-    bk = [c for c in b_index.columns if c not in core]
+    ak = [c for c in a_index.columns if c not in INDEX_COLS]
+    bk = [c for c in b_index.columns if c not in INDEX_COLS]
     a = a_index.select(*ak, "cell", F.col("fully_covered").alias("a_cov"), F.col("fragment").alias("a_frag"),
                        F.col("area_deg2").alias("a_a2"))
     b = b_index.select(*bk, "cell", F.col("fully_covered").alias("b_cov"), F.col("fragment").alias("b_frag"),

@@ -219,7 +219,7 @@ def species_overlap_staged(spark: SparkSession, base: str, ids, stage_db: str =
     pieces = stage("dissolved_cells", lambda: range_index(spark, base, size, ids=ids))
     if stop_after == "dissolved_cells":
         return pieces
-    ridx = stage("range_index", lambda: pieces.select("id_no", "cell", "fully_covered", "fragment", "area_deg2", "area"))
+    ridx = stage("range_index", lambda: pieces.select("id_no", *grid.INDEX_COLS))
     if stop_after == "range_index":
         return ridx
     pairs = stage("candidate_pairs", lambda: joins.cell_pairs(ridx, zone_index(spark, base, size)))
