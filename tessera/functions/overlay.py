@@ -574,7 +574,7 @@ def either_pred(W, C):
     return (W[:, 0] > 0) | (W[:, 1] > 0)
 
 
-def _solve(build_items, n, n_groups, predicate, want_geometry, q=None):
+def _solve(build_items, n, n_groups, predicate, want_geometry, q=None, want_touch=True):
     """Run one overlay over ``n`` problems, retrying inconsistent problems on coarser grids.
 
     ``build_items(indices)`` yields ``(local_pid, grp, ring)`` for the chosen problems, numbered from 0.
@@ -583,7 +583,7 @@ def _solve(build_items, n, n_groups, predicate, want_geometry, q=None):
     idx = np.arange(n)
     polys = [[] for _ in range(n)] if want_geometry else None
     areas = np.zeros(n)
-    touch = np.zeros(n, dtype=bool) if n_groups == 2 else None
+    touch = np.zeros(n, dtype=bool) if n_groups == 2 and want_touch else None
     factors = (1.0,) + RETRY_FACTORS
     for attempt, f in enumerate(factors):
         rs = RingSet.build(build_items(idx))
@@ -649,9 +649,10 @@ def binary_batch(pairs, predicate, want_geometry=True, q=None):
     return polys, areas
 
 
-def pair_overlap(pairs, q=None):
-    """Intersection area and contact for pairs of valid polygon lists: returns (areas, touching)."""
-    _, areas, touch = _solve(_pair_items(pairs), len(pairs), 2, inter_pred, False, q)
+def pair_overlap(pairs, q=None, want_touch=True):
+    """Intersection area and contact for pairs of valid polygon lists: returns (areas, touching);
+    touching is None when not asked for."""
+    _, areas, touch = _solve(_pair_items(pairs), len(pairs), 2, inter_pred, False, q, want_touch)
     return areas, touch
 
 

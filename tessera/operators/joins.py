@@ -30,6 +30,32 @@ PAIR_FIELDS = [
 
 
 def _pair_batches(pass_cols, measure):
+    """Decide every pair of a batch: from the stored areas when a side covers the cell, otherwise by an
+    exact intersection of the two pieces (one kernel call for all open pairs of the batch)."""
+    inner = _open_pair_batches(pass_cols, measure)
+
+    def run(batches):
+        for pdf in batches:
+            sfc = pdf["species_fully_covered"].to_numpy(dtype=bool)
+            wfc = pdf["wdpa_fully_covered"].to_numpy(dtype=bool)
+            sa = pdf["species_area"].to_numpy(dtype=float)
+            wa = pdf["wdpa_area"].to_numpy(dtype=float)
+            decided = sfc | wfc
+            out = pdf[pass_cols].copy()
+            overlap_ = np.where(sfc & ~wfc, wa, sa)
+            meets = decided.copy()
+            open_idx = np.nonzero(~decided)[0]
+            if len(open_idx):
+                sub = next(inner(iter([pdf.iloc[open_idx]])))
+                overlap_[open_idx] = sub["overlap"].to_numpy()
+                meets[open_idx] = sub["meets"].to_numpy()
+            out["overlap"] = overlap_
+            out["meets"] = meets
+            yield out[out["meets"]]
+    return run
+
+
+def _open_pair_batches(pass_cols, measure):
     def run(batches):
         for pdf in batches:
             # fragments repeat across pairs (a parcel piece meets many species pieces): decode each once
@@ -42,7 +68,7 @@ def _pair_batches(pass_cols, measure):
             n = len(a)
             if measure == "mollweide":
                 proj = projection.project_polygon_lists(decoded)
-                areas, _ = overlay.pair_overlap([(proj[i], proj[j]) for i, j in zip(ia, ib)])
+                areas, _ = overlay.pair_overlap([(proj[i], proj[j]) for i, j in zip(ia, ib)], want_touch=False)
                 # contact is decided in lon/lat, where the pieces were cut; only pairs without overlap need it
                 zero = np.nonzero(areas <= 0)[0]
                 meets = areas > 0
@@ -80,18 +106,20 @@ def cell_pairs(range_index: DataFrame, zone_index: DataFrame, measure: str = "mo
     # pieces whose closed boxes do not meet cannot meet; the test runs inside the join
     boxes_meet = ((F.col("r_bx0") <= F.col("z_bx1")) & (F.col("z_bx0") <= F.col("r_bx1"))
                   & (F.col("r_by0") <= F.col("z_by1")) & (F.col("z_by0") <= F.col("r_by1")))
-    joined = r.join(z, (F.col("cell") == F.col("z_cell")) & boxes_meet, "inner").drop("z_cell")
+    # an explicit partition count keeps the exact refinement below spread over the cluster: adaptive
+    # execution would otherwise merge the small-looking join partitions into a few CPU-bound tasks
+    from ..plans.overlap import work_partitions
+    n = work_partitions(range_index.sparkSession)
+    joined = (r.repartition(n, "cell").join(z.repartition(n, "z_cell"), (F.col("cell") == F.col("z_cell")) & boxes_meet, "inner")
+              .drop("z_cell"))
     pass_cols = rkeys + zkeys + ["cell", "species_fully_covered", "wdpa_fully_covered", "species_area", "wdpa_area"]
     sfc, wfc = F.col("species_fully_covered"), F.col("wdpa_fully_covered")
-    decided = (joined.filter(sfc | wfc)
-               .select(*pass_cols,
-                       F.when(sfc & wfc, F.col("species_area")).when(sfc, F.col("wdpa_area"))
-                       .otherwise(F.col("species_area")).alias("overlap"),
-                       F.lit(True).alias("meets")))
-    open_pairs = joined.filter(~sfc & ~wfc).select(*pass_cols, "species_fragment", "wdpa_fragment")
-    schema = T.StructType([open_pairs.schema[c] for c in pass_cols] + PAIR_FIELDS)
-    refined = open_pairs.mapInPandas(_pair_batches(pass_cols, measure), schema)
-    return decided.unionByName(refined).filter(F.col("meets")).drop("meets")
+    # one pass over the join; pieces travel to Python only for pairs that need the exact test
+    decided = sfc | wfc
+    src = joined.select(*pass_cols, F.when(~decided, F.col("species_fragment")).alias("species_fragment"),
+                        F.when(~decided, F.col("wdpa_fragment")).alias("wdpa_fragment"))
+    schema = T.StructType([src.schema[c] for c in pass_cols] + PAIR_FIELDS)
+    return src.mapInPandas(_pair_batches(pass_cols, measure), schema).drop("meets")
 
 
 def sum_overlap(pairs: DataFrame, keys=("id_no", "wdpa_id"), scale: float = 1e-6, out: str = "total_area",
@@ -148,7 +176,7 @@ def _diff_batches(keys, size):
                 geo, _ = overlay.binary_batch(list(zip(A, B)), overlay.diff_pred)
                 proj = projection.project_polygon_lists(A + B)
                 pa, pb = proj[:len(todo)], proj[len(todo):]
-                inter, _ = overlay.pair_overlap(list(zip(pa, pb)))
+                inter, _ = overlay.pair_overlap(list(zip(pa, pb)), want_touch=False)
                 area_b = pdf["b_area"].to_numpy(dtype=float)
                 for k, i in enumerate(todo):
                     outs_frag[i] = shapes.encode(geo[k]) if geo[k] else None
