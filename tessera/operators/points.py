@@ -99,7 +99,8 @@ def locate_in_index(pts: DataFrame, point_keys, x: str, y: str, index: DataFrame
     index_keys = [c for c in index_keys if c not in same]
     p = pts.select(*point_keys, F.col(x).alias("_x"), F.col(y).alias("_y"))
     p = p.withColumn("_line", _on_line(F.col("_x"), size) | _on_line(F.col("_y"), size))
-    idx = index.select(*index_keys, *same, "cell", "fully_covered", "fragment")
+    # the index feeds both the single-cell and the border-point branches: compute it once
+    idx = session.materialize(index.select(*index_keys, *same, "cell", "fully_covered", "fragment"))
     pass_cols = point_keys + index_keys
     schema = T.StructType([p.schema[c] for c in point_keys] + [idx.schema[c] for c in index_keys] + LOC_FIELDS)
     on = ["cell"] + same

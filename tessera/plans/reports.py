@@ -102,7 +102,7 @@ def protection_index(spark: SparkSession, base: str, size: float = overlap.CELL_
 
 def species_protection_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Share of each species' range inside the union of all parcels, in Mollweide km² over 1° pieces."""
-    ridx = overlap.range_index(spark, base)
+    ridx = session.materialize(overlap.range_index(spark, base))
     pairs = joins.cell_pairs(ridx, protection_index(spark, base))
     prot = pairs.groupBy("id_no").agg((F.sum("overlap") / 1e6).alias("protected_km2"))
     rng = ridx.groupBy("id_no").agg((F.sum("area") / 1e6).alias("range_km2"))
@@ -143,7 +143,7 @@ def country_protection_summary(spark: SparkSession, base: str) -> DataFrame:
     z = overlap.parcels(spark, base, cols=("wdpa_pid", "wdpa_id", "iso3", "geom"))
     codes = z.select("wdpa_pid", "wdpa_id", F.explode(F.split("iso3", ";")).alias("code")).select(
         "wdpa_pid", "wdpa_id", F.upper(F.trim("code")).alias("iso3")).filter(F.col("iso3") != "").distinct()
-    zidx = overlap.zone_index(spark, base)
+    zidx = session.materialize(overlap.zone_index(spark, base))
     polygonal_sites = zidx.select("wdpa_id").distinct().withColumn("polygonal", F.lit(True))
     per_code_idx = zidx.join(codes.select("wdpa_pid", "iso3"), "wdpa_pid").drop("wdpa_pid", "wdpa_id")
     unioned = aggregates.dissolve_cells(per_code_idx, ["iso3"])
@@ -157,7 +157,7 @@ def country_protection_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def zone_pair_overlap(spark: SparkSession, base: str) -> DataFrame:
     """Area shared by each pair of distinct sites (each site the union of its parcels), in km²."""
-    sidx = site_index(spark, base)
+    sidx = session.materialize(site_index(spark, base))
     a = sidx.withColumnRenamed("wdpa_id", "id_no")
     b = sidx.withColumnRenamed("wdpa_id", "wdpa_id")
     pairs = joins.cell_pairs(a, b).filter(F.col("id_no") < F.col("wdpa_id"))
@@ -171,9 +171,9 @@ def range_outside_zones(spark: SparkSession, base: str) -> DataFrame:
     Per cell the range piece minus the protection piece is computed exactly; the km² is the range's cell
     area less its protected cell area, so it adds up with the coverage report.
     """
-    ridx = overlap.range_index(spark, base)
+    ridx = session.materialize(overlap.range_index(spark, base))
     prot = protection_index(spark, base)
-    diff = joins.cell_differences(ridx, prot)
+    diff = session.materialize(joins.cell_differences(ridx, prot))
     shapes_out = aggregates.whole_shapes(diff.filter(F.col("fragment").isNotNull() | F.col("fully_covered")),
                                          ["id_no"])
     km2 = diff.groupBy("id_no").agg((F.sum("outside_m2") / 1e6).alias("outside_km2"))

@@ -270,7 +270,7 @@ def sightings_near_zones(spark: SparkSession, base: str, d: float = 0.05) -> Dat
 def sightings_outside_range(spark: SparkSession, base: str) -> DataFrame:
     """Sightings outside their species' closed mapped range, or of species with no kept range."""
     s = sightings(spark, base).filter(F.col("id_no").isNotNull())
-    ridx = overlap.range_index(spark, base)
+    ridx = session.materialize(overlap.range_index(spark, base))
     inside = points.locate_in_index(s, ["obs_id", "id_no"], "lon", "lat", ridx, [], same=["id_no"])
     have = ridx.select("id_no").distinct().withColumn("has_range", F.lit(True))
     out = s.select("obs_id", "id_no").join(inside.select("obs_id"), "obs_id", "left_anti").join(have, "id_no", "left")

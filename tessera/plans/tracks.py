@@ -54,7 +54,7 @@ def tracks_crossing_zones(spark: SparkSession, base: str) -> DataFrame:
     outside it, so a device with fewer paired segments than segments is outside somewhere.
     """
     session.ship_package(spark)
-    segs = track_segments(spark, base)
+    segs = session.materialize(track_segments(spark, base))
     zones = pred_plans.parcel_boxes(spark, base, pred_plans.POLYGONAL)
     cands = predicates.box_candidates(segs, ["device_id", "seg"], zones, ["wdpa_pid", "wdpa_id"])
     pass_cols = ["device_id", "seg", "wdpa_pid", "wdpa_id"]

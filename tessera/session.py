@@ -120,3 +120,14 @@ def folder_tag(base: str) -> str:
     import hashlib
 
     return hashlib.sha1(os.path.abspath(base).encode()).hexdigest()[:10]
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and return a scan of it.
+
+    Used for expensive intermediates that a job reads more than once: Spark does not reuse a subtree
+    holding Python batch operators across two branches of a plan, so without this it would run twice.
+    The checkpoint is reliable (it survives the loss of executors) and cuts the lineage.
+    """
+    stage_root(df.sparkSession)
+    return df.checkpoint(eager=True)
