@@ -22,6 +22,8 @@ from ..functions import overlay, projection, shapes
 from .grid import INDEX_COLS
 
 BOX = ("bx0", "by0", "bx1", "by1")
+# Range pieces per (cell, salt) bucket in the cell join; crowded cells get more buckets.
+SALT_TARGET = 4096
 
 PAIR_FIELDS = [
     T.StructField("overlap", T.DoubleType()),
@@ -106,12 +108,25 @@ def cell_pairs(range_index: DataFrame, zone_index: DataFrame, measure: str = "mo
     # pieces whose closed boxes do not meet cannot meet; the test runs inside the join
     boxes_meet = ((F.col("r_bx0") <= F.col("z_bx1")) & (F.col("z_bx0") <= F.col("r_bx1"))
                   & (F.col("r_by0") <= F.col("z_by1")) & (F.col("z_by0") <= F.col("r_by1")))
+    # Crowded cells are split. The right side (parcels: any number per cell) of a cell is spread over
+    # ceil(count / SALT_TARGET) salt buckets and the left side's pieces of that cell (one per species after
+    # a dissolve) are copied to each bucket. The per-cell counts have at most one row per grid cell
+    # (64,800 at 1 degree), a proven bound, so they are broadcast.
+    from ..plans.overlap import work_partitions
+    spark = range_index.sparkSession
+    n = work_partitions(spark)
+    z = session.materialize(z)
+    counts = z.groupBy("z_cell").agg(F.ceil(F.count("*") / F.lit(SALT_TARGET)).cast("int").alias("n_salt"))
+    z = z.join(F.broadcast(counts), "z_cell").withColumn(
+        "z_salt", F.pmod(F.xxhash64(*zkeys, "z_cell"), F.col("n_salt")).cast("int")).drop("n_salt")
+    r = (r.join(F.broadcast(counts.withColumnRenamed("z_cell", "cell")), "cell")
+         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("n_salt") - 1))).drop("n_salt"))
     # an explicit partition count keeps the exact refinement below spread over the cluster: adaptive
     # execution would otherwise merge the small-looking join partitions into a few CPU-bound tasks
-    from ..plans.overlap import work_partitions
-    n = work_partitions(range_index.sparkSession)
-    joined = (r.repartition(n, "cell").join(z.repartition(n, "z_cell"), (F.col("cell") == F.col("z_cell")) & boxes_meet, "inner")
-              .drop("z_cell"))
+    joined = (r.repartition(n, "cell", "salt")
+              .join(z.repartition(n, "z_cell", "z_salt"),
+                    (F.col("cell") == F.col("z_cell")) & (F.col("salt") == F.col("z_salt")) & boxes_meet, "inner")
+              .drop("z_cell", "salt", "z_salt"))
     pass_cols = rkeys + zkeys + ["cell", "species_fully_covered", "wdpa_fully_covered", "species_area", "wdpa_area"]
     sfc, wfc = F.col("species_fully_covered"), F.col("wdpa_fully_covered")
     # one pass over the join; pieces travel to Python only for pairs that need the exact test

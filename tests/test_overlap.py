@@ -136,4 +136,6 @@ def test_plan_has_no_cartesian_join_and_filters_reach_the_scan(spark, data_dir):
     df = overlap.overlap(overlap.range_index(spark, folder), overlap.zone_index(spark, folder))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
-    assert "PushedFilters: [In(presence" in plan or "In(presence" in plan
+    scan = overlap.range_index(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [In(presence" in scan or "In(presence" in scan
+    assert "ReadSchema: struct<objectid:bigint,id_no:bigint,presence:int,origin:int,seasonal:int,shape:binary>" in scan
