@@ -217,3 +217,38 @@ def test_intersecting_pairs_match_brute_force(spark, data_dir):
     mats = relate.relate_polygons(pairs)
     want = {k for k, m in zip(keys, mats) if relate.intersects(m)}
     assert {k for k in got if k[1] in parcels} == want
+
+
+def test_buffer_of_a_square_is_within_tolerance():
+    from tessera.functions import buffer
+
+    sq = shapes.repaired([[np.array([(0, 0), (1, 0), (1, 1), (0, 1)], float)]])
+    groups = buffer.buffer_pieces(sq, [], 0.1)
+    part, _ = overlay.union_batch(groups)
+    whole, area = overlay.union_batch([[p for u in part for p in u]])
+    assert area[0] == pytest.approx(1 + 4 * 0.1 + math.pi * 0.01, rel=1e-3)
+
+
+def test_sampled_shares_are_close_to_exact(spark, data_dir):
+    from tessera.plans import models
+
+    folder = f"{data_dir}/sf0.001"
+    exact = {r.id_no: r.share for r in reports.species_protection_coverage(spark, folder).collect()}
+    est = {r.id_no: r for r in models.sampled_protection_coverage(spark, folder).collect()}
+    assert set(est) == set(exact)
+    for k, r in est.items():
+        assert r.n_points >= 10000
+        if exact[k] is not None:
+            assert abs(r.share_est - exact[k]) <= 0.02
+
+
+def test_refresh_after_edits_equals_a_full_rerun_on_edited_ranges(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    got = {(r.id_no, r.wdpa_id): r.total_area for r in edits.refresh_overlap_after_edits(spark, folder).collect()}
+    edited = edits.apply_edits(tables.read_layer(spark, folder, "species_ranges"),
+                               tables.read_layer(spark, folder, "range_edits"))
+    full = overlap.overlap(overlap.range_index(spark, folder, ranges=edited), overlap.zone_index(spark, folder))
+    want = {(r.id_no, r.wdpa_id): r.total_area for r in full.collect()}
+    assert set(got) == set(want)
+    for k in want:
+        assert got[k] == pytest.approx(want[k], rel=1e-9, abs=1e-9)
