@@ -439,35 +439,55 @@ class Boundary:
                 k = t - s - 1
             cand = o[s + k]
             nxt[e] = cand
-        seen = np.zeros(n, dtype=bool)
         rings_by_pid = [[] for _ in range(n_problems)]
-        nxt_l = nxt.tolist()
-        for start in range(n):
-            if seen[start]:
-                continue
-            ring = []
-            e = start
-            ok = True
-            while not seen[e]:
-                seen[e] = True
-                ring.append(e)
-                e = nxt_l[e]
-                if e < 0:
-                    ok = False
-                    break
-            if not ok or e != start or len(ring) < 3:
-                continue
-            idx = np.asarray(ring)
-            xy = np.stack([self.x1[idx], self.y1[idx]], axis=1)
+        for lab, order in _cycles(nxt):
+            xy = np.stack([self.x1[order], self.y1[order]], axis=1)
             xy = _drop_collinear(xy)
             if len(xy) >= 3:
-                rings_by_pid[int(self.pid[start])].append(xy)
+                rings_by_pid[int(self.pid[lab])].append(xy)
         for p, rings in enumerate(rings_by_pid):
             if rings:
                 out[p] = assemble(rings)
         return out
 
 
+def _cycles(nxt: np.ndarray):
+    """Split a successor permutation into its cycles, each in traversal order from its least member.
+
+    Cycle labels come from min-propagation with pointer doubling and positions from list ranking on each
+    cycle cut open before its label, so the work is a few vectorised passes rather than a walk per edge.
+    Members whose chain reaches a missing successor (-1) are dropped. Returns ``(label, members)`` pairs.
+    """
+    n = len(nxt)
+    if n == 0:
+        return []
+    idx = np.arange(n)
+    ok = nxt >= 0
+    p = np.where(ok, nxt, idx)
+    rounds = int(np.ceil(np.log2(n + 1))) + 1
+    reach = ~ok
+    lab = idx.copy()
+    step = p.copy()
+    for _ in range(rounds):
+        reach = reach | reach[step]
+        lab = np.minimum(lab, lab[step])
+        step = step[step]
+    keep = ~reach
+    end = p == lab
+    succ = np.where(end, idx, p)
+    dist = np.where(end, 0, 1).astype(np.int64)
+    step = succ.copy()
+    for _ in range(rounds):
+        dist = dist + dist[step] * (step != idx)
+        step = step[step]
+    sel = np.nonzero(keep)[0]
+    if len(sel) == 0:
+        return []
+    o = sel[np.lexsort((-dist[sel], lab[sel]))]
+    cut = np.nonzero(np.diff(lab[o]))[0] + 1
+    return [(int(c[0]), c) for c in np.split(o, cut) if len(c) >= 3]
+
+
 def roll1(a: np.ndarray) -> np.ndarray:
     """``a`` shifted by one so that row i holds row i + 1 (wrapping)."""
     return np.concatenate((a[1:], a[:1]))
