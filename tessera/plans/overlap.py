@@ -35,7 +35,7 @@ def kept_ranges(spark: SparkSession, base: str, ids=None, ranges: DataFrame | No
     """Range features passing the code filter, one row per objectid, spread over the cluster.
 
     ``ids`` restricts the run to chosen species: a list of ids, or a DataFrame with an ``id_no`` column
-    (applied as a semi-join, so the list never passes through the driver).
+    (applied as a semi-join, so the list never passes through the Spark driver).
     """
     src = ranges if ranges is not None else tables.read_layer(spark, base, "species_ranges")
     if isinstance(ids, DataFrame):
