@@ -560,12 +560,6 @@ def assemble(rings):
 # Convenience wrappers over whole batches
 
 
-def _nonzero_any(G):
-    def pred(W, C):
-        return (W != 0).any(axis=1)
-    return pred
-
-
 def evenodd(W, C):
     return (C[:, 0] % 2) == 1
 

@@ -23,7 +23,6 @@ from ..operators import aggregates, filters, grid, joins
 from ..sources import tables
 
 CELL_SIZE = 1.0
-MEASURES = ("mollweide", "planar")
 
 
 def work_partitions(spark: SparkSession) -> int:
