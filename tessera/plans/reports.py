@@ -181,3 +181,26 @@ def range_outside_zones(spark: SparkSession, base: str) -> DataFrame:
     out = sp.join(shapes_out, "id_no", "left").join(km2, "id_no", "left")
     return out.select("id_no", F.coalesce(F.col("geom"), F.lit(wkb.encode_polygons([]))).alias("outside"),
                       F.coalesce("outside_km2", F.lit(0.0)).alias("outside_km2"))
+
+
+def range_area_by_codes(spark: SparkSession, base: str) -> DataFrame:
+    """Range km² per species and code combination (presence, origin, seasonal), flagging the combinations
+    the overlay keeps, so a reader sees how much range the code filter leaves out.
+
+    Each combination's shapes are unioned per cell (one feature counted once within its combination;
+    combinations of one species may overlap each other). NULL codes form their own combination.
+    """
+    from ..operators import filters, grid
+
+    raw = tables.read_layer(spark, base, "species_ranges").select(
+        "objectid", "id_no", "presence", "origin", "seasonal", "shape")
+    raw = raw.repartition(overlap.work_partitions(spark), "objectid").dropDuplicates(["objectid"])
+    codes = ["presence", "origin", "seasonal"]
+    # NULL codes become -1 while grouping (NULL keys never compare equal), and NULL again at the end
+    keyed = raw.select("objectid", "id_no", *[F.coalesce(F.col(c), F.lit(-1)).alias(c) for c in codes], "shape")
+    pieces = grid.cell_pieces(keyed, ["id_no", *codes, "objectid"], "shape").drop("objectid")
+    unioned = aggregates.dissolve_cells(pieces, ["id_no", *codes])
+    out = unioned.groupBy("id_no", *codes).agg((F.sum("area") / 1e6).alias("range_km2"))
+    out = out.select("id_no", *[F.when(F.col(c) >= 0, F.col(c)).alias(c) for c in codes], "range_km2")
+    return out.withColumn("kept", F.coalesce(filters.code_filter(), F.lit(False))).select(
+        "id_no", *codes, "kept", "range_km2")

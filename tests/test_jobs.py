@@ -252,3 +252,15 @@ def test_refresh_after_edits_equals_a_full_rerun_on_edited_ranges(spark, data_di
     assert set(got) == set(want)
     for k in want:
         assert got[k] == pytest.approx(want[k], rel=1e-9, abs=1e-9)
+
+
+def test_code_groups_bound_the_kept_range(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    groups = reports.range_area_by_codes(spark, folder).collect()
+    kept = collections.defaultdict(list)
+    for r in groups:
+        if r.kept:
+            kept[r.id_no].append(r.range_km2)
+    ridx = overlap.range_index(spark, folder).groupBy("id_no").agg((F.sum("area") / 1e6).alias("a")).collect()
+    for r in ridx:
+        assert max(kept[r.id_no]) * (1 - 1e-9) <= r.a <= sum(kept[r.id_no]) * (1 + 1e-9)
