@@ -13,17 +13,15 @@ from pyspark.sql import functions as F
 
 from .. import session
 
-MAX_ROUNDS = 200
 
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``nodes(id)``, ``edges(src, dst)`` (undirected) -> ``(id, component)``, component = least id."""
     spark = nodes.sparkSession
     session.stage_root(spark)
     und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     und = und.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:
         nb = (und.join(labels.withColumnRenamed("id", "src").withColumnRenamed("label", "l_src"), "src")
               .groupBy("dst").agg(F.min("l_src").alias("l_nb")).withColumnRenamed("dst", "id"))
         step = (labels.join(nb, "id", "left")

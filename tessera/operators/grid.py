@@ -73,6 +73,8 @@ def _cut_batches(key_cols, geom_col, size):
             parts = [shapes.polygon_parts(b) for b in pdf[geom_col].tolist()]
             ok = [i for i, p in enumerate(parts) if p]
             pieces = cells.cut_shapes([parts[i] for i in ok], size) if ok else []
+            if not pieces:  # an empty frame has no column types that Arrow could convert
+                continue
             rows = {c: [] for c in key_cols}
             out_cell, out_cov, out_frag, out_a2, out_m2, boxes = [], [], [], [], [], []
             keyvals = {c: pdf[c].tolist() for c in key_cols}
