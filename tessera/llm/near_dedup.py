@@ -5,10 +5,11 @@ candidates; of each minimum only the low four bits are kept, packed into eight 6
 groups in two packed signatures, corrected for chance collisions, estimates the similarity of a candidate pair,
 and pairs well below the threshold are dropped without reading their texts. The rest is confirmed on full sets.
 
-Groups of similar documents can be huge, so pairs within a band bucket are not listed outright. In each round
-every bucket compares its members with one pivot, and confirmed links merge them into components. Only members that are
-still in different components are compared again, with another pivot. When few such pairs are left, or pivots
-find no more links, the remaining pairs are all checked. No link is lost to a cap.
+Groups of similar documents can be huge, so pairs within a band bucket are not listed outright. First every
+bucket compares its members with one pivot, and confirmed links merge them into components. This repeats with
+other pivots for as long as it links many more. What can still be linked are members outside a bucket's largest
+component. They are compared with the whole bucket in blocks of bounded size, by the same estimate and then by
+one from 1,024 minima, and only likely pairs leave a task. No link is lost to a cap.
 """
 
 from __future__ import annotations
@@ -25,14 +26,16 @@ from ..operators.graph import connected_components
 from . import words
 from .text import read_table
 
-MINIMA, BITS = 128, 4
+MINIMA, FINE_MINIMA, BITS = 128, 1024, 4
 #: At 85 % similarity all 25 bands of 5 minima miss a pair with a probability below 1e-6.
 BANDS, BAND_ROWS = 25, 5
 #: Estimates this many standard deviations below the threshold are safe to drop.
 SLACK = 6
-#: Pairs per document that may be listed at once after the pivot rounds.
-FEW_PAIRS = 2
-_SEEDS = words.mix(np.arange(1, MINIMA + 1, dtype=np.uint64)) | np.uint64(1)
+#: Pivots are tried again while they link at least this share of the compared pairs.
+PIVOT_YIELD = 0.2
+#: Signatures of one bucket that meet in a block, on either side.
+BLOCK = 2_000
+_SEEDS = words.mix(np.arange(1, FINE_MINIMA + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -43,11 +46,11 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
         yield np.unique(words.sequence_hashes(hashes[first:last], min(size, n))) if n else np.zeros(0, np.uint64)
 
 
-def _minima(shingles: np.ndarray) -> np.ndarray:
-    out = np.full(MINIMA, ~np.uint64(0))
-    for first in range(0, len(shingles), 4096):
-        part = shingles[first:first + 4096]
-        np.minimum(out, (part[None, :] * _SEEDS[:, None]).min(axis=1), out=out)
+def _minima(shingles: np.ndarray, count: int = MINIMA) -> np.ndarray:
+    out = np.full(count, ~np.uint64(0))
+    for first in range(0, len(shingles), 1024):
+        part = shingles[first:first + 1024]
+        np.minimum(out, (part[None, :] * _SEEDS[:count, None]).min(axis=1), out=out)
     return out
 
 
@@ -62,7 +65,7 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     differ = a ^ b
     differ |= differ >> np.uint64(1)
     differ |= differ >> np.uint64(2)
-    equal = 1 - np.bitwise_count(differ & np.uint64(0x1111111111111111)).sum(axis=1) / MINIMA
+    equal = 1 - np.bitwise_count(differ & np.uint64(0x1111111111111111)).sum(axis=1) / (differ.shape[1] * 64 // BITS)
     chance = 2.0 ** -BITS
     return (equal - chance) / (1 - chance)
 
@@ -90,14 +93,61 @@ def _signatures(shingle_size: int):
     return run
 
 
-def _likely(threshold: float):
-    cutoff = threshold - SLACK * (threshold * (1 - threshold) / MINIMA) ** 0.5
+def _fine_signatures(shingle_size: int):
+    def run(batches):
+        for batch in batches:
+            fine = [_pack(_minima(s, FINE_MINIMA)) for s in shingle_sets(batch.column(1), shingle_size)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(fine, pa.binary())], ["id", "fine"])
+    return run
+
+
+def _cutoff(percent: int, minima: int = MINIMA) -> float:
+    threshold = percent / 100
+    return threshold - SLACK * (threshold * (1 - threshold) / minima) ** 0.5
+
+
+def _words_of(packed: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(packed.to_pylist()), np.uint64).reshape(len(packed), -1)
+
+
+def _likely(cutoff: float):
+    def run(batches):
+        for batch in batches:
+            keep = estimated_similarity(_words_of(batch.column(2)), _words_of(batch.column(3))) >= cutoff
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
+    return run
+
+
+def _likely_in_blocks(cutoff: float, fine_cutoff: float):
+    """Compare the two sides of each block. Rows ``(spot, outside, id, component, packed, fine)`` arrive sorted by spot."""
+    def compare(table):
+        spots = table.column("spot").to_numpy()
+        outside, label = table.column("outside").to_numpy(zero_copy_only=False), table.column("component").to_numpy()
+        packed, fine, out = _words_of(table.column("packed")), _words_of(table.column("fine")), []
+        cuts = np.flatnonzero(np.diff(spots)) + 1
+        for first, last in zip(np.r_[0, cuts], np.r_[cuts, len(spots)]):
+            rows = np.arange(first, last)
+            inner = rows[~outside[first:last]]
+            for a in rows[outside[first:last]]:
+                others = inner[label[inner] != label[a]]
+                near = others[estimated_similarity(packed[a][None], packed[others]) >= cutoff]
+                near = near[estimated_similarity(fine[a][None], fine[near]) >= fine_cutoff]
+                out.append(np.stack([np.full(len(near), a), near]))
+        pairs = np.concatenate(out, axis=1) if out else np.zeros((2, 0), int)
+        ids = table.column("id")
+        return pa.RecordBatch.from_arrays([ids.take(pa.array(pairs[0])), ids.take(pa.array(pairs[1]))], ["a", "b"])
 
     def run(batches):
+        held = None
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(c.to_pylist()), np.uint64).reshape(len(batch), -1) for c in batch.columns[2:])
-            keep = pa.array(estimated_similarity(a, b) >= cutoff)
-            yield batch.select(["a", "b"]).filter(keep)
+            held = batch if held is None else pa.concat_batches([held, batch])
+            spots = held.column("spot").to_numpy()
+            done = int(np.searchsorted(spots, spots[-1])) if len(spots) else 0  # the last block may go on
+            if done:
+                yield compare(held.slice(0, done))
+                held = held.slice(done)
+        if held is not None and len(held):
+            yield compare(held)
     return run
 
 
@@ -115,23 +165,40 @@ def _confirmed(percent: int, shingle_size: int):
     return run
 
 
-def _other_pairs(placed: DataFrame) -> int:
-    """Pairs within buckets whose members are in different components."""
-    per = placed.groupBy("key", "component").agg(F.count("*").cast("double").alias("n"))
-    left = per.groupBy("key").agg(((F.sum("n") ** 2 - F.sum(F.col("n") ** 2)) / 2).alias("pairs"))
-    return int(left.agg(F.sum("pairs")).first()[0] or 0)
-
-
 def _pivot_pairs(placed: DataFrame, turn: int) -> DataFrame:
     order: Column = F.col("id") if turn == 0 else F.xxhash64("id", F.lit(turn))
-    pivots = placed.groupBy("key").agg(F.min(F.struct(order.alias("o"), "id", "component")).alias("p"),
+    pivots = placed.groupBy("key").agg(F.min(F.struct(order.alias("o"), "id", "component", "packed")).alias("p"),
                                        F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo <> hi")
-    return placed.join(pivots, "key").filter("component <> p.component").select(F.col("p.id").alias("a"), F.col("id").alias("b"))
+    return placed.join(pivots, "key").filter("component <> p.component").select(
+        F.col("p.id").alias("a"), F.col("id").alias("b"), F.col("p.packed").alias("pa"), F.col("packed").alias("pb"))
+
 
+def _blocks(placed: DataFrame, fine: DataFrame) -> DataFrame:
+    """Every member outside its bucket's largest component, dealt to blocks with all members of the bucket."""
+    per = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
+    large = per.groupBy("key").agg(F.max(F.struct("n", "component")).alias("most"), F.sum("n").alias("all")).filter("most.n < all")
+    rows = placed.join(large, "key").join(fine, "id")
+    outside, inside = F.ceil((F.col("all") - F.col("most.n")) / BLOCK).cast("int"), F.ceil(F.col("all") / BLOCK).cast("int")
 
-def _all_pairs(placed: DataFrame) -> DataFrame:
-    a, b = placed.alias("a"), placed.alias("b")
-    return a.join(b, F.expr("a.key = b.key and a.id < b.id and a.component <> b.component")).selectExpr("a.id as a", "b.id as b")
+    def deal(rows, is_outside, own, other):
+        mine, theirs = F.pmod(F.xxhash64("id"), own).cast("int"), F.explode(F.sequence(F.lit(0), other - 1))
+        dealt = rows.select("*", mine.alias("i"), theirs.alias("j"))
+        pair = ("i", "j") if is_outside else ("j", "i")
+        return dealt.select(F.xxhash64("key", *pair).alias("spot"), F.lit(is_outside).alias("outside"), "id", "component", "packed", "fine")
+
+    dealt = deal(rows.filter("component <> most.component"), True, outside, inside).unionByName(deal(rows, False, inside, outside))
+    return dealt.repartition("spot").sortWithinPartitions("spot")
+
+
+def _merge(components: DataFrame, links: DataFrame) -> DataFrame:
+    """Join the components that the links connect; only these take part in the labelling."""
+    label = {s: components.withColumnsRenamed({"id": s, "component": f"c{s}"}) for s in "ab"}
+    edges = session.materialize(links.join(label["a"], "a").join(label["b"], "b").selectExpr("ca as src", "cb as dst").distinct())
+    if edges.isEmpty():
+        return components
+    linked = connected_components(edges.select(F.explode(F.array("src", "dst")).alias("id")), edges)
+    linked = linked.select(F.col("component").alias("new"), F.col("id").alias("component"))
+    return session.materialize(components.join(linked, "component", "left").select("id", F.coalesce("new", "component").alias("component")))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85,
@@ -156,43 +223,31 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     firsts = session.materialize(sets.filter("n_shingles > 0 and id is not null").groupBy("set_print").agg(F.min("id").alias("first")))
     nodes = sets.join(firsts, (F.col("id") == F.col("first")) & (sets["set_print"] == firsts["set_print"]))
     nodes = nodes.dropDuplicates(["id"]).select("id", "packed", "bands")
-    spots = nodes.select("id", F.explode("bands").alias("key"))
+    spots = nodes.select("id", "packed", F.explode("bands").alias("key"))
     shared = spots.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
     buckets = session.materialize(spots.join(shared, "key"))
-    members = buckets.select("id").distinct()
-    packed = session.materialize(nodes.join(members, "id").select("id", "packed"))
+    members = session.materialize(buckets.select("id").distinct())
     texts = session.materialize(source.join(members, "id"))
-    enough = FEW_PAIRS * packed.count()
 
-    components = packed.select("id", F.col("id").alias("component"))
-    links = tested = None
+    cutoff, pair = _cutoff(percent), f"a {kind}, b {kind}"
+    components = members.select("id", F.col("id").alias("component"))
     turn, last = 0, False
     while True:
         placed = session.materialize(buckets.join(components, "id"))
-        pairs = (_all_pairs(placed) if last else _pivot_pairs(placed, turn)).distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = session.materialize(pairs)
-        signed = (pairs.join(packed.withColumnsRenamed({"id": "a", "packed": "pa"}), "a")
-                  .join(packed.withColumnsRenamed({"id": "b", "packed": "pb"}), "b").select("a", "b", "pa", "pb"))
-        likely = signed.mapInArrow(_likely(percent / 100), f"a {kind}, b {kind}")
+        if last:
+            fine = session.materialize(texts.mapInArrow(_fine_signatures(shingle_size), f"id {kind}, fine binary"))
+            compare = _likely_in_blocks(cutoff, _cutoff(percent, FINE_MINIMA))
+            likely = _blocks(placed, fine).mapInArrow(compare, pair).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        else:
+            likely = _pivot_pairs(placed, turn).mapInArrow(_likely(cutoff), pair)
+        likely = session.materialize(likely.distinct())
         read = (likely.join(texts.withColumnsRenamed({"id": "b", "text": "tb"}), "b")
                 .join(texts.withColumnsRenamed({"id": "a", "text": "ta"}), "a").select("a", "b", "ta", "tb"))
-        found = session.materialize(read.mapInArrow(_confirmed(percent, shingle_size), f"a {kind}, b {kind}"))
-        any_new = not found.isEmpty()
-        if any_new:
-            links = found if links is None else links.unionByName(found)
-            ends = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-            linked = connected_components(ends, links.selectExpr("a as src", "b as dst"))
-            components = session.materialize(
-                packed.select("id").join(linked, "id", "left").select("id", F.coalesce("component", "id").alias("component")))
+        links = session.materialize(read.mapInArrow(_confirmed(percent, shingle_size), pair))
+        components = _merge(components, links)
         if last:
             break
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        left = _other_pairs(buckets.join(components, "id"))
-        if left == 0:
-            break
-        turn, last = turn + 1, left <= enough or not any_new
+        turn, last = turn + 1, links.count() <= PIVOT_YIELD * likely.count()
 
     named = firsts.join(components.withColumnRenamed("id", "first"), "first", "left").select(
         "set_print", F.coalesce("component", "first").alias("component"))
