@@ -108,3 +108,11 @@ def sequence_hashes(words: np.ndarray, length: int) -> np.ndarray:
         out *= _BASE
         out += words[k:k + n]
     return mix(out)
+
+
+def span_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of word spans of any length, given by first word and end (exclusive)."""
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * _powers(_BASE, len(words)), out=sums[1:])
+    spans = (sums[ends] - sums[starts]) * _powers(_BASE_INVERSE, len(words))[starts]
+    return mix(spans ^ mix((ends - starts).astype(np.uint64)))
