@@ -33,7 +33,6 @@ SHORTEST = 40
 #: Passages looked up together; a larger benchmark takes several passes over the documents.
 BLOCK_PASSAGES = 50_000
 SLICE_CHARS = 1 << 18
-_SPACES = " \t\n\x0b\x0c\r"
 
 
 def normalised(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -43,7 +42,7 @@ def normalised(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     if len(low) != len(text):  # some capital letters have longer lower forms
         low = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
     chars = np.frombuffer(low.encode("utf-32-le", "surrogatepass"), np.uint32)
-    space = np.isin(chars, np.frombuffer(_SPACES.encode("utf-32-le"), np.uint32))
+    space = (chars == 32) | ((chars >= 9) & (chars <= 13))
     keep = np.flatnonzero(~space | np.r_[True, ~space[:-1]]) if len(chars) else np.zeros(0, int)
     return np.where(space, np.uint32(32), chars)[keep], keep
 
@@ -91,23 +90,32 @@ class Passages:
             lo, hi = (np.searchsorted(self.grams, grams[at], side) for side in ("left", "right"))
             count = hi - lo
             hit = np.repeat(lo - np.cumsum(count) + count, count) + np.arange(count.sum())
-            diagonal = np.repeat(at, count) - self.place[hit] + start + PASSAGE
+            at, owner = np.repeat(at, count), self.owner[hit]
+            enough = (np.bincount(owner, minlength=len(self.bound)) >= self.bound)[owner]  # most texts end here
+            if not enough.any():
+                continue
+            hit, at, owner = hit[enough], at[enough], owner[enough]
+            diagonal = at - self.place[hit] + start + PASSAGE
             bands = np.concatenate([diagonal // self.band, diagonal // self.band - 1])
             # one text character counts once per band, however often the passage repeats its q-gram
-            texts = np.tile(np.repeat(at, count), 2)
+            texts = np.tile(at, 2)
             width = len(chars) // self.band + PASSAGE + 3
-            key = (np.tile(self.owner[hit], 2) * width + bands + 1) * (step + 1) + texts
+            key = (np.tile(owner, 2) * width + bands + 1) * (step + 1) + texts
             key = np.unique(key) // (step + 1)
             band, shared = np.unique(key, return_counts=True)
             owner, band = band // width, band % width - 1
-            good = shared >= self.bound[owner] if len(owner) else np.zeros(0, bool)
+            good = shared >= self.bound[owner]
             found.append(np.stack([owner[good], band[good] * self.band - PASSAGE], axis=1))
-        return np.unique(np.concatenate(found), axis=0)
+        return np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), int)
 
     def align(self, passage: int, chars: np.ndarray, diagonal: int) -> tuple[int, int, int] | None:
         """Least edits, begin and end of the passage within the band of ``chars`` that starts at ``diagonal``."""
         wanted, spare = self.chars[passage], int(self.edits[passage])
         first = diagonal - spare
+        near = max(0, first)
+        exact = chars[near:first + 2 * (self.band + spare) + len(wanted)].tobytes().find(wanted.tobytes())
+        if exact >= 0 and exact % 4 == 0:
+            return 0, near + exact // 4, near + exact // 4 + len(wanted)
         width = 2 * self.band + 2 * spare + 1
         cost, begin = np.zeros(width, int), first + np.arange(width)
         offsets = np.arange(width)

@@ -120,6 +120,12 @@ def score_quality(docs: DataFrame, model: NeighbourVotes, id_col: str = "doc_id"
     return source.mapInArrow(_score(model), f"id {kind}, score double").withColumnRenamed("id", id_col)
 
 
+def good_documents(docs: DataFrame, model: NeighbourVotes, text_col: str = "text", threshold: float = 0.3) -> DataFrame:
+    """The rows of ``docs`` that score at least ``threshold``, judged where they are read."""
+    score = F.arrow_udf(lambda texts: pa.array(model.scores(term_counts(texts))), "double")
+    return docs.filter(score(F.coalesce(F.col(text_col), F.lit(""))) >= threshold)
+
+
 def document_quality(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
     """Quality score and prediction for every text of the ``documents`` table, learnt from ``labels``."""
     docs = read_table(spark, folder, "documents")

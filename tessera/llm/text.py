@@ -22,3 +22,9 @@ def lower_ascii(text: Column) -> Column:
 
 def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def without_ids(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` whose id is not in ``dropped``; rows without an id stay."""
+    gone = dropped.select(F.col(id_col).alias("_dropped_id")).distinct()
+    return docs.join(gone, docs[id_col] == gone["_dropped_id"], "left_anti")
