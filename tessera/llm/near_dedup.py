@@ -32,7 +32,7 @@ BANDS, BAND_ROWS = 25, 5
 #: Estimates this many standard deviations below the threshold are safe to drop.
 SLACK = 6
 #: Pivots are tried again while they link at least this share of the compared pairs.
-PIVOT_YIELD = 0.2
+PIVOT_YIELD = 0.5
 #: Signatures of one bucket that meet in a block, on either side.
 BLOCK = 2_000
 _SEEDS = words.mix(np.arange(1, FINE_MINIMA + 1, dtype=np.uint64)) | np.uint64(1)
@@ -60,6 +60,14 @@ def _pack(minima: np.ndarray) -> bytes:
     return np.bitwise_or.reduce(low.reshape(-1, len(shifts)) << shifts, axis=1).tobytes()
 
 
+def _band_keys(minima: np.ndarray) -> np.ndarray:
+    rows = minima[:BANDS * BAND_ROWS].reshape(BANDS, BAND_ROWS)
+    key = np.arange(1, BANDS + 1, dtype=np.uint64)
+    for k in range(BAND_ROWS):
+        key = words.mix(key + rows[:, k])
+    return key.view(np.int64)
+
+
 def estimated_similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Similarity of packed signatures, one per row, from the number of equal 4-bit groups."""
     differ = a ^ b
@@ -80,11 +88,7 @@ def _signatures(shingle_size: int):
                     prints.append(np.array([words.mix(s).sum(dtype=np.uint64), words.mix(~s).sum(dtype=np.uint64)]).tobytes())
                 minima = _minima(s)
                 packed.append(_pack(minima))
-                rows = minima[:BANDS * BAND_ROWS].reshape(BANDS, BAND_ROWS)
-                key = np.arange(1, BANDS + 1, dtype=np.uint64)
-                for k in range(BAND_ROWS):
-                    key = words.mix(key + rows[:, k])
-                bands.append(key.view(np.int64))
+                bands.append(_band_keys(minima))
             flat = pa.array(np.concatenate(bands) if bands else np.zeros(0, np.int64))
             offsets = pa.array(np.arange(len(bands) + 1, dtype=np.int32) * BANDS)
             yield pa.RecordBatch.from_arrays(
@@ -96,8 +100,9 @@ def _signatures(shingle_size: int):
 def _fine_signatures(shingle_size: int):
     def run(batches):
         for batch in batches:
-            fine = [_pack(_minima(s, FINE_MINIMA)) for s in shingle_sets(batch.column(1), shingle_size)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(fine, pa.binary())], ["id", "fine"])
+            minima = [_minima(s, FINE_MINIMA) for s in shingle_sets(batch.column(1), shingle_size)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([_pack(m) for m in minima], pa.binary()),
+                                              pa.array([_band_keys(m).tobytes() for m in minima], pa.binary())], ["id", "fine", "bands"])
     return run
 
 
@@ -119,11 +124,15 @@ def _likely(cutoff: float):
 
 
 def _likely_in_blocks(cutoff: float, fine_cutoff: float):
-    """Compare the two sides of each block. Rows ``(spot, outside, id, component, packed, fine)`` arrive sorted by spot."""
+    """Compare the two sides of each block; the rows arrive sorted by ``spot``.
+
+    Similar documents meet in many buckets. A pair is reported only from that of the first band they share.
+    """
     def compare(table):
         spots = table.column("spot").to_numpy()
         outside, label = table.column("outside").to_numpy(zero_copy_only=False), table.column("component").to_numpy()
         packed, fine, out = _words_of(table.column("packed")), _words_of(table.column("fine")), []
+        bands, key = _words_of(table.column("bands")).view(np.int64), table.column("key").to_numpy()
         cuts = np.flatnonzero(np.diff(spots)) + 1
         for first, last in zip(np.r_[0, cuts], np.r_[cuts, len(spots)]):
             rows = np.arange(first, last)
@@ -131,6 +140,8 @@ def _likely_in_blocks(cutoff: float, fine_cutoff: float):
             for a in rows[outside[first:last]]:
                 others = inner[label[inner] != label[a]]
                 near = others[estimated_similarity(packed[a][None], packed[others]) >= cutoff]
+                first_shared = (bands[near] == bands[a]).argmax(axis=1)
+                near = near[bands[a][first_shared] == key[a]]
                 near = near[estimated_similarity(fine[a][None], fine[near]) >= fine_cutoff]
                 out.append(np.stack([np.full(len(near), a), near]))
         pairs = np.concatenate(out, axis=1) if out else np.zeros((2, 0), int)
@@ -184,7 +195,7 @@ def _blocks(placed: DataFrame, fine: DataFrame) -> DataFrame:
         mine, theirs = F.pmod(F.xxhash64("id"), own).cast("int"), F.explode(F.sequence(F.lit(0), other - 1))
         dealt = rows.select("*", mine.alias("i"), theirs.alias("j"))
         pair = ("i", "j") if is_outside else ("j", "i")
-        return dealt.select(F.xxhash64("key", *pair).alias("spot"), F.lit(is_outside).alias("outside"), "id", "component", "packed", "fine")
+        return dealt.select(F.xxhash64("key", *pair).alias("spot"), F.lit(is_outside).alias("outside"), "key", "id", "component", "packed", "fine", "bands")
 
     dealt = deal(rows.filter("component <> most.component"), True, outside, inside).unionByName(deal(rows, False, inside, outside))
     return dealt.repartition("spot").sortWithinPartitions("spot")
@@ -235,7 +246,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     while True:
         placed = session.materialize(buckets.join(components, "id"))
         if last:
-            fine = session.materialize(texts.mapInArrow(_fine_signatures(shingle_size), f"id {kind}, fine binary"))
+            fine = session.materialize(texts.mapInArrow(_fine_signatures(shingle_size), f"id {kind}, fine binary, bands binary"))
             compare = _likely_in_blocks(cutoff, _cutoff(percent, FINE_MINIMA))
             likely = _blocks(placed, fine).mapInArrow(compare, pair).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         else:
