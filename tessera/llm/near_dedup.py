@@ -34,7 +34,7 @@ SLACK = 6
 #: Pivots are tried again while they link at least this share of the compared pairs.
 PIVOT_YIELD = 0.5
 #: Signatures of one bucket that meet in a block, on either side.
-BLOCK = 2_000
+BLOCK = 8_000
 _SEEDS = words.mix(np.arange(1, FINE_MINIMA + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -131,14 +131,14 @@ def _likely_in_blocks(cutoff: float, fine_cutoff: float):
     def compare(table):
         spots = table.column("spot").to_numpy()
         outside, label = table.column("outside").to_numpy(zero_copy_only=False), table.column("component").to_numpy()
-        packed, fine, out = _words_of(table.column("packed")), _words_of(table.column("fine")), []
+        fine, out = _words_of(table.column("fine")), []
+        packed = fine[:, :MINIMA * BITS // 64]  # the fine signature begins with the coarse one
         bands, key = _words_of(table.column("bands")).view(np.int64), table.column("key").to_numpy()
         cuts = np.flatnonzero(np.diff(spots)) + 1
         for first, last in zip(np.r_[0, cuts], np.r_[cuts, len(spots)]):
             rows = np.arange(first, last)
-            inner = rows[~outside[first:last]]
             for a in rows[outside[first:last]]:
-                others = inner[label[inner] != label[a]]
+                others = rows[label[first:last] != label[a]]
                 near = others[estimated_similarity(packed[a][None], packed[others]) >= cutoff]
                 first_shared = (bands[near] == bands[a]).argmax(axis=1)
                 near = near[bands[a][first_shared] == key[a]]
@@ -188,16 +188,18 @@ def _blocks(placed: DataFrame, fine: DataFrame) -> DataFrame:
     """Every member outside its bucket's largest component, dealt to blocks with all members of the bucket."""
     per = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
     large = per.groupBy("key").agg(F.max(F.struct("n", "component")).alias("most"), F.sum("n").alias("all")).filter("most.n < all")
-    rows = placed.join(large, "key").join(fine, "id")
+    rows = placed.drop("packed").join(large, "key").join(fine, "id")
     outside, inside = F.ceil((F.col("all") - F.col("most.n")) / BLOCK).cast("int"), F.ceil(F.col("all") / BLOCK).cast("int")
 
     def deal(rows, is_outside, own, other):
         mine, theirs = F.pmod(F.xxhash64("id"), own).cast("int"), F.explode(F.sequence(F.lit(0), other - 1))
         dealt = rows.select("*", mine.alias("i"), theirs.alias("j"))
         pair = ("i", "j") if is_outside else ("j", "i")
-        return dealt.select(F.xxhash64("key", *pair).alias("spot"), F.lit(is_outside).alias("outside"), "key", "id", "component", "packed", "fine", "bands")
+        return dealt.select(F.xxhash64("key", *pair).alias("spot"), F.lit(is_outside).alias("outside"), "key", "id", "component", "fine", "bands")
 
-    dealt = deal(rows.filter("component <> most.component"), True, outside, inside).unionByName(deal(rows, False, inside, outside))
+    # in a bucket of one block, members outside the largest component are there already
+    again = (F.col("component") == F.col("most.component")) | (outside > 1) | (inside > 1)
+    dealt = deal(rows.filter("component <> most.component"), True, outside, inside).unionByName(deal(rows.filter(again), False, inside, outside))
     return dealt.repartition("spot").sortWithinPartitions("spot")
 
 
