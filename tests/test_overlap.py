@@ -139,3 +139,14 @@ def test_plan_has_no_cartesian_join_and_filters_reach_the_scan(spark, data_dir):
     scan = overlap.range_index(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [In(presence" in scan or "In(presence" in scan
     assert "ReadSchema: struct<objectid:bigint,id_no:bigint,presence:int,origin:int,seasonal:int,shape:binary>" in scan
+
+
+def test_layers_without_polygons_give_no_cells(spark):
+    import struct
+
+    from tessera.operators import grid
+
+    point = struct.pack("<BIdd", 1, 1, 3.0, 4.0)
+    layer = spark.createDataFrame([("a", point), ("b", None)], "wdpa_pid string, geom binary")
+    for partitions in (1, 5):
+        assert grid.cell_pieces(layer.repartition(partitions), ["wdpa_pid"], "geom").count() == 0
