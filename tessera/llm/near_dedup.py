@@ -35,6 +35,8 @@ SLACK = 6
 PIVOT_YIELD = 0.5
 #: Signatures of one bucket that meet in a block, on either side.
 BLOCK = 8_000
+#: Text on either side of a cell in which pairs are confirmed. Sets take about as much memory as their texts.
+CELL_BYTES = 32 << 20
 _SEEDS = words.mix(np.arange(1, FINE_MINIMA + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -118,8 +120,8 @@ def _words_of(packed: pa.Array) -> np.ndarray:
 def _likely(cutoff: float):
     def run(batches):
         for batch in batches:
-            keep = estimated_similarity(_words_of(batch.column(2)), _words_of(batch.column(3))) >= cutoff
-            yield batch.select(["a", "b"]).filter(pa.array(keep))
+            keep = estimated_similarity(_words_of(batch.column(3)), _words_of(batch.column(4))) >= cutoff
+            yield batch.select(["near", "a", "b"]).filter(pa.array(keep))
     return run
 
 
@@ -145,8 +147,8 @@ def _likely_in_blocks(cutoff: float, fine_cutoff: float):
                 near = near[estimated_similarity(fine[a][None], fine[near]) >= fine_cutoff]
                 out.append(np.stack([np.full(len(near), a), near]))
         pairs = np.concatenate(out, axis=1) if out else np.zeros((2, 0), int)
-        ids = table.column("id")
-        return pa.RecordBatch.from_arrays([ids.take(pa.array(pairs[0])), ids.take(pa.array(pairs[1]))], ["a", "b"])
+        ids, (a, b) = table.column("id"), map(pa.array, pairs)
+        return pa.RecordBatch.from_arrays([table.column("component").take(b), ids.take(a), ids.take(b)], ["near", "a", "b"])
 
     def run(batches):
         held = None
@@ -163,25 +165,61 @@ def _likely_in_blocks(cutoff: float, fine_cutoff: float):
 
 
 def _confirmed(percent: int, shingle_size: int):
+    """Check pairs on full sets. In each cell the texts (rows without ``b``) come before the pairs."""
     def run(batches):
-        last, last_set = None, None
+        cell, sets = None, {}
         for batch in batches:
-            keep, firsts = [], batch.column(0).to_pylist()
-            for k, (a, other) in enumerate(zip(firsts, shingle_sets(batch.column(3), shingle_size))):
-                if last_set is None or a != last:  # pairs arrive ordered by their first document
-                    last, last_set = a, next(shingle_sets(batch.column(2).slice(k, 1), shingle_size))
-                both = len(np.intersect1d(last_set, other, assume_unique=True))
-                keep.append(100 * both >= percent * (len(last_set) + len(other) - both))
+            cells, firsts, seconds = (batch.column(k).to_pylist() for k in range(3))
+            keep = []
+            for c, a, b, s in zip(cells, firsts, seconds, shingle_sets(batch.column(3), shingle_size)):
+                if c != cell:
+                    cell, sets = c, {}
+                if b is None:
+                    sets[a] = s
+                    keep.append(False)
+                else:
+                    both = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
+                    keep.append(100 * both >= percent * (len(sets[a]) + len(sets[b]) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
     return run
 
 
+def _with_texts(likely: DataFrame, texts: DataFrame) -> DataFrame:
+    """Deal the pairs to cells that hold each of their texts once.
+
+    Pairs whose second document lies in the same component (``near``) share most of their texts, so they meet in
+    one cell. If their texts are many, both sides are split and each pair of parts is a cell.
+    """
+    sides = likely.select("near", F.explode(F.array(*(F.struct(F.lit(s).alias("side"), F.col(s).alias("id")) for s in "ab"))).alias("s"))
+    sides = sides.select("near", "s.side", "s.id").distinct().join(texts, "id")
+    sides = session.materialize(sides)
+    parts = sides.groupBy("near").agg(*(
+        F.ceil((F.coalesce(F.sum(F.when(F.col("side") == s, F.octet_length("text"))), F.lit(0)) + 1) / CELL_BYTES).cast("int").alias(f"n{s}")
+        for s in "ab"))
+
+    def part(side, id_col):
+        return F.pmod(F.xxhash64(id_col), F.col(f"n{side}")).cast("int")
+
+    def cell(i, j):
+        return F.xxhash64("near", i, j).alias("cell")
+
+    sides = sides.join(parts, "near")
+    kind = likely.schema["a"].dataType
+    rows = [likely.join(parts, "near").select(cell(part("a", "a"), part("b", "b")), "a", "b", F.lit(None).cast("string").alias("text"))]
+    for side, other in ("ab", "ba"):
+        spread = sides.filter(F.col("side") == side).withColumn("other", F.explode(F.sequence(F.lit(0), F.col(f"n{other}") - 1)))
+        own = part(side, "id")
+        spot = cell(own, F.col("other")) if side == "a" else cell(F.col("other"), own)
+        rows.append(spread.select(spot, F.col("id").alias("a"), F.lit(None).cast(kind).alias("b"), "text"))
+    return rows[0].unionByName(rows[1]).unionByName(rows[2]).repartition("cell").sortWithinPartitions("cell", F.col("b").asc_nulls_first())
+
+
 def _pivot_pairs(placed: DataFrame, turn: int) -> DataFrame:
     order: Column = F.col("id") if turn == 0 else F.xxhash64("id", F.lit(turn))
     pivots = placed.groupBy("key").agg(F.min(F.struct(order.alias("o"), "id", "component", "packed")).alias("p"),
                                        F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo <> hi")
     return placed.join(pivots, "key").filter("component <> p.component").select(
-        F.col("p.id").alias("a"), F.col("id").alias("b"), F.col("p.packed").alias("pa"), F.col("packed").alias("pb"))
+        F.col("p.component").alias("near"), F.col("id").alias("a"), F.col("p.id").alias("b"), F.col("packed").alias("pa"), F.col("p.packed").alias("pb"))
 
 
 def _blocks(placed: DataFrame, fine: DataFrame) -> DataFrame:
@@ -236,13 +274,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     firsts = session.materialize(sets.filter("n_shingles > 0 and id is not null").groupBy("set_print").agg(F.min("id").alias("first")))
     nodes = sets.join(firsts, (F.col("id") == F.col("first")) & (sets["set_print"] == firsts["set_print"]))
     nodes = nodes.dropDuplicates(["id"]).select("id", "packed", "bands")
-    spots = nodes.select("id", "packed", F.explode("bands").alias("key"))
+    spots = nodes.select("id", F.explode("bands").alias("key"))
     shared = spots.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
-    buckets = session.materialize(spots.join(shared, "key"))
+    buckets = session.materialize(spots.join(shared, "key").join(nodes.select("id", "packed"), "id"))
     members = session.materialize(buckets.select("id").distinct())
     texts = session.materialize(source.join(members, "id"))
 
     cutoff, pair = _cutoff(percent), f"a {kind}, b {kind}"
+    likely_pair = f"near {kind}, {pair}"
     components = members.select("id", F.col("id").alias("component"))
     turn, last = 0, False
     while True:
@@ -250,13 +289,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         if last:
             fine = session.materialize(texts.mapInArrow(_fine_signatures(shingle_size), f"id {kind}, fine binary, bands binary"))
             compare = _likely_in_blocks(cutoff, _cutoff(percent, FINE_MINIMA))
-            likely = _blocks(placed, fine).mapInArrow(compare, pair).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+            likely = _blocks(placed, fine).mapInArrow(compare, likely_pair)
         else:
-            likely = _pivot_pairs(placed, turn).mapInArrow(_likely(cutoff), pair)
+            likely = _pivot_pairs(placed, turn).mapInArrow(_likely(cutoff), likely_pair)
         likely = session.materialize(likely.distinct())
-        read = (likely.join(texts.withColumnsRenamed({"id": "b", "text": "tb"}), "b")
-                .join(texts.withColumnsRenamed({"id": "a", "text": "ta"}), "a").select("a", "b", "ta", "tb"))
-        links = session.materialize(read.mapInArrow(_confirmed(percent, shingle_size), pair))
+        links = session.materialize(_with_texts(likely, texts).mapInArrow(_confirmed(percent, shingle_size), pair))
         components = _merge(components, links)
         if last:
             break
