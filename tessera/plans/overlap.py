@@ -15,6 +15,9 @@ Every step's output can be stored as a table in the stage folder, so long runs c
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -139,35 +142,48 @@ def species_zone_overlap_undissolved(spark: SparkSession, base: str, size: float
 # ------------------------------------------------------------------------------------------------------------
 # Stored zone index, checked before use
 
-INDEX_META = "zone_cell_index_meta"
+def _parcel_version(spark: SparkSession, base: str) -> str:
+    return session.content_version(tables.read_layer(spark, base, "protected_areas").select("wdpa_pid", "wdpa_id", "geom"))
 
 
 def store_zone_index(spark: SparkSession, base: str, size: float = CELL_SIZE, measure: str = "mollweide") -> DataFrame:
-    """Build the parcel index and store it together with the cell size and area measure it was built with."""
-    idx = zone_index(spark, base, size)
-    stored = session.store(idx, spark, "zone_cell_index")
-    meta = spark.createDataFrame([(float(size), measure)], "cell_size double, measure string")
-    session.store(meta, spark, INDEX_META)
+    """Build the parcel index and store it with the parcels' version, the cell size and the area measure.
+
+    The description is stored last and names the index by a fresh id, so it never describes another one.
+    """
+    name = f"zone_cell_index_{uuid.uuid4().hex}"
+    version = _parcel_version(spark, base)
+    stored = session.store(zone_index(spark, base, size), spark, name)
+    meta = spark.createDataFrame([(name, version, float(size), measure)],
+                                 "name string, version string, cell_size double, measure string")
+    session.store(meta, spark, f"zone_cell_index_of_{session.folder_tag(base)}")
     return stored
 
 
-def load_zone_index(spark: SparkSession, size: float = CELL_SIZE, measure: str = "mollweide") -> DataFrame:
-    """Read the stored parcel index, refusing one built with another cell size or area measure."""
-    meta = session.stored(spark, INDEX_META)
-    idx = session.stored(spark, "zone_cell_index")
-    if meta is None or idx is None:
+def load_zone_index(spark: SparkSession, base: str, size: float = CELL_SIZE, measure: str = "mollweide") -> DataFrame:
+    """Read the stored parcel index of ``base``.
+
+    Raises ``LookupError`` when there is none, and ``ValueError`` when it was built from other parcels or with
+    another cell size or area measure.
+    """
+    meta = session.stored(spark, f"zone_cell_index_of_{session.folder_tag(base)}")
+    if meta is None:
         raise LookupError("no stored zone cell index")
-    row = meta.first()
-    if row is None or float(row["cell_size"]) != float(size) or row["measure"] != measure:
-        raise ValueError(f"stored zone index was built with cell size {row and row['cell_size']} and measure "
-                         f"{row and row['measure']}, not {size} and {measure}")
-    return idx
+    built = meta.first()
+    if (built["cell_size"], built["measure"]) != (float(size), measure):
+        raise ValueError(f"stored zone index was built with cell size {built['cell_size']} and measure "
+                         f"{built['measure']}, not {size} and {measure}")
+    if built["version"] != _parcel_version(spark, base):
+        raise ValueError("stored zone index was built from other parcels")
+    return session.stored(spark, built["name"])
 
 
 def overlap_from_stored_zone_index(spark: SparkSession, base: str, size: float = CELL_SIZE) -> DataFrame:
-    """Overlay ranges on a parcel index built once and stored, instead of re-indexing parcels."""
-    store_zone_index(spark, base, size)
-    zidx = load_zone_index(spark, size)
+    """Overlay ranges on the stored parcel index; parcels are indexed only if no stored index fits them."""
+    try:
+        zidx = load_zone_index(spark, base, size)
+    except (LookupError, ValueError):
+        zidx = store_zone_index(spark, base, size)
     return overlap(range_index(spark, base, size), zidx).select("id_no", "wdpa_id", "total_area")
 
 
@@ -175,12 +191,9 @@ def overlap_from_stored_zone_index(spark: SparkSession, base: str, size: float =
 # Staged run for chosen species
 
 
-STAGES = ("dissolved_cells", "range_index", "candidate_pairs", "result")
-
-
 def species_overlap_all_staged(spark: SparkSession, base: str) -> DataFrame:
-    """The staged overlay over every catalogued species (the id list is taken from ``taxa`` by Spark)."""
-    return species_overlap_staged(spark, base, tables.read_layer(spark, base, "taxa").select("id_no"))
+    """The staged overlay over every species that has range rows."""
+    return species_overlap_staged(spark, base, tables.read_layer(spark, base, "species_ranges").select("id_no"))
 
 
 def species_overlap_staged(spark: SparkSession, base: str, ids, stage_db: str = "species_stages",
@@ -190,30 +203,25 @@ def species_overlap_staged(spark: SparkSession, base: str, ids, stage_db: str =
 
     ``ids``: a list of species ids, or a DataFrame with an ``id_no`` column.
 
-    A stage is reused only when it was completed for the same species list and cell size; otherwise the run
-    starts over and overwrites every stage. ``stop_after`` ends the run after the named stage (for tests
-    and for splitting work across sessions). Scratch stages are dropped at the end; the result stays.
+    Only an unfinished run with the same species, cell size and input rows is resumed; otherwise a new run
+    computes every stage. ``stop_after`` ends the run after the named stage (for tests and for splitting work
+    across sessions). At the end the scratch stages that this process wrote are dropped; the result stays.
     """
-    if isinstance(ids, DataFrame):
-        fp = ids.select("id_no").distinct().agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id_no")).alias("h")).first()
-        run_key = f"{session.folder_tag(base)}|{size}|frame|{fp['n']}|{fp['h']}"
-    else:
-        ids = sorted({int(i) for i in ids})
-        run_key = f"{session.folder_tag(base)}|{size}|{','.join(map(str, ids))}"
-    meta = session.stored(spark, "run", stage_db)
-    same_run = resume and meta is not None and (meta.first() or {"key": None})["key"] == run_key
-    if not same_run:
-        for st in STAGES:
-            session.drop_stage(spark, st, stage_db)
-        session.store(spark.createDataFrame([(run_key,)], "key string"), spark, "run", stage_db)
-
-    done = session.stored(spark, "result", stage_db) if same_run else None
-    if done is not None and stop_after is None:
-        return done.select("id_no", "wdpa_id", "total_area")
+    if not isinstance(ids, DataFrame):
+        ids = spark.createDataFrame([(int(i),) for i in ids], "id_no long")
+    inputs = (ids.select("id_no").distinct(), tables.read_layer(spark, base, "species_ranges"),
+              tables.read_layer(spark, base, "protected_areas"))
+    run_key = "|".join([str(size), *map(session.content_version, inputs)])
+    record = f"run_of_{hashlib.sha1(run_key.encode()).hexdigest()}"
+    last = session.stored(spark, record, stage_db) if resume else None
+    run = last.first()["run"] if last is not None else None
+    if run is None or session.stored(spark, f"result_{run}", stage_db) is not None:
+        run = uuid.uuid4().hex
+        session.store(spark.createDataFrame([(run,)], "run string"), spark, record, stage_db)
 
     def stage(name, build):
-        have = session.stored(spark, name, stage_db) if same_run else None
-        return have if have is not None else session.store(build(), spark, name, stage_db)
+        have = session.stored(spark, f"{name}_{run}", stage_db)
+        return have if have is not None else session.store(build(), spark, f"{name}_{run}", stage_db)
 
     pieces = stage("dissolved_cells", lambda: range_index(spark, base, size, ids=ids))
     if stop_after == "dissolved_cells":
@@ -226,8 +234,8 @@ def species_overlap_staged(spark: SparkSession, base: str, ids, stage_db: str =
         return pairs
     result = stage("result", lambda: joins.sum_overlap(pairs, scale=1e-6, out="total_area"))
     if drop_scratch:
-        for st in ("dissolved_cells", "range_index", "candidate_pairs"):
-            session.drop_stage(spark, st, stage_db)
+        for name in ("dissolved_cells", "range_index", "candidate_pairs"):
+            session.drop_stage(spark, f"{name}_{run}", stage_db)
     return result.select("id_no", "wdpa_id", "total_area")
 
 

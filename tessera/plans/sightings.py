@@ -230,11 +230,11 @@ def zone_sighting_counts(spark: SparkSession, base: str) -> DataFrame:
         F.countDistinct("observer_id").alias("n_observers"), F.countDistinct("device_id").alias("n_devices"))
 
 
-def approx_zone_species_richness(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct sighted species per site (HyperLogLog++, exact for small counts)."""
+def approx_zone_species_richness(spark: SparkSession, base: str, log_entries: int = 12) -> DataFrame:
+    """Approximate distinct sighted species per site. The theta sketch is exact up to ``2 ** log_entries`` species."""
     s = sightings(spark, base).filter(F.col("id_no").isNotNull())
     j = site_memberships(spark, base).join(s.select("obs_id", "id_no"), "obs_id")
-    return j.groupBy("wdpa_id").agg(F.approx_count_distinct("id_no", rsd).cast("long").alias("n_species_est"))
+    return j.groupBy("wdpa_id").agg(F.round(F.theta_sketch_estimate(F.theta_sketch_agg("id_no", log_entries))).cast("long").alias("n_species_est"))
 
 
 POINT_FIELDS = [T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())]

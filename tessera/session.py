@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def stage_root(spark: SparkSession) -> str:
@@ -34,42 +37,53 @@ def stage_path(spark: SparkSession, database: str, name: str) -> str:
     return f"{stage_root(spark)}/{database}/{name}"
 
 
+#: Versions of stages that this process has written, by stage; only these are ever deleted.
+_WRITTEN: dict[str, list[str]] = {}
+
+
 def store(df: DataFrame, spark: SparkSession, name: str, database: str = "tessera",
           fmt: str = "parquet", compression: str = "snappy") -> DataFrame:
-    """Replace the stored stage ``database.name`` with ``df`` and return a scan of what was written.
+    """Store ``df`` as the new version of stage ``database.name`` and return a scan of what was written.
 
-    Stages are files under the shared stage folder, registered as a temporary view named
-    ``database__name`` so SQL users can reach them.
+    Every call writes a folder of its own, so a result read earlier, or by another session, stays readable.
+    The stage is registered as a temporary view named ``database__name`` so SQL users can reach it.
     """
-    path = stage_path(spark, database, name)
-    df.write.mode("overwrite").format(fmt).option("compression", compression).save(path)
-    out = spark.read.format(fmt).load(path)
+    stage = stage_path(spark, database, name)
+    path = f"{stage}/{time.time_ns():020d}-{uuid.uuid4().hex}"
+    df.write.format(fmt).option("compression", compression).save(path)
+    _WRITTEN.setdefault(stage, []).append(path)
+    out = spark.read.schema(df.schema).format(fmt).load(path)
     out.createOrReplaceTempView(f"{database}__{name}")
     return out
 
 
+def _path(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def stored(spark: SparkSession, name: str, database: str = "tessera", fmt: str = "parquet"):
-    """A stored stage, or ``None`` when it was never completed."""
-    path = stage_path(spark, database, name)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return None
-    return spark.read.format(fmt).load(path)
+    """The latest complete version of a stage, or ``None`` when there is none."""
+    stage = stage_path(spark, database, name)
+    hpath, fs = _path(spark, f"{stage}/*/_SUCCESS")
+    complete = sorted(f.getPath().getParent().getName() for f in fs.globStatus(hpath) or [])
+    return spark.read.format(fmt).load(f"{stage}/{complete[-1]}") if complete else None
 
 
 def drop_stage(spark: SparkSession, name: str, database: str = "tessera") -> None:
-    """Delete a stage this library stored (only paths under the stage folder it manages)."""
-    path = stage_path(spark, database, name)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath):
+    """Delete the versions of a stage that this process has written."""
+    for path in _WRITTEN.pop(stage_path(spark, database, name), []):
+        hpath, fs = _path(spark, path)
         fs.delete(hpath, True)
     spark.catalog.dropTempView(f"{database}__{name}")
 
 
+def content_version(df: DataFrame) -> str:
+    """A tag of the rows of ``df``, whatever their order: it changes when a row does."""
+    row = df.agg(F.count("*").alias("n"), F.sum(F.xxhash64(*df.columns).cast("decimal(20,0)")).alias("h")).first()
+    return f"{row['n']}:{row['h']}"
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     """A local session configured as the library expects (used by tests and examples)."""
     os.environ.setdefault("PYSPARK_PYTHON", "python")
@@ -119,7 +133,8 @@ def folder_tag(base: str) -> str:
     """A short stable tag for an input folder, so stages built from different inputs never mix."""
     import hashlib
 
-    return hashlib.sha1(os.path.abspath(base).encode()).hexdigest()[:10]
+    place = base.rstrip("/") if "://" in base else os.path.abspath(base)
+    return hashlib.sha1(place.encode()).hexdigest()[:10]
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Jobs checked against brute-force versions, exact round trips and their stated laws."""
 
 import collections
+import json
 import math
 
 import numpy as np
@@ -8,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tessera import session
 from tessera.functions import measures, overlay, points, relate, shapes, text, wkb
 from tessera.plans import edits, layers, overlap, predicates, reports, shapes as shape_jobs, sightings
 from tessera.sources import ingest, tables
@@ -155,7 +157,7 @@ def test_common_area_and_hulls(spark, data_dir):
 def test_ingest_routes_every_feature_once(spark, data_dir):
     folder = f"{data_dir}/odd"
     good = ingest.ingest_species_ranges(spark, folder)
-    rej = spark.read.parquet(__import__("tessera.session", fromlist=["x"]).stage_path(spark, "tessera", "species_ranges_rejects"))
+    rej = session.stored(spark, "species_ranges_rejects")
     ids = [r.objectid for r in good.select("objectid").collect()] + [r.objectid for r in rej.select("objectid").collect()]
     distinct = tables.read_layer(spark, folder, "species_ranges").select("objectid").distinct().count()
     assert len(ids) == len(set(ids)) == distinct
@@ -264,3 +266,64 @@ def test_code_groups_bound_the_kept_range(spark, data_dir):
     ridx = overlap.range_index(spark, folder).groupBy("id_no").agg((F.sum("area") / 1e6).alias("a")).collect()
     for r in ridx:
         assert max(kept[r.id_no]) * (1 - 1e-9) <= r.a <= sum(kept[r.id_no]) * (1 + 1e-9)
+
+
+def test_esri_rings_are_sorted_by_containment():
+    def square(x, size, turn=1):
+        return [[x, x], [x + size, x], [x + size, x + size], [x, x + size], [x, x]][::turn]
+
+    def kind(*rings):
+        got = text.parse_esrijson(json.dumps({"rings": rings}))
+        return got.kind, [len(rings) for _, rings in got.parts]
+
+    for turn in (1, -1):
+        assert kind(square(0, 9, turn), square(1, 2, turn)) == ("Polygon", [2])
+        assert kind(square(0, 2, turn), square(5, 2, -turn)) == ("MultiPolygon", [1, 1])
+        assert kind(square(3, 1), square(1, 6, turn), square(0, 9)) == ("MultiPolygon", [1, 2])
+
+
+def test_results_of_two_folders_stay_apart(spark, data_dir):
+    first = overlap.species_zone_overlap(spark, f"{data_dir}/sf0.001")
+    rows = sorted(first.collect())
+    overlap.species_zone_overlap(spark, f"{data_dir}/sf0.01")
+    assert sorted(first.collect()) == rows
+
+
+def test_zone_index_is_built_once_and_checked(spark, data_dir, tmp_path, monkeypatch):
+    folder = str(tmp_path)
+    ranges, parcels = (spark.read.parquet(f"{data_dir}/sf0.001/{t}.parquet") for t in ("species_ranges", "protected_areas"))
+    ranges.write.parquet(f"{folder}/species_ranges.parquet")
+    parcels.write.parquet(f"{folder}/protected_areas.parquet")
+    with pytest.raises(LookupError):
+        overlap.load_zone_index(spark, folder)
+    want = overlap.overlap_from_stored_zone_index(spark, folder).count()
+    with monkeypatch.context() as patched:
+        patched.setattr(overlap, "zone_index", None)  # a second call must not index parcels
+        assert overlap.overlap_from_stored_zone_index(spark, folder).count() == want > 0
+    with pytest.raises(ValueError):
+        overlap.load_zone_index(spark, folder, size=0.5)
+    parcels.limit(0).write.mode("overwrite").parquet(f"{folder}/protected_areas.parquet")
+    with pytest.raises(ValueError):
+        overlap.load_zone_index(spark, folder)
+    assert overlap.species_overlap_all_staged(spark, folder).count() == 0
+    assert overlap.overlap_from_stored_zone_index(spark, folder).count() == 0
+
+
+def test_staged_run_resumes_and_then_starts_anew(spark, data_dir, monkeypatch):
+    folder = f"{data_dir}/sf0.001"
+    want = {(r.id_no, r.wdpa_id): r.total_area for r in overlap.species_zone_overlap(spark, folder).collect()}
+    ids = sorted({i for i, _ in want})[:5]
+    overlap.species_overlap_staged(spark, folder, ids, stop_after="range_index")
+    with monkeypatch.context() as patched:
+        patched.setattr(overlap, "range_index", None)  # stored stages must not be computed again
+        got = {(r.id_no, r.wdpa_id): r.total_area for r in overlap.species_overlap_staged(spark, folder, ids).collect()}
+        with pytest.raises(TypeError):  # a finished run is not returned again
+            overlap.species_overlap_staged(spark, folder, ids)
+    assert got == pytest.approx({k: v for k, v in want.items() if k[0] in ids})
+
+
+def test_species_per_site_are_exact_for_small_counts(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    pairs = sightings.zone_sighting_counts(spark, folder).select("wdpa_id", "id_no").collect()
+    got = {r.wdpa_id: r.n_species_est for r in sightings.approx_zone_species_richness(spark, folder).collect()}
+    assert got == dict(collections.Counter(r.wdpa_id for r in pairs))
