@@ -54,17 +54,17 @@ class RingSet:
 
 # A vertex closer than this many grid steps to an edge is taken to lie on it (the edge is split there).
 SNAP_TOL = 64.0
-# Coarser grids tried, as multiples of the first, when a problem's arrangement comes out inconsistent.
-RETRY_FACTORS = (2.0 ** 8, 2.0 ** 16)
+# One fixed grid per coordinate system, so that a result never depends on the rows that share a batch.
+DEGREE_GRID = 2.0 ** -32
+METRE_GRID = 2.0 ** -15
+# Other grids tried, as multiples of the first, when a problem's arrangement comes out inconsistent. The
+# coarsest moves an edge by half a metre at most.
+GRID_FACTORS = (1.0, 2.0 ** -2, 2.0 ** 2, 2.0 ** 5, 2.0 ** 8)
 
 
-def snap_grid(xy: np.ndarray) -> float:
-    """A power-of-two grid fine enough to keep every input vertex within float precision."""
-    if len(xy) == 0:
-        return 2.0 ** -30
-    m = float(np.max(np.abs(xy))) if len(xy) else 1.0
-    m = max(m, 1.0)
-    return 2.0 ** (int(np.ceil(np.log2(m))) - 40)
+def unsolved(xy: np.ndarray) -> ArithmeticError:
+    """The error for shapes that no grid brings into order, naming where the first of them lies."""
+    return ArithmeticError(f"no consistent overlay for the shapes at {tuple(xy[0].tolist())}; repair them first")
 
 
 def _range_pairs(starts: np.ndarray, ends: np.ndarray):
@@ -225,8 +225,8 @@ def _split(x1, y1, x2, y2, pid, q):
 class Arrangement:
     """Merged, non-crossing edge pieces of a ring batch with their per-group weights."""
 
-    def __init__(self, rs: RingSet, n_groups: int, q: float | None = None):
-        self.q = q if q is not None else snap_grid(rs.xy)
+    def __init__(self, rs: RingSet, n_groups: int, q: float = DEGREE_GRID):
+        self.q = q
         self.G = n_groups
         x1, y1, x2, y2, pid, grp = _segments(rs, self.q)
         sx1, sy1, sx2, sy2, parent = _split(x1, y1, x2, y2, pid, self.q)
@@ -588,27 +588,23 @@ def either_pred(W, C):
     return (W[:, 0] > 0) | (W[:, 1] > 0)
 
 
-def _solve(build_items, n, n_groups, predicate, want_geometry, q=None, want_touch=True):
-    """Run one overlay over ``n`` problems, retrying inconsistent problems on coarser grids.
+def _solve(build_items, n, n_groups, predicate, want_geometry, q=DEGREE_GRID, want_touch=True):
+    """Run one overlay over ``n`` problems, retrying inconsistent problems on other grids.
 
     ``build_items(indices)`` yields ``(local_pid, grp, ring)`` for the chosen problems, numbered from 0.
-    Returns (polygons or None, areas, touching or None).
+    Returns (polygons or None, areas, touching or None). A problem that stays inconsistent is an error.
     """
     idx = np.arange(n)
     polys = [[] for _ in range(n)] if want_geometry else None
     areas = np.zeros(n)
     touch = np.zeros(n, dtype=bool) if n_groups == 2 and want_touch else None
-    factors = (1.0,) + RETRY_FACTORS
-    for attempt, f in enumerate(factors):
+    for f in GRID_FACTORS:
         rs = RingSet.build(build_items(idx))
-        q0 = q if q is not None else snap_grid(rs.xy)
-        arr = Arrangement(rs, n_groups, q=q0 * f)
+        arr = Arrangement(rs, n_groups, q=q * f)
         b = arr.boundary(predicate)
         k = len(idx)
         ok = b.balanced(k)
         a = b.areas(k)
-        if attempt == len(factors) - 1:
-            ok[:] = True
         sel = np.nonzero(ok)[0]
         areas[idx[sel]] = a[sel]
         if touch is not None:
@@ -619,8 +615,8 @@ def _solve(build_items, n, n_groups, predicate, want_geometry, q=None, want_touc
                 polys[idx[j]] = traced[j]
         idx = idx[~ok]
         if len(idx) == 0:
-            break
-    return polys, areas, touch
+            return polys, areas, touch
+    raise unsolved(RingSet.build(build_items(idx)).xy)
 
 
 def polys_to_items(pid, grp, polys):
@@ -657,13 +653,13 @@ def _pair_items(pairs):
     return items
 
 
-def binary_batch(pairs, predicate, want_geometry=True, q=None):
+def binary_batch(pairs, predicate, want_geometry=True, q=DEGREE_GRID):
     """Boolean operation over pairs ``(polys_a, polys_b)`` of valid polygon lists."""
     polys, areas, _ = _solve(_pair_items(pairs), len(pairs), 2, predicate, want_geometry, q)
     return polys, areas
 
 
-def pair_overlap(pairs, q=None, want_touch=True):
+def pair_overlap(pairs, q=DEGREE_GRID, want_touch=True):
     """Intersection area and contact for pairs of valid polygon lists: returns (areas, touching);
     touching is None when not asked for."""
     _, areas, touch = _solve(_pair_items(pairs), len(pairs), 2, inter_pred, False, q, want_touch)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from .overlay import _range_pairs
+from .overlay import _chunks, _range_pairs
 
 OUTSIDE, INTERIOR, BOUNDARY = 0, 1, 2
 
@@ -46,10 +46,16 @@ def locate(px, py, owner, poly_lists) -> np.ndarray:
     if n == 0:
         return out
     x1, y1, x2, y2, off = _edges(poly_lists)
-    k, e = _range_pairs(off[owner], off[owner + 1])
-    if len(k) == 0:
-        return out
-    ax, ay, bx, by = x1[e], y1[e], x2[e], y2[e]
+    for c0, c1 in _chunks(off[owner + 1] - off[owner]):
+        k, e = _range_pairs(off[owner[c0:c1]], off[owner[c0:c1] + 1])
+        out[c0:c1] = _side(px[c0:c1], py[c0:c1], k, x1[e], y1[e], x2[e], y2[e])
+    return out
+
+
+def _side(px, py, k, ax, ay, bx, by) -> np.ndarray:
+    """Where each point lies, from the pairs of a point ``k`` and an edge."""
+    n = len(px)
+    out = np.zeros(n, dtype=np.int64)
     qx, qy = px[k], py[k]
     cross = (bx - ax) * (qy - ay) - (by - ay) * (qx - ax)
     on = ((cross == 0) & (np.minimum(ax, bx) <= qx) & (qx <= np.maximum(ax, bx))
@@ -78,15 +84,43 @@ def distance(px, py, owner, poly_lists) -> np.ndarray:
     todo = np.nonzero(loc == OUTSIDE)[0]
     if len(todo) == 0:
         return out
-    k, e = _range_pairs(off[owner[todo]], off[owner[todo] + 1])
-    if len(k):
-        d = segment_distance(px[todo][k], py[todo][k], x1[e], y1[e], x2[e], y2[e])
-        best = np.full(len(todo), np.inf)
-        np.minimum.at(best, k, d)
-        out[todo] = best
+    for c0, c1 in _chunks(off[owner[todo] + 1] - off[owner[todo]]):
+        part = todo[c0:c1]
+        k, e = _range_pairs(off[owner[part]], off[owner[part] + 1])
+        best = np.full(len(part), np.inf)
+        np.minimum.at(best, k, segment_distance(px[part][k], py[part][k], x1[e], y1[e], x2[e], y2[e]))
+        out[part] = best
     return out
 
 
+def sample(rng: np.random.Generator, polys, n: int):
+    """``n`` points drawn uniformly from valid polygons with a positive area.
+
+    The edges cut each stretch between two vertex heights into trapezoids. A trapezoid is chosen by its area
+    and the point within it directly, so thin shapes take no longer than others.
+    """
+    x1, y1, x2, y2, _ = _edges([polys])
+    up = y1 < y2
+    rising = y1 != y2
+    lo_x, lo_y = np.where(up, x1, x2)[rising], np.where(up, y1, y2)[rising]
+    hi_x, hi_y = np.where(up, x2, x1)[rising], np.where(up, y2, y1)[rising]
+    levels = np.unique(np.concatenate([lo_y, hi_y]))
+    e, s = _range_pairs(np.searchsorted(levels, lo_y), np.searchsorted(levels, hi_y))
+    slope = (hi_x - lo_x) / (hi_y - lo_y)
+    low, high = (lo_x[e] + (levels[at] - lo_y[e]) * slope[e] for at in (s, s + 1))
+    order = np.lexsort((low + high, s))
+    left, right = order[::2], order[1::2]
+    bottom, top = np.maximum(low[right] - low[left], 0), np.maximum(high[right] - high[left], 0)
+    height = levels[s[left] + 1] - levels[s[left]]
+    share = (bottom + top) * height
+    t = rng.choice(len(share), n, p=share / share.sum())
+    u = 1 - rng.random(n)
+    b, c = bottom[t], top[t]
+    v = u * (b + c) / (b + np.sqrt(b * b + u * (c * c - b * b)))
+    x = low[left][t] + v * (high[left] - low[left])[t] + rng.random(n) * (b + v * (c - b))
+    return x, levels[s[left]][t] + v * height[t]
+
+
 def segment_distance(px, py, ax, ay, bx, by) -> np.ndarray:
     dx, dy = bx - ax, by - ay
     dd = dx * dx + dy * dy

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -70,7 +70,7 @@ def _open_pair_batches(pass_cols, measure):
             n = len(a)
             if measure == "mollweide":
                 proj = projection.project_polygon_lists(decoded)
-                areas, _ = overlay.pair_overlap([(proj[i], proj[j]) for i, j in zip(ia, ib)], want_touch=False)
+                areas, _ = overlay.pair_overlap([(proj[i], proj[j]) for i, j in zip(ia, ib)], overlay.METRE_GRID, want_touch=False)
                 # contact is decided in lon/lat, where the pieces were cut; only pairs without overlap need it
                 zero = np.nonzero(areas <= 0)[0]
                 meets = areas > 0
@@ -87,12 +87,14 @@ def _open_pair_batches(pass_cols, measure):
     return run
 
 
-def cell_pairs(range_index: DataFrame, zone_index: DataFrame, measure: str = "mollweide") -> DataFrame:
+def cell_pairs(range_index: DataFrame, zone_index: DataFrame, measure: str = "mollweide",
+               only: Column | None = None) -> DataFrame:
     """Pairs of range and zone pieces that share a cell and meet, with the overlap of each pair.
 
     ``range_index``: ``id_no, cell, fully_covered, fragment, area_deg2, area`` (extra key columns such as
     ``objectid`` are carried). ``zone_index``: ``wdpa_pid, wdpa_id, cell, ...`` with the same columns.
-    ``measure`` is ``"mollweide"`` (overlap in m²) or ``"planar"`` (square degrees).
+    ``measure`` is ``"mollweide"`` (overlap in m²) or ``"planar"`` (square degrees). ``only`` is a further
+    join condition on the key columns.
     Returns one row per kept pair with species and zone flags and areas, and ``overlap``.
     """
     session.ship_package(range_index.sparkSession)
@@ -108,6 +110,8 @@ def cell_pairs(range_index: DataFrame, zone_index: DataFrame, measure: str = "mo
     # pieces whose closed boxes do not meet cannot meet; the test runs inside the join
     boxes_meet = ((F.col("r_bx0") <= F.col("z_bx1")) & (F.col("z_bx0") <= F.col("r_bx1"))
                   & (F.col("r_by0") <= F.col("z_by1")) & (F.col("z_by0") <= F.col("r_by1")))
+    if only is not None:
+        boxes_meet = boxes_meet & only
     # Crowded cells are split. The right side (parcels: any number per cell) of a cell is spread over
     # ceil(count / SALT_TARGET) salt buckets and the left side's pieces of that cell (one per species after
     # a dissolve) are copied to each bucket. The per-cell counts have at most one row per grid cell
@@ -191,7 +195,7 @@ def _diff_batches(keys, size):
                 geo, _ = overlay.binary_batch(list(zip(A, B)), overlay.diff_pred)
                 proj = projection.project_polygon_lists(A + B)
                 pa, pb = proj[:len(todo)], proj[len(todo):]
-                inter, _ = overlay.pair_overlap(list(zip(pa, pb)), want_touch=False)
+                inter, _ = overlay.pair_overlap(list(zip(pa, pb)), overlay.METRE_GRID, want_touch=False)
                 area_b = pdf["b_area"].to_numpy(dtype=float)
                 for k, i in enumerate(todo):
                     outs_frag[i] = shapes.encode(geo[k]) if geo[k] else None

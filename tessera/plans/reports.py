@@ -159,8 +159,7 @@ def zone_pair_overlap(spark: SparkSession, base: str) -> DataFrame:
     """Area shared by each pair of distinct sites (each site the union of its parcels), in km²."""
     sidx = session.materialize(site_index(spark, base))
     a = sidx.withColumnRenamed("wdpa_id", "id_no")
-    b = sidx.withColumnRenamed("wdpa_id", "wdpa_id")
-    pairs = joins.cell_pairs(a, b).filter(F.col("id_no") < F.col("wdpa_id"))
+    pairs = joins.cell_pairs(a, sidx, only=F.col("id_no") < F.col("wdpa_id"))
     res = pairs.groupBy("id_no", "wdpa_id").agg((F.sum("overlap") / 1e6).alias("area_km2")).filter(F.col("area_km2") > 0)
     return res.select(F.col("id_no").alias("wdpa_id_a"), F.col("wdpa_id").alias("wdpa_id_b"), "area_km2")
 

@@ -1,6 +1,7 @@
 """Jobs checked against brute-force versions, exact round trips and their stated laws."""
 
 import collections
+import datetime
 import json
 import math
 
@@ -327,3 +328,34 @@ def test_species_per_site_are_exact_for_small_counts(spark, data_dir):
     pairs = sightings.zone_sighting_counts(spark, folder).select("wdpa_id", "id_no").collect()
     got = {r.wdpa_id: r.n_species_est for r in sightings.approx_zone_species_richness(spark, folder).collect()}
     assert got == dict(collections.Counter(r.wdpa_id for r in pairs))
+
+
+def _square(x, y):
+    return wkb.encode_polygons([[np.array([(x, y), (x + 1, y), (x + 1, y + 1), (x, y + 1)], float)]])
+
+
+def test_change_report_tells_gains_from_losses(spark, tmp_path):
+    """Cells at the equator have equal areas. Parcels cover longitudes 0 to 2."""
+    moment = datetime.datetime(2024, 1, 1)
+
+    def write(name, columns, rows):
+        spark.createDataFrame(rows, columns).write.parquet(f"{tmp_path}/{name}.parquet")
+
+    codes = "presence int, origin int, seasonal int, shape binary"
+    write("species_ranges", f"objectid long, id_no long, {codes}", [
+        (1, 1, 1, 1, 1, _square(0, 0)),  # moves to the next parcel
+        (2, 2, 1, 1, 1, _square(0, 0)), (3, 2, 1, 1, 1, _square(0, 0)),  # one of two copies goes
+        (4, 3, 1, 1, 1, _square(1, 0)),  # is deleted
+        (5, 4, 1, 1, 1, _square(5, 0))])  # unprotected, as before
+    write("range_edits", f"edit_id long, objectid long, edited_at timestamp, op string, id_no long, {codes}", [
+        (1, 1, moment, "upsert", 1, 1, 1, 1, _square(1, 0)),
+        (2, 3, moment, "delete", None, None, None, None, None),
+        (3, 4, moment, "delete", None, None, None, None, None),
+        (4, 9, moment, "upsert", 5, 1, 1, 1, _square(0, 0))])  # is new
+    write("protected_areas", "wdpa_id long, wdpa_pid string, geom binary", [(1, "1", _square(0, 0)), (2, "2", _square(1, 0))])
+    cell = 12391.205855
+    got = {r[0]: tuple(r)[1:] for r in edits.overlap_change_report(spark, str(tmp_path)).collect()}
+    want = {1: (1, 1, 1, 1), 2: (1, 1, 0, 0), 3: (1, 0, 0, 1), 4: (0, 0, 0, 0), 5: (0, 1, 1, 0)}
+    assert got.keys() == want.keys()
+    for species, cells in want.items():
+        assert got[species] == pytest.approx([n * cell for n in cells], abs=0.001)

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tessera.functions import cells, overlay, projection, shapes, wkb
+from tessera.functions import cells, overlay, points, projection, shapes, wkb
 
 
 def P(*rings):
@@ -155,3 +155,32 @@ def test_cell_pieces_sum_to_whole_and_union_is_idempotent(rs):
     assert sum(p[4] for p in pieces) == pytest.approx(whole, abs=1e-12)
     again = overlay.union_batch([polys])[1][0]
     assert again == pytest.approx(whole, abs=1e-12)
+
+
+def test_overlay_does_not_depend_on_other_shapes_of_the_batch():
+    a, b = [[np.array([(0.1, 0.1), (0.7, 0.2), (0.3, 0.9)])]], [[np.array([(0.2, 0.0), (0.9, 0.6), (0.1, 0.7)])]]
+    far = [[np.array([(170.0, 80.0), (171.3, 80.0), (171.0, 81.7)])]]
+    alone, _ = overlay.pair_overlap([(a, b)])
+    together, _ = overlay.pair_overlap([(a, b), (far, far)])
+    assert alone[0] == together[0] > 0
+
+
+def test_points_are_located_alike_in_slices(monkeypatch):
+    rng = np.random.default_rng(3)
+    polys = [[[np.array([(0.0, 0), (4, 0), (4, 4), (0, 4)]), np.array([(1.0, 1), (1, 2), (2, 2), (2, 1)])]], [[np.array([(1.0, 0), (5, 1), (2, 3)])]]]
+    x, y, owner = rng.uniform(-1, 6, 500), rng.uniform(-1, 5, 500), rng.integers(0, 2, 500)
+    whole = points.locate(x, y, owner, polys), points.distance(x, y, owner, polys)
+    monkeypatch.setattr(overlay, "PAIR_CHUNK", 20)
+    assert np.array_equal(points.locate(x, y, owner, polys), whole[0])
+    assert np.array_equal(points.distance(x, y, owner, polys), whole[1])
+
+
+def test_sampled_points_are_uniform():
+    ring, hole = np.array([(0.0, 0), (4, 0), (4, 4), (0, 4)]), np.array([(1.0, 1), (1, 3), (3, 3), (3, 1)])
+    sliver = np.array([(10.0, 0), (14.0, 4.0), (14.0, 4.000001)])
+    x, y = points.sample(np.random.default_rng(5), [[ring, hole]], 20_000)
+    assert (points.locate(x, y, np.zeros(len(x), int), [[[ring, hole]]]) != points.OUTSIDE).all()
+    assert np.histogram2d(x, y, bins=4, range=[[0, 4], [0, 4]])[0] / 20_000 == pytest.approx(
+        np.array([[1, 1, 1, 1], [1, 0, 0, 1], [1, 0, 0, 1], [1, 1, 1, 1]]) / 12, abs=0.01)
+    x, y = points.sample(np.random.default_rng(5), [[sliver]], 1000)
+    assert len(x) == 1000 and np.abs(x - 10 - y).max() < 1e-5
