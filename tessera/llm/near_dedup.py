@@ -9,7 +9,7 @@ Groups of similar documents can be huge, so pairs within a band bucket are not l
 bucket compares its members with one pivot, and confirmed links merge them into components. This repeats with
 other pivots for as long as it links many more. What can still be linked are members outside a bucket's largest
 component. They are compared with the whole bucket in blocks of bounded size, by the same estimate and then by
-one from 1,024 minima, and only likely pairs leave a task. No link is lost to a cap.
+one from 2,048 minima, and only likely pairs leave a task. No link is lost to a cap.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from ..operators.graph import connected_components
 from . import words
 from .text import read_table
 
-MINIMA, FINE_MINIMA, BITS = 128, 1024, 4
+MINIMA, FINE_MINIMA, BITS = 128, 2048, 4
 #: At 85 % similarity all 25 bands of 5 minima miss a pair with a probability below 1e-6.
 BANDS, BAND_ROWS = 25, 5
 #: Estimates this many standard deviations below the threshold are safe to drop.
