@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tessera.functions import cells, overlay, points, projection, shapes, wkb
+from tessera.functions import cells, measures, overlay, points, projection, shapes, wkb
 
 
 def P(*rings):
@@ -184,3 +184,13 @@ def test_sampled_points_are_uniform():
         np.array([[1, 1, 1, 1], [1, 0, 0, 1], [1, 0, 0, 1], [1, 1, 1, 1]]) / 12, abs=0.01)
     x, y = points.sample(np.random.default_rng(5), [[sliver]], 1000)
     assert len(x) == 1000 and np.abs(x - 10 - y).max() < 1e-5
+
+
+def test_lengths_between_nearly_opposite_points():
+    """Quarter meridian: 10,001,965.729 m. The other lengths are the published ones for these points."""
+    lon, lat = np.array([179.5, 179.7, 180.0, 180.0, -179.7, 0.0]), np.array([0.5, 0.5, 0.0, 30.0, -0.5, 0.0])
+    got = measures.vincenty_inverse(np.zeros(6), np.array([0, 0, 0, -30.0, 0, 0]), lon, lat)
+    half = 2 * 10001965.729
+    assert got == pytest.approx([19936288.579, 19944127.421, half, half, 19944127.421, 0.0], abs=0.01)
+    turned = measures.vincenty_inverse(lon, lat, np.zeros(6), np.array([0, 0, 0, -30.0, 0, 0]))
+    assert turned == pytest.approx(got, abs=1e-3)
