@@ -55,7 +55,7 @@ class RingSet:
 # A vertex closer than this many grid steps to an edge is taken to lie on it (the edge is split there).
 SNAP_TOL = 64.0
 # One fixed grid per coordinate system, so that a result never depends on the rows that share a batch.
-DEGREE_GRID = 2.0 ** -32
+DEGREE_GRID = 2.0 ** -34
 METRE_GRID = 2.0 ** -15
 # Other grids tried, as multiples of the first, when a problem's arrangement comes out inconsistent. The
 # coarsest moves an edge by half a metre at most.
