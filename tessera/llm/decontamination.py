@@ -12,7 +12,7 @@ shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +26,19 @@ from .words import mix
 Q = 8
 #: Edits allowed per character of a passage.
 EDIT_RATE = 0.08
-#: Longer items are searched as passages of this length, each beginning halfway through the last.
-PASSAGE = 120
+#: Longer items are searched as passages of this length, so a quote this long is found wherever it was taken from.
+PASSAGE = 56
+#: Characters from the beginning of one passage to the next. A quote cut off between two beginnings lacks at most half
+#: a step of the nearer passage, which its edit budget covers.
+STEP = 8
 #: Shorter items say too little to be told from chance.
 SHORTEST = 40
 #: Passages looked up together; a larger benchmark takes several passes over the documents.
 BLOCK_PASSAGES = 50_000
 SLICE_CHARS = 1 << 18
+#: Regions aligned at once.
+ALIGNED = 1 << 12
+NO_CHAR = np.uint32(0xFFFFFFFF)
 
 
 def normalised(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -55,6 +61,15 @@ def qgrams(chars: np.ndarray) -> np.ndarray:
     return mix(out)
 
 
+def passage_places(size: int) -> list[tuple[int, int]]:
+    """Begin and end of each passage of an item. One too short for two separate passages is also searched as a whole."""
+    if size < SHORTEST:
+        return []
+    last = max(0, size - PASSAGE)
+    places = {(start, min(size, start + PASSAGE)) for start in (*range(0, last, STEP), last)}
+    return sorted(places | ({(0, size)} if size < 2 * PASSAGE else set()))
+
+
 class Passages:
     """Passages of a benchmark with a sorted list of their q-grams."""
 
@@ -62,19 +77,19 @@ class Passages:
         self.items, self.chars = [], []
         for item, text in items:
             chars, _ = normalised(text)
-            last = max(0, len(chars) - PASSAGE)
-            if len(chars) >= SHORTEST:
-                for start in sorted({*range(0, last, PASSAGE // 2), last}):
-                    self.items.append(item)
-                    self.chars.append(chars[start:start + PASSAGE])
+            for start, stop in passage_places(len(chars)):
+                self.items.append(item)
+                self.chars.append(chars[start:stop])
         self.sizes = np.array([len(c) for c in self.chars], int)
         self.edits = (self.sizes * EDIT_RATE).astype(int)
         self.bound = self.sizes - Q + 1 - self.edits * Q
-        self.band = int(self.edits.max(initial=0)) + 1
+        self.band = self.edits + 1
+        self.longest = int(self.sizes.max(initial=0))
         grams = [qgrams(c) for c in self.chars]
         flat = np.concatenate(grams) if grams else np.zeros(0, np.uint64)
         order = np.argsort(flat, kind="stable")
-        self.grams = flat[order]
+        self.grams, first = np.unique(flat[order], return_index=True)
+        self.first = np.r_[first, len(flat)]  # where the places of each q-gram begin
         self.owner = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
         self.place = np.concatenate([np.arange(len(g)) for g in grams])[order] if grams else np.zeros(0, int)
         self.known = np.zeros(1 << 20, bool)  # rules out most q-grams of a text before the search
@@ -83,62 +98,64 @@ class Passages:
     def candidates(self, chars: np.ndarray) -> np.ndarray:
         """Rows ``(passage, diagonal)``: bands of ``chars`` that share enough q-grams with a passage."""
         found = []
-        step = SLICE_CHARS + 2 * PASSAGE
-        for start in range(0, max(1, len(chars) - 2 * PASSAGE), SLICE_CHARS):
+        step = SLICE_CHARS + 2 * self.longest
+        for start in range(0, max(1, len(chars) - 2 * self.longest), SLICE_CHARS):
             grams = qgrams(chars[start:start + step])
             at = np.flatnonzero(self.known[grams >> np.uint64(44)])
-            lo, hi = (np.searchsorted(self.grams, grams[at], side) for side in ("left", "right"))
-            count = hi - lo
+            gram = np.minimum(np.searchsorted(self.grams, grams[at]), len(self.grams) - 1)
+            same = self.grams[gram] == grams[at]
+            at, gram = at[same], gram[same]
+            lo = self.first[gram]
+            count = self.first[gram + 1] - lo
             hit = np.repeat(lo - np.cumsum(count) + count, count) + np.arange(count.sum())
             at, owner = np.repeat(at, count), self.owner[hit]
             enough = (np.bincount(owner, minlength=len(self.bound)) >= self.bound)[owner]  # most texts end here
             if not enough.any():
                 continue
             hit, at, owner = hit[enough], at[enough], owner[enough]
-            diagonal = at - self.place[hit] + start + PASSAGE
-            bands = np.concatenate([diagonal // self.band, diagonal // self.band - 1])
+            diagonal = at - self.place[hit] + start + self.longest
+            bands = diagonal // self.band[owner]
+            bands = np.concatenate([bands, bands - 1])
             # one text character counts once per band, however often the passage repeats its q-gram
             texts = np.tile(at, 2)
-            width = len(chars) // self.band + PASSAGE + 3
+            width = (len(chars) + self.longest) // int(self.band.min()) + 3
             key = (np.tile(owner, 2) * width + bands + 1) * (step + 1) + texts
             key = np.unique(key) // (step + 1)
             band, shared = np.unique(key, return_counts=True)
             owner, band = band // width, band % width - 1
             good = shared >= self.bound[owner]
-            found.append(np.stack([owner[good], band[good] * self.band - PASSAGE], axis=1))
+            found.append(np.stack([owner[good], band[good] * self.band[owner[good]] - self.longest], axis=1))
         return np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), int)
 
-    def align(self, passage: int, chars: np.ndarray, diagonal: int) -> tuple[int, int, int] | None:
-        """Least edits, begin and end of the passage within the band of ``chars`` that starts at ``diagonal``."""
-        wanted, spare = self.chars[passage], int(self.edits[passage])
-        first = diagonal - spare
-        near = max(0, first)
-        exact = chars[near:first + 2 * (self.band + spare) + len(wanted)].tobytes().find(wanted.tobytes())
-        if exact >= 0 and exact % 4 == 0:
-            return 0, near + exact // 4, near + exact // 4 + len(wanted)
-        width = 2 * self.band + 2 * spare + 1
-        cost, begin = np.zeros(width, int), first + np.arange(width)
-        offsets = np.arange(width)
-        outside = (begin < 0) | (begin > len(chars))
-        cost[outside] = len(wanted) + 1
-        for i, c in enumerate(wanted):
-            here = first + i + offsets  # text position compared on each diagonal
-            inside = (here >= 0) & (here < len(chars))
-            same = np.zeros(width, bool)
-            same[inside] = chars[here[inside]] == c
-            new = np.where(inside, cost + ~same, len(wanted) + 1)
-            source = offsets.copy()
-            skip = np.r_[cost[1:] + 1, len(wanted) + 1]  # the passage character is missing from the text
-            better = skip < new
-            new[better], source[better] = skip[better], offsets[better] + 1
-            # characters added in the text: a running minimum along the row
-            lead = np.minimum.accumulate((new - offsets) * width + offsets)
-            from_ = lead % width
-            cost, begin = new[from_] + offsets - from_, begin[source[from_]]
-        best = int(np.argmin(cost))
-        if cost[best] > spare:
-            return None
-        return int(cost[best]), int(begin[best]), min(len(chars), first + len(wanted) + best)
+    def align(self, passages: np.ndarray, chars: np.ndarray, diagonals: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Passage, least edits, begin and end of each match within the bands of ``chars`` that start at ``diagonals``."""
+        sizes = self.sizes[passages]
+        for size in np.unique(sizes):
+            rows = np.flatnonzero(sizes == size)
+            for k in range(0, len(rows), ALIGNED):
+                part = rows[k:k + ALIGNED]
+                yield from self._align(int(size), passages[part], chars, diagonals[part])
+
+    def _align(self, size: int, passages: np.ndarray, chars: np.ndarray, diagonals: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        spare, band = int(self.edits[passages[0]]), int(self.band[passages[0]])
+        width = 2 * (band + spare) + 1
+        first = diagonals - spare
+        places = first[:, None] + np.arange(size + width)
+        # around the text stand characters that equal none: facing one costs as much as leaving the passage's out
+        texts = np.where((places >= 0) & (places < len(chars)), chars[places.clip(0, len(chars) - 1)], NO_CHAR)
+        wanted = np.stack([self.chars[p] for p in passages])
+        # one number per diagonal: edits * width + where the match begins
+        state = np.tile(np.arange(width), (len(passages), 1))
+        lead = np.arange(width) * width
+        for i in range(size):
+            new = state + width * (texts[:, i:i + width] != wanted[:, i:i + 1])
+            np.minimum(new[:, :-1], state[:, 1:] + width, out=new[:, :-1])  # the passage character is missing from the text
+            state = np.minimum.accumulate(new - lead, axis=1) + lead  # characters added in the text
+        last = state.argmin(axis=1)
+        edits, begin = np.divmod(state[np.arange(len(last)), last], width)
+        begin, end = np.maximum(first + begin, 0), np.minimum(first + size + last, len(chars))
+        good = (edits <= spare) & (begin < end)
+        yield from zip(*(column[good].tolist() for column in (passages, edits, begin, end)))
 
 
 def _search(blocks: Passages):
@@ -148,10 +165,9 @@ def _search(blocks: Passages):
             for k, text in enumerate(batch.column(1)):
                 chars, places = normalised(text.as_py())
                 best = {}
-                for passage, diagonal in blocks.candidates(chars).tolist():
-                    match = blocks.align(passage, chars, diagonal)
-                    if match and match[2] > match[1]:
-                        best[passage] = min(match, best.get(passage, match))
+                passages, diagonals = blocks.candidates(chars).T
+                for passage, *match in blocks.align(passages, chars, diagonals):
+                    best[passage] = min(match, best.get(passage, match))
                 for passage, (cost, begin, end) in best.items():
                     rows.append(k)
                     items.append(blocks.items[passage])
@@ -170,7 +186,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
 
     Returns the id, the item, ``passages`` (how many of its passages were found), ``edits`` of the best one, and
     ``start`` and ``stop``, the code points of the text from the first to the last match. Case and the amount of
-    white space do not matter. Items shorter than ``SHORTEST`` characters and NULL texts match nothing. Rows
+    white space do not matter. Any quote of ``PASSAGE`` characters that is changed in none is found, wherever in its item it
+    comes from; of shorter items, the whole. Items shorter than ``SHORTEST`` characters and NULL texts match nothing. Rows
     without an id are searched too; repeated rows fall into one result row. Other columns are ignored, and an empty
     table on either side gives an empty result.
     """
@@ -185,7 +202,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     block, size = [], 0
     for item, text in items.toLocalIterator():
         block.append((item, text))
-        size += len(text) * 2 // PASSAGE + 1
+        size += len(text) // STEP + 2
         if size >= BLOCK_PASSAGES:
             found, block, size = found.unionByName(source.mapInArrow(_search(Passages(block)), schema)), [], 0
     if block:

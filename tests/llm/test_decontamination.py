@@ -46,6 +46,35 @@ def test_matches_equal_alignment_of_every_pair(spark):
     assert row.edits == 0 and texts[4][row.start:row.stop].lower().split() == items[2][1].split()
 
 
+def test_quotes_from_anywhere_in_a_long_item(spark):
+    rng = random.Random(8)
+
+    def prose(n):
+        return " ".join("".join(rng.choices("aeinrst", k=rng.randrange(2, 7))) for _ in range(n))
+
+    item, size = prose(70), dc.PASSAGE
+    quotes = [item[k:k + size] for k in range(len(item) - size + 1)]
+    texts = [text for q in quotes for text in (f"{prose(30)} {q} {prose(30)}", q + prose(30), prose(30) + q)] + [prose(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = dc.benchmark_matches(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert {r.doc_id for r in got} == set(range(len(texts) - 1))
+
+
+def test_edits_spread_over_a_long_stretch():
+    """120 characters with 9 edits are found wherever the edits lie."""
+    rng = random.Random(9)
+    item = "".join(rng.choices("abcdefghijklmnop ", k=300))
+    parts = dc.Passages([(1, item)])
+    for _ in range(200):
+        start = rng.randrange(181)
+        text = list(item[start:start + 120])
+        for k in rng.sample(range(120), 9):
+            text[k] = "z"
+        chars, _ = dc.normalised("".join(text))
+        passages, diagonals = parts.candidates(chars).T
+        assert list(parts.align(passages, chars, diagonals))
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a" * 100)], "doc_id long, text string")
     items = spark.createDataFrame([(1, "a" * 100)], "item_id long, text string")
