@@ -28,7 +28,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return without_ids(docs, near_dedup.near_duplicates(docs).filter("not kept"))
+    return without_ids(docs, near_dedup.near_duplicates(docs, percent=80).filter("not kept"))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

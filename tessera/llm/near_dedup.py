@@ -27,8 +27,8 @@ from . import words
 from .text import read_table
 
 MINIMA, FINE_MINIMA, BITS = 128, 2048, 4
-#: At 85 % similarity all 25 bands of 5 minima miss a pair with a probability below 1e-6.
-BANDS, BAND_ROWS = 25, 5
+#: Most pairs at the threshold that may share no band.
+MISSED = 1e-6
 #: Estimates this many standard deviations below the threshold are safe to drop.
 SLACK = 6
 #: Pivots are tried again while they link at least this share of the compared pairs.
@@ -62,10 +62,16 @@ def _pack(minima: np.ndarray) -> bytes:
     return np.bitwise_or.reduce(low.reshape(-1, len(shifts)) << shifts, axis=1).tobytes()
 
 
-def _band_keys(minima: np.ndarray) -> np.ndarray:
-    rows = minima[:BANDS * BAND_ROWS].reshape(BANDS, BAND_ROWS)
-    key = np.arange(1, BANDS + 1, dtype=np.uint64)
-    for k in range(BAND_ROWS):
+def band_rows(percent: int) -> int:
+    """The most minima per band with which pairs at the threshold are missed with a probability below ``MISSED``."""
+    return max((rows for rows in range(2, MINIMA + 1) if (1 - (percent / 100) ** rows) ** (MINIMA // rows) < MISSED), default=1)
+
+
+def _band_keys(minima: np.ndarray, size: int) -> np.ndarray:
+    bands = MINIMA // size
+    rows = minima[:bands * size].reshape(bands, size)
+    key = np.arange(1, bands + 1, dtype=np.uint64)
+    for k in range(size):
         key = words.mix(key + rows[:, k])
     return key.view(np.int64)
 
@@ -80,7 +86,7 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (equal - chance) / (1 - chance)
 
 
-def _signatures(shingle_size: int):
+def _signatures(shingle_size: int, band_size: int):
     def run(batches):
         for batch in batches:
             sizes, prints, packed, bands = [], [], [], []
@@ -90,21 +96,21 @@ def _signatures(shingle_size: int):
                     prints.append(np.array([words.mix(s).sum(dtype=np.uint64), words.mix(~s).sum(dtype=np.uint64)]).tobytes())
                 minima = _minima(s)
                 packed.append(_pack(minima))
-                bands.append(_band_keys(minima))
+                bands.append(_band_keys(minima, band_size))
             flat = pa.array(np.concatenate(bands) if bands else np.zeros(0, np.int64))
-            offsets = pa.array(np.arange(len(bands) + 1, dtype=np.int32) * BANDS)
+            offsets = pa.array(np.arange(len(bands) + 1, dtype=np.int32) * (MINIMA // band_size))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), pa.array(packed, pa.binary()),
                  pa.ListArray.from_arrays(offsets, flat)], ["id", "n_shingles", "set_print", "packed", "bands"])
     return run
 
 
-def _fine_signatures(shingle_size: int):
+def _fine_signatures(shingle_size: int, band_size: int):
     def run(batches):
         for batch in batches:
             minima = [_minima(s, FINE_MINIMA) for s in shingle_sets(batch.column(1), shingle_size)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([_pack(m) for m in minima], pa.binary()),
-                                              pa.array([_band_keys(m).tobytes() for m in minima], pa.binary())], ["id", "fine", "bands"])
+                                              pa.array([_band_keys(m, band_size).tobytes() for m in minima], pa.binary())], ["id", "fine", "bands"])
     return run
 
 
@@ -267,8 +273,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     session.ship_package(docs.sparkSession)
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = source.schema["id"].dataType.simpleString()
+    band_size = band_rows(percent)
     sets = session.materialize(source.mapInArrow(
-        _signatures(shingle_size), f"id {kind}, n_shingles bigint, set_print binary, packed binary, bands array<bigint>"))
+        _signatures(shingle_size, band_size), f"id {kind}, n_shingles bigint, set_print binary, packed binary, bands array<bigint>"))
 
     # equal sets are one node, named by their smallest id
     firsts = session.materialize(sets.filter("n_shingles > 0 and id is not null").groupBy("set_print").agg(F.min("id").alias("first")))
@@ -287,7 +294,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     while True:
         placed = session.materialize(buckets.join(components, "id"))
         if last:
-            fine = session.materialize(texts.mapInArrow(_fine_signatures(shingle_size), f"id {kind}, fine binary, bands binary"))
+            fine = session.materialize(texts.mapInArrow(_fine_signatures(shingle_size, band_size), f"id {kind}, fine binary, bands binary"))
             compare = _likely_in_blocks(cutoff, _cutoff(percent, FINE_MINIMA))
             likely = _blocks(placed, fine).mapInArrow(compare, likely_pair)
         else:

@@ -44,6 +44,13 @@ def test_empty_table(spark):
     assert near_dedup.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_bands_follow_the_threshold():
+    assert near_dedup.band_rows(85) == 5 and near_dedup.band_rows(80) == 4
+    for percent in range(20, 100):
+        rows = near_dedup.band_rows(percent)
+        assert (1 - (percent / 100) ** rows) ** (near_dedup.MINIMA // rows) < 1e-6
+
+
 def test_estimate_is_corrected_for_chance():
     rng = np.random.default_rng(1)
     common, own = rng.integers(0, 1 << 63, 900, dtype=np.uint64), rng.integers(0, 1 << 63, (2, 50), dtype=np.uint64)

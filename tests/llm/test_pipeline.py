@@ -15,3 +15,10 @@ def test_stages_chain_and_each_takes_effect(spark, data_dir):
     assert set(columns) <= set(mixed.columns)
     kept = {r.doc_id for r in docs.select("doc_id").collect()}
     assert {r.doc_id for r in mixed.select("doc_id").distinct().collect()} <= kept
+
+
+def test_near_copies_from_80_percent_are_dropped(spark):
+    words = [f"w{i}" for i in range(104)]
+    other = words[:94] + [f"x{i}" for i in range(10)]  # 90 of 110 shingles in common
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(other)), (3, "something else")], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()} == {1, 3}
