@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from .. import session
 from .text import read_table
+from .words import spread
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
@@ -106,11 +107,6 @@ def read_model(path: str) -> PieceModel:
         neighbours=np.array(sorted({ord(a) * _CODE_POINTS + ord(b) for t in plain for a, b in zip(t, t[1:])}), np.int64))
 
 
-def spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Indexes of ``counts`` consecutive places from each of ``starts``."""
-    return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-
-
 def _chosen(model: PieceModel, symbol, part, rank, merged, best) -> np.ndarray:
     """Places whose pair is merged in this round, in order."""
     at = np.flatnonzero((rank == best[part]) & (rank < _NO_PAIR))
