@@ -1,10 +1,10 @@
 """Texts as ids of a byte-pair SentencePiece model, and back, in vectorised merge rounds.
 
-The reference algorithm merges the best-ranked pair of a text, the leftmost first, until no pair is left. Pieces never
+The one-by-one algorithm merges the best-ranked pair of a text, the leftmost first, until no pair is left. Pieces never
 run over the start of a word, so words are merged on their own, and each distinct word of a slice only once. All words
 lie in one flat array of symbols. A round finds the best pair rank of each word and merges all pairs of that rank at
 once, from the left. If such a merge opens a pair that is as good or better, later merges of that word wait for the next
-round, which keeps the order of the one-by-one algorithm. Then the array is compacted, and finished words leave it.
+round, which keeps its order. Then the array is compacted, and finished words leave it.
 
 The model is only read here, never trained. Spark's driver reads the file, so executors need no copy of it.
 """
