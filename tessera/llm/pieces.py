@@ -26,8 +26,10 @@ from .words import spread
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-#: Bytes of text that are encoded together; a longer text is a slice of its own.
-SLICE_BYTES = 8 << 20
+#: Bytes of text that are encoded together, and ids that are decoded together; a longer text is a slice of its own.
+SLICE_BYTES, SLICE_IDS = 2 << 20, 1 << 20
+#: Characters of a word that is split further before it is merged.
+LONG = 32
 _NO_PAIR = np.int64(1 << 40)
 _CODE_POINTS = 0x110000
 
@@ -42,8 +44,7 @@ class PieceModel:
     is_byte: np.ndarray
     byte_ids: np.ndarray        # piece id of each byte
     end_id: int
-    characters: np.ndarray      # known characters in code-point order, and their symbols
-    character_symbols: np.ndarray
+    symbol_of: np.ndarray       # symbol of each code point
     extra: np.ndarray           # characters that are no pieces of their own, by symbol
     pairs: np.ndarray           # left * symbols + right, sorted; then the piece it gives, and its rank
     merged: np.ndarray
@@ -97,13 +98,14 @@ def read_model(path: str) -> PieceModel:
     hidden = {i for i, p in enumerate(proto.pieces) if p.type == kind.CONTROL}
     surfaces = [b"" if i in hidden else bytes([byte_of[i]]) if i in byte_of else t.replace(SPACE, " ").encode() for i, t in enumerate(texts)]
     surfaces[trainer.unk_id] = trainer.unk_surface.encode()
-    known = sorted(c for c in symbols if len(c) == 1)
+    symbol_of = np.arange(_CODE_POINTS, dtype=np.int32) + len(texts) + len(extra)
+    for c in (c for c in symbols if len(c) == 1):
+        symbol_of[ord(c)] = symbols[c]
     return PieceModel(
         surface=np.frombuffer(b"".join(surfaces), np.uint8), surface_ends=np.cumsum([0, *map(len, surfaces)]),
         marked=np.array([t in plain and t.startswith(SPACE) for t in texts]), is_byte=np.isin(np.arange(len(texts)), list(byte_of)),
         byte_ids=np.array(sorted(byte_of, key=byte_of.get), np.int64), end_id=trainer.eos_id,
-        characters=np.array([ord(c) for c in known]), character_symbols=np.array([symbols[c] for c in known], np.int64),
-        extra=np.array([ord(c) for c in extra], np.int64), pairs=pairs, merged=merged, rank=rank, opens_better=opens_better[:len(texts)],
+        symbol_of=symbol_of, extra=np.array([ord(c) for c in extra], np.int64), pairs=pairs, merged=merged, rank=rank, opens_better=opens_better[:len(texts)],
         neighbours=np.array(sorted({ord(a) * _CODE_POINTS + ord(b) for t in plain for a, b in zip(t, t[1:])}), np.int64))
 
 
@@ -155,8 +157,9 @@ def merge_symbols(model: PieceModel, symbol: np.ndarray, part: np.ndarray) -> tu
         at = (np.cumsum(keep) - 1)[at]
         symbol, part, number, rank, merged = (a[keep] for a in (symbol, part, number, rank, merged))
         rank[at] = _NO_PAIR
-        changed = np.unique(np.r_[at, at[at > 0] - 1])
-        changed = changed[changed < len(symbol) - 1]
+        touched = np.zeros(len(symbol) + 1, bool)
+        touched[at] = touched[at - 1] = True  # the pairs on both sides of each new symbol
+        changed = np.flatnonzero(touched[:-2])
         changed = changed[part[changed] == part[changed + 1]]
         rank[changed], merged[changed] = model.look_up(symbol[changed], symbol[changed + 1])
     symbol, number = (np.concatenate(a) if a else np.zeros(0, np.int64) for a in (list(zip(*done)) or ([], [])))
@@ -166,14 +169,17 @@ def merge_symbols(model: PieceModel, symbol: np.ndarray, part: np.ndarray) -> tu
 
 def _encode_words(model: PieceModel, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Piece ids of all words, and where each word's ids begin."""
-    points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.int64)
-    word = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    place = np.minimum(np.searchsorted(model.characters, points), len(model.characters) - 1)
-    symbol = np.where(model.characters[place] == points, model.character_symbols[place], model.first_other + points)
-    # words fall apart where no piece holds both neighbours, which keeps long ones in short parts
-    joined = (word[1:] == word[:-1]) & np.isin(points[:-1] * _CODE_POINTS + points[1:], model.neighbours)
-    part = np.cumsum(np.r_[False, ~joined]) if len(points) else word
-    word_of_part = word[np.flatnonzero(np.r_[True, np.diff(part) > 0])] if len(points) else word
+    points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+    length = np.array([len(t) for t in texts], np.int64)
+    word = np.repeat(np.arange(len(texts)), length)
+    symbol = model.symbol_of[points].astype(np.int64)
+    # long words fall apart where no piece holds both neighbours, which leaves shorter parts
+    cut = np.r_[True, word[1:] != word[:-1]][:len(points)]
+    within = np.flatnonzero((length[word] > LONG) & ~cut)
+    both = points[within - 1].astype(np.int64) * _CODE_POINTS + points[within]
+    cut[within] = model.neighbours[np.minimum(np.searchsorted(model.neighbours, both), len(model.neighbours) - 1)] != both
+    part = np.cumsum(cut) - 1
+    word_of_part = word[cut]
     symbol, part = merge_symbols(model, symbol, part)
     word = word_of_part[part]
 
@@ -191,6 +197,12 @@ def _encode_words(model: PieceModel, texts: list[str]) -> tuple[np.ndarray, np.n
     return symbol, np.searchsorted(word, np.arange(len(texts) + 1))
 
 
+def _numbered(word: np.ndarray, spaces: np.ndarray, first: int) -> tuple[list, np.ndarray]:
+    """The distinct pairs of word and spaces, and the number of each pair, counted on from ``first``."""
+    distinct, number = np.unique(np.stack([word, spaces]), axis=1, return_inverse=True)
+    return distinct.T.tolist(), first + number.ravel()
+
+
 def encode_texts(model: PieceModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts, each closed by the end id, and where each text's ids begin; NULL is an empty text."""
     texts = pc.replace_substring(texts.fill_null(""), SPACE, " ")
@@ -205,10 +217,10 @@ def encode_texts(model: PieceModel, texts: pa.Array) -> tuple[np.ndarray, np.nda
     kept = np.flatnonzero((length > 0) | (last & (pc.binary_length(texts).to_numpy() > 0)[text]))
     spaces = kept - np.maximum(np.r_[-1, kept[:-1]], first[text[kept]] - 1)
     code = tokens.take(pa.array(kept)).dictionary_encode()
-    distinct, word = np.unique(code.indices.to_numpy().astype(np.int64) * (spaces.max(initial=0) + 1) + spaces, return_inverse=True)
-    names = code.dictionary.to_pylist()
-    which, marks = np.divmod(distinct, spaces.max(initial=0) + 1)
-    ids, begins = _encode_words(model, [SPACE * m + names[w] for w, m in zip(which.tolist(), marks.tolist())])
+    names, word = code.dictionary.to_pylist(), code.indices.to_numpy().astype(np.int64)
+    wide = np.flatnonzero(spaces > 1)
+    distinct, word[wide] = _numbered(word[wide], spaces[wide], len(names))
+    ids, begins = _encode_words(model, [SPACE + w for w in names] + [SPACE * m + names[w] for w, m in distinct])
 
     sizes = np.diff(begins)[word]
     total = np.bincount(text[kept], weights=sizes, minlength=len(texts)).astype(np.int64) + 1
@@ -276,13 +288,14 @@ def decode_ids(model: PieceModel, ids: np.ndarray, begins: np.ndarray) -> pa.Arr
         return pa.array(out, pa.string())
 
 
-def _text_slices(batches, column: int):
+def _slices(batches, size_of, limit: int):
+    """Parts of the batches with rows of at most ``limit`` together, or with one larger row."""
     for batch in batches:
-        sizes = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy().astype(np.int64))
+        sizes = np.cumsum(size_of(batch).fill_null(0).to_numpy().astype(np.int64))
         first = 0
         while first < len(batch):
             before = sizes[first - 1] if first else 0
-            last = max(first + 1, int(np.searchsorted(sizes, before + SLICE_BYTES, side="right")))
+            last = max(first + 1, int(np.searchsorted(sizes, before + limit, side="right")))
             yield batch.slice(first, last - first)
             first = last
 
@@ -298,7 +311,7 @@ def encode(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: s
     model = spark.sparkContext.broadcast(read_model(model_path))
 
     def run(batches):
-        for part in _text_slices(batches, 1):
+        for part in _slices(batches, lambda batch: pc.binary_length(batch.column(1)), SLICE_BYTES):
             ids, begins = encode_texts(model.value, part.column(1))
             lists = pa.ListArray.from_arrays(pa.array(begins.astype(np.int32)), pa.array(ids.astype(np.int32)))
             yield pa.RecordBatch.from_arrays([part.column(0), lists], [id_col, "ids"])
@@ -314,11 +327,11 @@ def decode(encoded: DataFrame, model_path: str, id_col: str = "doc_id", ids_col:
     model = spark.sparkContext.broadcast(read_model(model_path))
 
     def run(batches):
-        for batch in batches:
-            lists = batch.column(1)
+        for part in _slices(batches, lambda batch: pc.list_value_length(batch.column(1)), SLICE_IDS):
+            lists = part.column(1)
             begins = np.r_[0, np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy())].astype(np.int64)
             texts = decode_ids(model.value, lists.flatten().to_numpy().astype(np.int64), begins)
-            yield pa.RecordBatch.from_arrays([batch.column(0), lists, texts], [id_col, ids_col, "text"])
+            yield pa.RecordBatch.from_arrays([part.column(0), lists, texts], [id_col, ids_col, "text"])
 
     kind = encoded.schema[id_col].dataType.simpleString()
     return encoded.select(id_col, ids_col).mapInArrow(run, f"`{id_col}` {kind}, `{ids_col}` array<int>, text string")

@@ -44,12 +44,11 @@ def test_any_ids_are_decoded_like_the_library(library):
     assert texts.to_pylist() == [library.decode(x) for x in lists]
 
 
-def test_long_texts_are_slices_of_their_own(library, monkeypatch):
-    monkeypatch.setattr(pieces, "SLICE_BYTES", 64)
+def test_long_texts_are_slices_of_their_own(library):
     texts = [t or "" for t in _odd_texts()]
     batch = pa.RecordBatch.from_arrays([pa.array(texts)], ["text"]).slice(3)
     model, got = pieces.read_model(MODEL), []
-    for part in pieces._text_slices([batch], 0):
+    for part in pieces._slices([batch], lambda b: pa.compute.binary_length(b.column(0)), 64):
         ids, begins = pieces.encode_texts(model, part.column(0))
         got += [ids[a:b].tolist() for a, b in zip(begins, begins[1:])]
     assert got == library.encode(texts[3:], add_eos=True)
