@@ -8,8 +8,11 @@ and pairs well below the threshold are dropped without reading their texts. The
 Groups of similar documents can be huge, so pairs within a band bucket are not listed outright. First every
 bucket compares its members with one pivot, and confirmed links merge them into components. This repeats with
 other pivots for as long as it links many more. What can still be linked are members outside a bucket's largest
-component. They are compared with the whole bucket in blocks of bounded size, by the same estimate and then by
-one from 2,048 minima, and only likely pairs leave a task. No link is lost to a cap.
+component. They are compared with the whole bucket in blocks of bounded size, by the same estimate, then by one
+from 2,048 minima, and then on full sets. Each link joins two components of its block, so a block has fewer links
+than members, however many of its pairs are similar. No link is lost to a cap.
+
+Documents are known by a print of their set, not by their id, so that rows may share ids.
 """
 
 from __future__ import annotations
@@ -33,8 +36,8 @@ MISSED = 1e-6
 SLACK = 6
 #: Pivots are tried again while they link at least this share of the compared pairs.
 PIVOT_YIELD = 0.5
-#: Signatures of one bucket that meet in a block, on either side.
-BLOCK = 8_000
+#: Texts and signatures of one bucket that meet in a block, on either side.
+BLOCK_BYTES, SIGNATURE_BYTES = 24 << 20, 2 << 10
 #: Text on either side of a cell in which pairs are confirmed. Sets take about as much memory as their texts.
 CELL_BYTES = 32 << 20
 _SEEDS = words.mix(np.arange(1, FINE_MINIMA + 1, dtype=np.uint64)) | np.uint64(1)
@@ -90,7 +93,7 @@ def _signatures(shingle_size: int, band_size: int):
     def run(batches):
         for batch in batches:
             sizes, prints, packed, bands = [], [], [], []
-            for s in shingle_sets(batch.column(1), shingle_size):
+            for s in shingle_sets(batch.column(3), shingle_size):
                 sizes.append(len(s))
                 with np.errstate(over="ignore"):
                     prints.append(np.array([words.mix(s).sum(dtype=np.uint64), words.mix(~s).sum(dtype=np.uint64)]).tobytes())
@@ -100,8 +103,8 @@ def _signatures(shingle_size: int, band_size: int):
             flat = pa.array(np.concatenate(bands) if bands else np.zeros(0, np.int64))
             offsets = pa.array(np.arange(len(bands) + 1, dtype=np.int32) * (MINIMA // band_size))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), pa.array(packed, pa.binary()),
-                 pa.ListArray.from_arrays(offsets, flat)], ["id", "n_shingles", "set_print", "packed", "bands"])
+                [*batch.columns[:3], pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), pa.array(packed, pa.binary()),
+                 pa.ListArray.from_arrays(offsets, flat)], ["id", "text_key", "size", "n_shingles", "set_print", "packed", "bands"])
     return run
 
 
@@ -109,8 +112,8 @@ def _fine_signatures(shingle_size: int, band_size: int):
     def run(batches):
         for batch in batches:
             minima = [_minima(s, FINE_MINIMA) for s in shingle_sets(batch.column(1), shingle_size)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([_pack(m) for m in minima], pa.binary()),
-                                              pa.array([_band_keys(m, band_size).tobytes() for m in minima], pa.binary())], ["id", "fine", "bands"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([_pack(m) for m in minima], pa.binary()),
+                                              pa.array([_band_keys(m, band_size).tobytes() for m in minima], pa.binary())], ["id", "text", "fine", "bands"])
     return run
 
 
@@ -131,30 +134,54 @@ def _likely(cutoff: float):
     return run
 
 
-def _likely_in_blocks(cutoff: float, fine_cutoff: float):
+def _shared_shingles(codes: np.ndarray, begins: np.ndarray, flags: np.ndarray, a: int, others: np.ndarray) -> np.ndarray:
+    """Number of shingles that set ``a`` has in common with each of the others; ``flags`` has a place per shingle."""
+    own, sizes = codes[begins[a]:begins[a + 1]], np.diff(begins)[others]
+    flags[own] = 1
+    found = np.add.reduceat(flags[codes[words.spread(begins[others], sizes)]], np.cumsum(sizes) - sizes, dtype=np.int64)
+    flags[own] = 0
+    return found
+
+
+def _links_in_blocks(percent: int, shingle_size: int):
     """Compare the two sides of each block; the rows arrive sorted by ``spot``.
 
-    Similar documents meet in many buckets. A pair is reported only from that of the first band they share.
+    Similar documents meet in many buckets. A pair is looked at only in that of the first band they share.
     """
-    def compare(table):
-        spots = table.column("spot").to_numpy()
-        outside, label = table.column("outside").to_numpy(zero_copy_only=False), table.column("component").to_numpy()
-        fine, out = _words_of(table.column("fine")), []
+    cutoff, fine_cutoff = _cutoff(percent), _cutoff(percent, FINE_MINIMA)
+
+    def links(block: pa.RecordBatch) -> Iterator[tuple[int, int]]:
+        outside, key = block.column("outside").to_numpy(zero_copy_only=False), block.column("key").to_numpy()
+        label = block.column("component").dictionary_encode().indices.to_numpy().copy()
+        fine, bands = _words_of(block.column("fine")), _words_of(block.column("bands")).view(np.int64)
         packed = fine[:, :MINIMA * BITS // 64]  # the fine signature begins with the coarse one
-        bands, key = _words_of(table.column("bands")).view(np.int64), table.column("key").to_numpy()
+        codes = None
+        for a in np.flatnonzero(outside):
+            others = np.flatnonzero(label != label[a])
+            near = others[estimated_similarity(packed[a][None], packed[others]) >= cutoff]
+            near = near[bands[a][(bands[near] == bands[a]).argmax(axis=1)] == key[a]]
+            near = near[estimated_similarity(fine[a][None], fine[near]) >= fine_cutoff]
+            if not len(near):
+                continue
+            if codes is None:
+                sets = list(shingle_sets(block.column("text"), shingle_size))
+                begins = np.cumsum([0, *map(len, sets)])
+                codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+                flags = np.zeros(codes.max() + 1, np.uint8)
+            both = _shared_shingles(codes, begins, flags, a, near)
+            size = np.diff(begins)
+            near = near[100 * both >= percent * (size[a] + size[near] - both)]
+            joined, first = np.unique(label[near], return_index=True)
+            yield from ((a, b) for b in near[first])
+            label[np.isin(label, joined)] = label[a]
+
+    def compare(table):
+        spots, out = table.column("spot").to_numpy(), []
         cuts = np.flatnonzero(np.diff(spots)) + 1
         for first, last in zip(np.r_[0, cuts], np.r_[cuts, len(spots)]):
-            rows = np.arange(first, last)
-            for a in rows[outside[first:last]]:
-                others = rows[label[first:last] != label[a]]
-                near = others[estimated_similarity(packed[a][None], packed[others]) >= cutoff]
-                first_shared = (bands[near] == bands[a]).argmax(axis=1)
-                near = near[bands[a][first_shared] == key[a]]
-                near = near[estimated_similarity(fine[a][None], fine[near]) >= fine_cutoff]
-                out.append(np.stack([np.full(len(near), a), near]))
-        pairs = np.concatenate(out, axis=1) if out else np.zeros((2, 0), int)
-        ids, (a, b) = table.column("id"), map(pa.array, pairs)
-        return pa.RecordBatch.from_arrays([table.column("component").take(b), ids.take(a), ids.take(b)], ["near", "a", "b"])
+            out += [(first + a, first + b) for a, b in links(table.slice(first, last - first))]
+        a, b = (pa.array([pair[k] for pair in out], pa.int64()) for k in range(2))
+        return pa.RecordBatch.from_arrays([table.column("id").take(a), table.column("id").take(b)], ["a", "b"])
 
     def run(batches):
         held = None
@@ -228,18 +255,21 @@ def _pivot_pairs(placed: DataFrame, turn: int) -> DataFrame:
         F.col("p.component").alias("near"), F.col("id").alias("a"), F.col("p.id").alias("b"), F.col("packed").alias("pa"), F.col("p.packed").alias("pb"))
 
 
-def _blocks(placed: DataFrame, fine: DataFrame) -> DataFrame:
+def _blocks(placed: DataFrame, texts: DataFrame, band_size: int, shingle_size: int) -> DataFrame:
     """Every member outside its bucket's largest component, dealt to blocks with all members of the bucket."""
-    per = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
+    per = placed.groupBy("key", "component").agg(F.sum(F.col("size") + SIGNATURE_BYTES).alias("n"))
     large = per.groupBy("key").agg(F.max(F.struct("n", "component")).alias("most"), F.sum("n").alias("all")).filter("most.n < all")
-    rows = placed.drop("packed").join(large, "key").join(fine, "id")
-    outside, inside = F.ceil((F.col("all") - F.col("most.n")) / BLOCK).cast("int"), F.ceil(F.col("all") / BLOCK).cast("int")
+    rows = session.materialize(placed.select("key", "id", "component").join(large, "key"))
+    signed = texts.join(rows.select("id").distinct(), "id").select("id", "text").mapInArrow(
+        _fine_signatures(shingle_size, band_size), "id binary, text string, fine binary, bands binary")
+    rows = rows.join(session.materialize(signed), "id")
+    outside, inside = F.ceil((F.col("all") - F.col("most.n")) / BLOCK_BYTES).cast("int"), F.ceil(F.col("all") / BLOCK_BYTES).cast("int")
 
     def deal(rows, is_outside, own, other):
         mine, theirs = F.pmod(F.xxhash64("id"), own).cast("int"), F.explode(F.sequence(F.lit(0), other - 1))
         dealt = rows.select("*", mine.alias("i"), theirs.alias("j"))
         pair = ("i", "j") if is_outside else ("j", "i")
-        return dealt.select(F.xxhash64("key", *pair).alias("spot"), F.lit(is_outside).alias("outside"), "key", "id", "component", "fine", "bands")
+        return dealt.select(F.xxhash64("key", *pair).alias("spot"), F.lit(is_outside).alias("outside"), "key", "id", "component", "fine", "bands", "text")
 
     # in a bucket of one block, members outside the largest component are there already
     again = (F.col("component") == F.col("most.component")) | (outside > 1) | (inside > 1)
@@ -265,52 +295,50 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Words are split at ASCII white space, with A-Z lower-cased. A text with fewer than ``shingle_size`` words is
     one shingle; one without words, or NULL, has an empty set and is linked with nothing.
 
-    Returns one row per input row: the id, ``n_shingles``, ``component_id`` (the smallest id reachable) and
-    ``kept`` (whether that is the row itself). Ids are expected to be unique; rows sharing an id each go by
+    Returns one row per input row: the id, ``n_shingles``, ``component_id`` (the smallest id reachable), ``kept``
+    (whether that is the row's own id) and ``text_key`` (xxhash64 of the text). Rows that share an id each go by
     their own text. Rows without an id are kept and take no part in links. Other columns are ignored, and an
     empty table gives an empty result.
     """
     session.ship_package(docs.sparkSession)
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    text = F.col(text_col)
+    source = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_key"), F.coalesce(F.octet_length(text), F.lit(0)).alias("size"), text.alias("text"))
     kind = source.schema["id"].dataType.simpleString()
     band_size = band_rows(percent)
     sets = session.materialize(source.mapInArrow(
-        _signatures(shingle_size, band_size), f"id {kind}, n_shingles bigint, set_print binary, packed binary, bands array<bigint>"))
-
-    # equal sets are one node, named by their smallest id
-    firsts = session.materialize(sets.filter("n_shingles > 0 and id is not null").groupBy("set_print").agg(F.min("id").alias("first")))
-    nodes = sets.join(firsts, (F.col("id") == F.col("first")) & (sets["set_print"] == firsts["set_print"]))
-    nodes = nodes.dropDuplicates(["id"]).select("id", "packed", "bands")
+        _signatures(shingle_size, band_size),
+        f"id {kind}, text_key bigint, size int, n_shingles bigint, set_print binary, packed binary, bands array<bigint>"))
+
+    # equal sets are one node, for which the text with the smallest id stands
+    row = ["id", "text_key"]
+    firsts = session.materialize(sets.filter("n_shingles > 0 and id is not null").groupBy("set_print").agg(F.min(F.struct(*row)).alias("first"))
+                                 .select("set_print", "first.*"))
+    nodes = sets.join(firsts, ["set_print", *row]).dropDuplicates(["set_print"]).select(F.col("set_print").alias("id"), "size", "packed", "bands")
     spots = nodes.select("id", F.explode("bands").alias("key"))
     shared = spots.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
-    buckets = session.materialize(spots.join(shared, "key").join(nodes.select("id", "packed"), "id"))
+    buckets = session.materialize(spots.join(shared, "key").join(nodes.drop("bands"), "id"))
     members = session.materialize(buckets.select("id").distinct())
-    texts = session.materialize(source.join(members, "id"))
+    wanted = firsts.join(members.withColumnRenamed("id", "set_print"), "set_print")
+    texts = session.materialize(source.join(wanted, row).select(F.col("set_print").alias("id"), "text"))
 
-    cutoff, pair = _cutoff(percent), f"a {kind}, b {kind}"
-    likely_pair = f"near {kind}, {pair}"
+    cutoff = _cutoff(percent)
     components = members.select("id", F.col("id").alias("component"))
-    turn, last = 0, False
-    while True:
+    turn, linking = 0, True
+    while linking:
         placed = session.materialize(buckets.join(components, "id"))
-        if last:
-            fine = session.materialize(texts.mapInArrow(_fine_signatures(shingle_size, band_size), f"id {kind}, fine binary, bands binary"))
-            compare = _likely_in_blocks(cutoff, _cutoff(percent, FINE_MINIMA))
-            likely = _blocks(placed, fine).mapInArrow(compare, likely_pair)
-        else:
-            likely = _pivot_pairs(placed, turn).mapInArrow(_likely(cutoff), likely_pair)
-        likely = session.materialize(likely.distinct())
-        links = session.materialize(_with_texts(likely, texts).mapInArrow(_confirmed(percent, shingle_size), pair))
+        likely = session.materialize(_pivot_pairs(placed, turn).mapInArrow(_likely(cutoff), "near binary, a binary, b binary").distinct())
+        links = session.materialize(_with_texts(likely, texts).mapInArrow(_confirmed(percent, shingle_size), "a binary, b binary"))
         components = _merge(components, links)
-        if last:
-            break
-        turn, last = turn + 1, links.count() <= PIVOT_YIELD * likely.count()
-
-    named = firsts.join(components.withColumnRenamed("id", "first"), "first", "left").select(
-        "set_print", F.coalesce("component", "first").alias("component"))
-    out = sets.select("id", "n_shingles", F.when(F.col("id").isNotNull() & (F.col("n_shingles") > 0), F.col("set_print")).alias("set_print"))
-    out = out.join(named, "set_print", "left").select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"))
-    return out.withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id")))
+        turn, linking = turn + 1, links.count() > PIVOT_YIELD * likely.count()
+    blocks = _blocks(session.materialize(buckets.join(components, "id")), texts, band_size, shingle_size)
+    components = _merge(components, session.materialize(blocks.mapInArrow(_links_in_blocks(percent, shingle_size), "a binary, b binary")))
+
+    named = firsts.join(components.withColumnRenamed("id", "set_print"), "set_print", "left").withColumn("component", F.coalesce("component", "set_print"))
+    named = session.materialize(named.select("set_print", "component", "id"))
+    named = named.select("set_print", "component").join(named.groupBy("component").agg(F.min("id").alias("component_id")), "component").drop("component")
+    out = sets.select("id", "text_key", "n_shingles", F.when(F.col("id").isNotNull() & (F.col("n_shingles") > 0), F.col("set_print")).alias("set_print"))
+    out = out.join(named, "set_print", "left").select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"), "text_key")
+    return out.select(id_col, "n_shingles", "component_id", F.col(id_col).eqNullSafe(F.col("component_id")).alias("kept"), "text_key")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

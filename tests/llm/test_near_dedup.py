@@ -2,6 +2,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from tessera.llm import near_dedup
 
@@ -37,7 +38,38 @@ def test_components_match_all_pairs(spark):
     rows = [(i, texts[k]) for i, k in enumerate(order)]
     docs = spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id long, text string, component int")
     got = near_dedup.near_duplicates(docs).collect()
-    assert {tuple(r) for r in got} == _components(rows)
+    assert {tuple(r)[:4] for r in got} == _components(rows)
+
+
+@pytest.mark.parametrize("block_bytes", [near_dedup.BLOCK_BYTES, 100_000])
+def test_large_group_around_the_threshold(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(near_dedup, "BLOCK_BYTES", block_bytes)
+    rng = random.Random(7)
+    base, texts = [f"w{i}" for i in range(120)], []
+    for k in range(1500):  # copies with one to four changed words lie on both sides of the threshold
+        text = list(base)
+        for _ in range(rng.choice([2, 2, 3, 3, 3, 4])):
+            text[rng.randrange(len(text))] = f"x{rng.randrange(10**6)}"
+        texts.append(" ".join(text))
+    rows = list(enumerate(texts))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    sets, label = [_set(t) for t in texts], list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if label[a] != label[b]:
+                both = len(sets[a] & sets[b])
+                if 100 * both >= 85 * (len(sets[a]) + len(sets[b]) - both):
+                    low, high = sorted((label[a], label[b]))
+                    label = [low if x == high else x for x in label]
+    assert {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs).collect()} == dict(enumerate(label))
+
+
+def test_rows_that_share_ids_go_by_their_text(spark):
+    text = [f"w{i}" for i in range(60)]
+    other = [f"v{i}" for i in range(60)]
+    rows = [(1, " ".join(text)), (1, " ".join(other)), (2, " ".join(other + ["end"])), (3, " ".join(text)), (3, " ".join(text)), (None, " ".join(text))]
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [(0, 0), (1, 1), (1, 1), (2, 1), (3, 1), (3, 1)]
 
 
 def test_empty_table(spark):
