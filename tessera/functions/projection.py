@@ -98,3 +98,8 @@ def cell_mollweide_area(cx: int, cy: int, size: float) -> float:
     x0, y0 = cx * size - 180.0, cy * size - 90.0
     sq = np.array([[x0, y0], [x0 + size, y0], [x0 + size, y0 + size], [x0, y0 + size]])
     return ring_area(mollweide_xy(sq))
+
+
+def inverse_web_mercator(xy: np.ndarray) -> np.ndarray:
+    """Lon/lat degrees of spherical Web Mercator metres."""
+    return np.degrees(np.stack([xy[:, 0] / EARTH_RADIUS_M, np.arctan(np.sinh(xy[:, 1] / EARTH_RADIUS_M))], axis=1))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from .. import session
 from ..operators import aggregates, filters, grid, joins
-from ..sources import tables
+from ..sources import avro, tables
 
 CELL_SIZE = 1.0
 
@@ -261,3 +261,28 @@ def stage_legacy_formats(spark: SparkSession, base: str, database: str = "legacy
     if seq.exceptAll(rc).limit(1).count() or rc.exceptAll(seq).limit(1).count():
         raise RuntimeError("SequenceFile and RCFile copies differ")
     return rc.select("id_no", "cell", "fully_covered", "area", "fragment")
+
+
+def overlap_from_avro_layers(spark: SparkSession, base: str, size: float = CELL_SIZE) -> DataFrame:
+    """Keep both layers as Avro directories with separate schema files, and run the overlay on nothing but these.
+
+    The dissolved ranges, both cell indexes and the candidate pairs are stored as tables, and the result becomes the
+    current version of its table.
+    """
+    made = f"{session.stage_root(spark)}/avro-layers-{uuid.uuid4().hex}"
+    for name in ("species_ranges", "protected_areas"):
+        avro.write_layer(tables.read_layer(spark, base, name), f"{made}/{name}", f"{made}/{name}.avsc", name)
+    return overlap_of_avro_layers(spark, *(f"{made}/{name}" for name in ("species_ranges", "species_ranges.avsc", "protected_areas", "protected_areas.avsc")), size)
+
+
+def overlap_of_avro_layers(spark: SparkSession, ranges: str, ranges_schema: str, zones: str, zones_schema: str,
+                           size: float = CELL_SIZE) -> DataFrame:
+    """The overlay of two Avro directories, each read under its own schema file."""
+    range_layer = avro.read_layer(spark, ranges, ranges_schema)
+    zone_layer = avro.read_layer(spark, zones, zones_schema)
+    dissolved = session.store(range_index(spark, "", size, ranges=range_layer), spark, "avro_dissolved_ranges")
+    range_cells = session.store(dissolved.select("id_no", *grid.INDEX_COLS), spark, "avro_range_cell_index")
+    zone_cells = session.store(zone_index(spark, "", size, zones=zone_layer), spark, "avro_zone_cell_index")
+    pairs = session.store(joins.cell_pairs(range_cells, zone_cells), spark, "avro_candidate_pairs")
+    result = joins.sum_overlap(pairs, scale=1e-6, out="total_area")
+    return session.store(result, spark, "avro_species_zone_overlap").select("id_no", "wdpa_id", "total_area")

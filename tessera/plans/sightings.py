@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import session
-from ..functions import measures, wkb
-from ..operators import filters, grid, joins, layers, points
+from ..functions import measures, overlay as kernel, wkb
+from ..operators import clusters, filters, grid, joins, layers, points
+from ..operators.aggregates import grouped_batches
 from ..sources import tables
 from . import overlap
 
@@ -275,3 +276,33 @@ def sightings_outside_range(spark: SparkSession, base: str) -> DataFrame:
     have = ridx.select("id_no").distinct().withColumn("has_range", F.lit(True))
     out = s.select("obs_id", "id_no").join(inside.select("obs_id"), "obs_id", "left_anti").join(have, "id_no", "left")
     return out.select("obs_id", "id_no", F.when(F.col("has_range"), F.lit("outside")).otherwise(F.lit("no_range")).alias("reason"))
+
+
+def _hull_points(batches):
+    """Replace the points of each group by the corners of their convex hull; the rows arrive sorted by group."""
+    for groups in grouped_batches(batches, ["group"]):
+        hulls = [measures.convex_hull(g[["x", "y"]].to_numpy()) for g in groups]
+        yield pd.DataFrame({"group": np.repeat([g["group"].iat[0] for g in groups], [len(h) for h in hulls]),
+                            "x": np.concatenate([h[:, 0] for h in hulls]), "y": np.concatenate([h[:, 1] for h in hulls])})
+
+
+@F.pandas_udf(T.StructType([T.StructField("hull", T.BinaryType()), T.StructField("hull_area_deg2", T.DoubleType())]))
+def _hull_of_corners(corners: pd.Series) -> pd.DataFrame:
+    hulls = [measures.convex_hull(np.array([[p["x"], p["y"]] for p in c])) for c in corners]
+    return pd.DataFrame({"hull": [layers.hull_wkb(h) for h in hulls], "hull_area_deg2": [kernel.signed_area(h) if len(h) > 2 else 0.0 for h in hulls]})
+
+
+def range_extension_candidates(spark: SparkSession, base: str, d: float = 0.25) -> DataFrame:
+    """Places where verified sightings outside their species' mapped range suggest that the range reaches farther.
+
+    Sightings of a species at most ``d`` degrees apart belong to one place, through chains of any length. Hulls are taken
+    in each partition first, so that a crowded place sends only its corners on.
+    """
+    far = sightings_outside_range(spark, base).filter("reason = 'outside'").select("obs_id")
+    seen = sightings(spark, base).filter("verified").join(far, "obs_id").select(F.col("obs_id").alias("id"), "id_no", F.col("lon").alias("x"), F.col("lat").alias("y"), "observed_at")
+    seen = session.materialize(seen)
+    groups = session.materialize(clusters.linked_points(seen.drop("observed_at"), "id_no", d).select("id", "group").join(seen, "id"))
+    corners = groups.select("group", "x", "y").distinct().sortWithinPartitions("group").mapInPandas(_hull_points, "group bigint, x double, y double")
+    hulls = corners.groupBy("group").agg(F.collect_list(F.struct("x", "y")).alias("corners")).select("group", _hull_of_corners("corners").alias("h")).select("group", "h.*")
+    out = groups.groupBy("group", "id_no").agg(F.count("*").alias("n_sightings"), F.min("observed_at").alias("first_seen"), F.max("observed_at").alias("last_seen"))
+    return out.join(hulls, "group").select(F.col("group").alias("group_id"), "id_no", "n_sightings", "first_seen", "last_seen", "hull", "hull_area_deg2")
