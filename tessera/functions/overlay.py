@@ -644,6 +644,46 @@ def union_batch(problems, want_geometry=True):
     return polys, areas
 
 
+def _cut_faces(arr: Arrangement):
+    """Which groups cover each face of an arrangement, the face's problem, and the boundaries of all faces."""
+    sides = np.concatenate([arr.aW, arr.bW]) > 0
+    rows = np.concatenate([np.tile(arr.pid, 2)[:, None].astype(np.int64).view(np.uint8).reshape(-1, 8), np.packbits(sides, axis=1)], axis=1)
+    _, first, face = np.unique(np.ascontiguousarray(rows).view(f"V{rows.shape[1]}").ravel(), return_index=True, return_inverse=True)
+    a, b = np.split(face.ravel(), 2)
+    held = sides[first]
+    # an edge between two faces bounds both, in opposite directions
+    edge = np.flatnonzero(a != b)
+    edge = np.r_[edge, edge]
+    owner = np.r_[a[edge[:len(edge) // 2]], b[edge[len(edge) // 2:]]]
+    forward = arr.vert[edge] == (np.arange(len(edge)) < len(edge) // 2)
+    kept = held[owner].any(axis=1)
+    edge, owner, forward = edge[kept], owner[kept], forward[kept]
+    ends = [np.where(forward, u[edge], v[edge]) for u, v in ((arr.x1, arr.x2), (arr.y1, arr.y2), (arr.x2, arr.x1), (arr.y2, arr.y1))]
+    return held, np.tile(arr.pid, 2)[first], Boundary(*ends, owner)
+
+
+def faces_batch(problems):
+    """Cut the overlapping shapes of each problem into faces that share no ground.
+
+    Each problem is a list of shapes (valid polygon lists). Returns per problem a list of
+    ``(numbers of the shapes that cover the face, polygons, area)``.
+    """
+    out, idx = [[] for _ in problems], np.arange(len(problems))
+    for factor in GRID_FACTORS:
+        items = ((local, k, ring) for local, p in enumerate(idx) for k, polygons in enumerate(problems[p]) for polygon in polygons for ring in polygon)
+        rings = RingSet.build(items)
+        held, problem, bounds = _cut_faces(Arrangement(rings, max(len(problems[p]) for p in idx), q=DEGREE_GRID * factor))
+        balanced, areas, polygons = bounds.balanced(len(held)), bounds.areas(len(held)), bounds.polygons(len(held))
+        failed = np.zeros(len(idx), bool)
+        failed[problem[~balanced]] = True
+        for f in np.flatnonzero(held.any(axis=1) & ~failed[problem]):
+            out[idx[problem[f]]].append((np.flatnonzero(held[f]).tolist(), polygons[f], float(areas[f])))
+        idx = idx[failed]
+        if not len(idx):
+            return out
+    raise unsolved(rings.xy)
+
+
 def _pair_items(pairs):
     def items(idx):
         for local, p in enumerate(idx):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import session
-from ..functions import measures, overlay as kernel, wkb
+from ..functions import measures, overlay as kernel, projection, wkb
 from ..operators import clusters, filters, grid, joins, layers, points
 from ..operators.aggregates import grouped_batches
 from ..sources import tables
@@ -286,10 +286,10 @@ def _hull_points(batches):
                             "x": np.concatenate([h[:, 0] for h in hulls]), "y": np.concatenate([h[:, 1] for h in hulls])})
 
 
-@F.pandas_udf(T.StructType([T.StructField("hull", T.BinaryType()), T.StructField("hull_area_deg2", T.DoubleType())]))
+@F.pandas_udf(T.StructType([T.StructField("hull", T.BinaryType()), T.StructField("area", T.DoubleType())]))
 def _hull_of_corners(corners: pd.Series) -> pd.DataFrame:
     hulls = [measures.convex_hull(np.array([[p["x"], p["y"]] for p in c])) for c in corners]
-    return pd.DataFrame({"hull": [layers.hull_wkb(h) for h in hulls], "hull_area_deg2": [kernel.signed_area(h) if len(h) > 2 else 0.0 for h in hulls]})
+    return pd.DataFrame({"hull": [layers.hull_wkb(h) for h in hulls], "area": [kernel.signed_area(h) if len(h) > 2 else 0.0 for h in hulls]})
 
 
 def range_extension_candidates(spark: SparkSession, base: str, d: float = 0.25) -> DataFrame:
@@ -305,4 +305,45 @@ def range_extension_candidates(spark: SparkSession, base: str, d: float = 0.25)
     corners = groups.select("group", "x", "y").distinct().sortWithinPartitions("group").mapInPandas(_hull_points, "group bigint, x double, y double")
     hulls = corners.groupBy("group").agg(F.collect_list(F.struct("x", "y")).alias("corners")).select("group", _hull_of_corners("corners").alias("h")).select("group", "h.*")
     out = groups.groupBy("group", "id_no").agg(F.count("*").alias("n_sightings"), F.min("observed_at").alias("first_seen"), F.max("observed_at").alias("last_seen"))
-    return out.join(hulls, "group").select(F.col("group").alias("group_id"), "id_no", "n_sightings", "first_seen", "last_seen", "hull", "hull_area_deg2")
+    return out.join(hulls, "group").select(F.col("group").alias("group_id"), "id_no", "n_sightings", "first_seen", "last_seen", "hull", F.col("area").alias("hull_area_deg2"))
+
+
+def site_species_checklist(spark: SparkSession, base: str) -> DataFrame:
+    """The species of each site: mapped there, sighted there, or both; sightings judged implausible don't count."""
+    mapped = overlap.overlap(overlap.range_index(spark, base), overlap.zone_index(spark, base)).filter("total_area > 0")
+    seen = sightings(spark, base).filter(F.col("id_no").isNotNull() & F.coalesce("verified", F.lit(True))).select("obs_id", "id_no", "observed_at")
+    sighted = site_memberships(spark, base).join(seen, "obs_id").groupBy("wdpa_id", "id_no").agg(
+        F.count("*").alias("n_sightings"), F.max("observed_at").alias("last_seen"))
+    both = mapped.join(sighted, ["wdpa_id", "id_no"], "full")
+    evidence = F.when(F.col("n_sightings").isNull(), "mapped").when(F.col("total_area").isNull(), "sighted").otherwise("both")
+    taxa = tables.read_layer(spark, base, "taxa").select("id_no", "binomial", "category")
+    return both.join(taxa, "id_no", "left").select(
+        "wdpa_id", "id_no", "binomial", "category", evidence.alias("evidence"), F.col("total_area").alias("overlap_km2"),
+        F.coalesce("n_sightings", F.lit(0)).cast("long").alias("n_sightings"), "last_seen")
+
+
+#: Side of the squares in which occupancy is counted, in metres, and the areas in km² below which each category begins.
+OCCUPANCY_SIDE = 2000
+EXTENT_LIMITS = (("CR", 100, 10), ("EN", 5000, 500), ("VU", 20000, 2000))
+
+
+@F.pandas_udf(T.StructType(POINT_FIELDS))
+def _mollweide_point(lon: pd.Series, lat: pd.Series) -> pd.DataFrame:
+    x, y = projection.mollweide(lon.to_numpy(), lat.to_numpy())
+    return pd.DataFrame({"x": x, "y": y})
+
+
+def species_extent_assessment(spark: SparkSession, base: str) -> DataFrame:
+    """Extent of occurrence and area of occupancy of each sighted species, and the threat category they suggest."""
+    session.ship_package(spark)
+    seen = sightings(spark, base).filter(F.col("id_no").isNotNull() & F.coalesce("verified", F.lit(True)))
+    seen = session.materialize(seen.select(F.col("id_no").alias("group"), _mollweide_point("lon", "lat").alias("p")).select("group", "p.x", "p.y"))
+    corners = seen.distinct().sortWithinPartitions("group").mapInPandas(_hull_points, "group bigint, x double, y double")
+    extent = corners.groupBy("group").agg(F.collect_list(F.struct("x", "y")).alias("corners")).select("group", (_hull_of_corners("corners").area / 1e6).alias("eoo_km2"))
+    square = [F.floor(F.col(c) / OCCUPANCY_SIDE).alias(c) for c in "xy"]
+    squares = seen.select("group", *square).distinct().groupBy("group").agg((F.count("*") * (OCCUPANCY_SIDE / 1000) ** 2).alias("aoo_km2"))
+    counts = seen.groupBy("group").agg(F.count("*").alias("n_sightings"))
+    suggested = F.coalesce(*(F.when((F.col("eoo_km2") < e) | (F.col("aoo_km2") < a), c) for c, e, a in EXTENT_LIMITS))
+    listed = tables.read_layer(spark, base, "taxa").select(F.col("id_no").alias("group"), F.col("category").alias("listed"))
+    return counts.join(extent, "group").join(squares, "group").join(listed, "group", "left").select(
+        F.col("group").alias("id_no"), "n_sightings", "eoo_km2", "aoo_km2", suggested.alias("suggested"), "listed")

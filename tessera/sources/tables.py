@@ -93,6 +93,16 @@ SURVEY_TILES = T.StructType([
     T.StructField("species_seen", T.IntegerType()),
 ])
 
+BOUNDARY_POINTS = T.StructType([
+    T.StructField("point_id", T.LongType()),
+    T.StructField("wdpa_id", T.LongType()),
+    T.StructField("ring_no", T.IntegerType()),
+    T.StructField("seq", T.IntegerType()),
+    T.StructField("lon", T.DoubleType()),
+    T.StructField("lat", T.DoubleType()),
+    T.StructField("surveyed_at", T.TimestampType()),
+])
+
 SCHEMAS = {
     "taxa": TAXA,
     "species_ranges": SPECIES_RANGES,
@@ -101,6 +111,7 @@ SCHEMAS = {
     "range_edits": RANGE_EDITS,
     "geometry_uploads": GEOMETRY_UPLOADS,
     "survey_tiles": SURVEY_TILES,
+    "boundary_points": BOUNDARY_POINTS,
 }
 
 
