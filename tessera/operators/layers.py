@@ -1,20 +1,14 @@
-"""Per-feature layer jobs: profile, measures, vertices, outlines, reprojection and repair.
-
-Each job is one map-only pass: features are decoded and measured in Arrow batches on the executors and
-come back as ordinary columns, so reports on top of them (counts, extents, rollups) are plain Spark
-aggregations with partial aggregation before the shuffle.
-"""
+"""Row-wise layer steps: a helper that maps decoded rows in Arrow batches, and the repair of single shapes."""
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import session
-from ..functions import cells, measures, overlay, projection, shapes, wkb
+from ..functions import measures, overlay, shapes, wkb
 
 
 def map_rows(df: DataFrame, fn, out_fields, pass_cols=()) -> DataFrame:
@@ -50,155 +44,6 @@ def _status(buf):
     return "ok", g
 
 
-PROFILE_FIELDS = [
-    T.StructField("status", T.StringType()), T.StructField("kind", T.StringType()),
-    T.StructField("has_z", T.BooleanType()), T.StructField("big_endian", T.BooleanType()),
-    T.StructField("n_parts", T.IntegerType()), T.StructField("n_rings", T.IntegerType()),
-    T.StructField("n_holes", T.IntegerType()), T.StructField("n_points", T.IntegerType()),
-    T.StructField("xmin", T.DoubleType()), T.StructField("ymin", T.DoubleType()),
-    T.StructField("xmax", T.DoubleType()), T.StructField("ymax", T.DoubleType()),
-    T.StructField("z_min", T.DoubleType()), T.StructField("z_max", T.DoubleType()),
-    T.StructField("all_closed", T.BooleanType()), T.StructField("is_simple", T.BooleanType()),
-    T.StructField("clockwise_shells", T.IntegerType()),
-    T.StructField("stored_kind", T.StringType()), T.StructField("n_unclosed", T.IntegerType()),
-]
-
-
-def profile_record(buf) -> dict:
-    """Data-quality profile of one stored geometry."""
-    status, g = _status(buf)
-    out = {"status": status}
-    if g is not None:
-        out["stored_kind"] = g.kind
-        out["has_z_any"] = g.has_z
-        out["big_endian_any"] = g.big_endian
-    if status != "ok":
-        return out
-    rings = [r for _, rs in g.parts for r in rs]
-    allv = np.concatenate(rings)
-    polys = [rs for code, rs in g.parts if code == 3]
-    unclosed = sum(1 for code, rs in g.parts if code in (2, 3) for r in rs
-                   if code == 3 and len(r) and (r[0, 0] != r[-1, 0] or r[0, 1] != r[-1, 1]))
-    out.update(kind=g.kind, has_z=g.has_z, big_endian=g.big_endian, n_parts=len(g.parts),
-               n_rings=sum(len(rs) for code, rs in g.parts if code == 3),
-               n_holes=sum(max(len(rs) - 1, 0) for code, rs in g.parts if code == 3),
-               n_points=int(len(allv)),
-               xmin=float(allv[:, 0].min()), ymin=float(allv[:, 1].min()),
-               xmax=float(allv[:, 0].max()), ymax=float(allv[:, 1].max()),
-               z_min=float(allv[:, 2].min()) if g.has_z else None,
-               z_max=float(allv[:, 2].max()) if g.has_z else None,
-               all_closed=unclosed == 0, n_unclosed=unclosed,
-               is_simple=all(measures.polygon_is_simple(rs) for rs in polys),
-               clockwise_shells=sum(1 for rs in polys if rs and overlay.signed_area(rs[0][:, :2]) < 0))
-    return out
-
-
-def profile(layer: DataFrame, key_cols, geom_col: str) -> DataFrame:
-    """One profile row per input row (``key_cols`` plus :data:`PROFILE_FIELDS`)."""
-    src = layer.select(*key_cols, geom_col)
-    return map_rows(src, lambda rec: [profile_record(rec[geom_col])], PROFILE_FIELDS, key_cols)
-
-
-def quality_report(layer: DataFrame, layer_name: str, key_cols, geom_col: str) -> DataFrame:
-    """Per stored kind of one layer: item counts, defects, vertex total and the box of all vertices."""
-    fields = [T.StructField("kind", T.StringType()), T.StructField("empty", T.BooleanType()),
-              T.StructField("z", T.BooleanType()), T.StructField("big_endian", T.BooleanType()),
-              T.StructField("unclosed", T.BooleanType()), T.StructField("not_simple", T.BooleanType()),
-              T.StructField("n_points", T.LongType()), T.StructField("xmin", T.DoubleType()),
-              T.StructField("ymin", T.DoubleType()), T.StructField("xmax", T.DoubleType()),
-              T.StructField("ymax", T.DoubleType())]
-
-    def rec_fn(rec):
-        p = profile_record(rec[geom_col])
-        st = p["status"]
-        if st in ("null", "undecodable"):
-            return [{"kind": st, "empty": False, "z": False, "big_endian": False, "unclosed": False,
-                     "not_simple": False, "n_points": 0}]
-        if st == "empty":
-            return [{"kind": p["stored_kind"], "empty": True, "z": bool(p.get("has_z_any")),
-                     "big_endian": bool(p.get("big_endian_any")), "unclosed": False, "not_simple": False,
-                     "n_points": 0}]
-        return [{"kind": p["kind"], "empty": False, "z": p["has_z"], "big_endian": p["big_endian"],
-                 "unclosed": not p["all_closed"], "not_simple": not p["is_simple"], "n_points": p["n_points"],
-                 "xmin": p["xmin"], "ymin": p["ymin"], "xmax": p["xmax"], "ymax": p["ymax"]}]
-
-    rows = map_rows(layer.select(*key_cols, geom_col), rec_fn, fields, key_cols)
-    return (rows.groupBy("kind").agg(
-        F.count("*").alias("n_items"), F.count_if("empty").alias("n_empty"), F.count_if("z").alias("n_z"),
-        F.count_if("big_endian").alias("n_big_endian"), F.count_if("unclosed").alias("n_unclosed"),
-        F.count_if("not_simple").alias("n_not_simple"), F.sum("n_points").alias("n_points"),
-        F.min("xmin").alias("xmin"), F.min("ymin").alias("ymin"), F.max("xmax").alias("xmax"),
-        F.max("ymax").alias("ymax"))
-        .select(F.lit(layer_name).alias("layer"), "*"))
-
-
-MEASURE_FIELDS = [T.StructField("area_deg2", T.DoubleType()), T.StructField("area_km2", T.DoubleType()),
-                  T.StructField("perimeter_deg", T.DoubleType()), T.StructField("cx", T.DoubleType()),
-                  T.StructField("cy", T.DoubleType())]
-
-
-def measure_record(buf, size: float = 1.0) -> list:
-    parts = shapes.polygon_parts(buf)
-    if not parts:
-        return []
-    polys = shapes.repaired(parts)
-    pieces = cells.cut_shapes([parts], size)
-    cell_area = {}
-    km2 = 0.0
-    open_polys = [p[3] for p in pieces if not p[2]]
-    open_m2 = iter(projection.mollweide_areas(open_polys))
-    for _, cell, covered, _, _ in pieces:
-        if covered:
-            ncol = int(round(360.0 / size))
-            cy = int(cell) // ncol
-            if cy not in cell_area:
-                cell_area[cy] = projection.cell_mollweide_area(0, cy, size)
-            km2 += cell_area[cy]
-        else:
-            km2 += next(open_m2)
-    cx, cy = measures.centroid(polys)
-    perim = sum(measures.ring_length(r) for rings in parts for r in rings)
-    return [{"area_deg2": shapes.area(polys), "area_km2": km2 / 1e6, "perimeter_deg": perim, "cx": cx, "cy": cy}]
-
-
-def measure(layer: DataFrame, key_cols, geom_col: str) -> DataFrame:
-    """Planar area, Mollweide km² over 1° cell pieces, perimeter and centroid of each feature."""
-    return map_rows(layer.select(*key_cols, geom_col), lambda rec: measure_record(rec[geom_col]),
-                    MEASURE_FIELDS, key_cols)
-
-
-VERTEX_FIELDS = [T.StructField("part_no", T.IntegerType()), T.StructField("ring_no", T.IntegerType()),
-                 T.StructField("vertex_no", T.IntegerType()), T.StructField("x", T.DoubleType()),
-                 T.StructField("y", T.DoubleType()), T.StructField("z", T.DoubleType()),
-                 T.StructField("is_start", T.BooleanType()), T.StructField("is_end", T.BooleanType())]
-
-
-def vertex_records(buf) -> list:
-    status, g = _status(buf)
-    if status != "ok":
-        return []
-    out = []
-    for pi, (_, rings) in enumerate(g.parts, start=1):
-        for ri, r in enumerate(rings, start=1):
-            n = len(r)
-            for vi in range(n):
-                out.append({"part_no": pi, "ring_no": ri, "vertex_no": vi + 1, "x": float(r[vi, 0]),
-                            "y": float(r[vi, 1]), "z": float(r[vi, 2]) if g.has_z else None,
-                            "is_start": vi == 0, "is_end": vi == n - 1})
-    return out
-
-
-def vertices(layer: DataFrame, key_cols, geom_col: str) -> DataFrame:
-    """One row per stored vertex with part, ring and vertex numbers from 1."""
-    return map_rows(layer.select(*key_cols, geom_col), lambda rec: vertex_records(rec[geom_col]),
-                    VERTEX_FIELDS, key_cols)
-
-
-OUTLINE_FIELDS = [T.StructField("envelope", T.BinaryType()), T.StructField("hull", T.BinaryType()),
-                  T.StructField("boundary", T.BinaryType()), T.StructField("envelope_area_deg2", T.DoubleType()),
-                  T.StructField("hull_area_deg2", T.DoubleType()), T.StructField("boundary_length_deg", T.DoubleType())]
-
-
 def hull_wkb(hull: np.ndarray) -> bytes:
     if len(hull) == 1:
         return wkb.encode_point(float(hull[0, 0]), float(hull[0, 1]))
@@ -207,56 +52,6 @@ def hull_wkb(hull: np.ndarray) -> bytes:
     return wkb.polygon_bytes([hull])
 
 
-def outline_record(buf) -> list:
-    status, g = _status(buf)
-    if status != "ok":
-        return []
-    rings = [r[:, :2] for _, rs in g.parts for r in rs]
-    allv = np.concatenate(rings)
-    x0, y0 = allv.min(axis=0)
-    x1, y1 = allv.max(axis=0)
-    env = np.array([[x0, y0], [x1, y0], [x1, y1], [x0, y1]])
-    hull = measures.convex_hull(allv)
-    lines = [wkb.closed(r) if len(r) >= 3 else r for r in rings]
-    return [{"envelope": wkb.polygon_bytes([env]), "hull": hull_wkb(hull), "boundary": wkb.encode_multilinestring(lines),
-             "envelope_area_deg2": float((x1 - x0) * (y1 - y0)),
-             "hull_area_deg2": overlay.signed_area(hull) if len(hull) >= 3 else 0.0,
-             "boundary_length_deg": sum(measures.ring_length(r) for r in rings)}]
-
-
-def outlines(layer: DataFrame, key_cols, geom_col: str) -> DataFrame:
-    """Envelope, convex hull and boundary lines of each feature, with their measures."""
-    return map_rows(layer.select(*key_cols, geom_col), lambda rec: outline_record(rec[geom_col]),
-                    OUTLINE_FIELDS, key_cols)
-
-
-REPROJECT_FIELDS = [T.StructField("geom", T.BinaryType()), T.StructField("xmin", T.DoubleType()),
-                    T.StructField("ymin", T.DoubleType()), T.StructField("xmax", T.DoubleType()),
-                    T.StructField("ymax", T.DoubleType())]
-
-
-def reproject_record(buf) -> list:
-    status, g = _status(buf)
-    if status != "ok":
-        return []
-    parts = []
-    for code, rings in g.parts:
-        parts.append((code, [projection.mollweide_xy(r[:, :2]) for r in rings]))
-    g.parts = parts
-    g.has_z = False
-    allv = np.concatenate([r for _, rs in parts for r in rs])
-    return [{"geom": wkb.encode_decoded(g), "xmin": float(allv[:, 0].min()), "ymin": float(allv[:, 1].min()),
-             "xmax": float(allv[:, 0].max()), "ymax": float(allv[:, 1].max())}]
-
-
-def reproject(layer: DataFrame, key_cols, geom_col: str, src: str = "EPSG:4326", dst: str = "ESRI:54009") -> DataFrame:
-    """Move each vertex from lon/lat to Mollweide metres, keeping the geometry's structure."""
-    if src.upper() not in projection.LONLAT_NAMES or dst.upper() not in projection.MOLLWEIDE_NAMES:
-        raise ValueError(f"unsupported transform {src} -> {dst}")
-    return map_rows(layer.select(*key_cols, geom_col), lambda rec: reproject_record(rec[geom_col]),
-                    REPROJECT_FIELDS, key_cols)
-
-
 REPAIR_FIELDS = [T.StructField("geom", T.BinaryType()), T.StructField("changed", T.BooleanType()),
                  T.StructField("area_deg2", T.DoubleType())]
 

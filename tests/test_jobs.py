@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera import session
-from tessera.functions import measures, overlay, points, relate, shapes, text, wkb
+from tessera.functions import measures, overlay, points, projection, relate, shapes, text, wkb
 from tessera.plans import edits, layers, overlap, predicates, reports, shapes as shape_jobs, sightings
 from tessera.sources import ingest, tables
 
@@ -359,3 +359,30 @@ def test_change_report_tells_gains_from_losses(spark, tmp_path):
     assert got.keys() == want.keys()
     for species, cells in want.items():
         assert got[species] == pytest.approx([n * cell for n in cells], abs=0.001)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_shapes_measured_by_vertices_equal_whole_shapes(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
+    stored = {r.objectid: r.shape for r in layers.distinct_ranges(spark, folder).collect()}
+    measured = {r.objectid: r for r in layers.range_measures(spark, folder).collect()}
+    outlined = {r.objectid: r for r in layers.range_outlines(spark, folder).collect()}
+    moved = {r.objectid: r for r in layers.reproject_ranges_mollweide(spark, folder).collect()}
+    profiled = {r.objectid: r for r in layers.range_feature_profile(spark, folder).collect()}
+    assert profiled.keys() == stored.keys()
+    assert measured.keys() == outlined.keys() == moved.keys() == {k for k, r in profiled.items() if r.status == "ok"}
+    for key, r in measured.items():
+        whole, polys = wkb.decode(stored[key]), shapes.repaired(shapes.polygon_parts(stored[key]))
+        rings = [ring[:, :2] for _, parts in whole.parts for ring in parts]
+        corners, cx_cy = np.concatenate(rings), measures.centroid(polys)
+        length = sum(measures.ring_length(ring) for ring in rings)
+        assert (r.area_deg2, r.cx, r.cy, r.perimeter_deg) == pytest.approx((shapes.area(polys), *cx_cy, length), abs=1e-8)
+        hull = measures.convex_hull(corners)
+        assert (outlined[key].hull_area_deg2, outlined[key].boundary_length_deg) == pytest.approx((overlay.signed_area(hull), length), abs=1e-9)
+        assert wkb.decode(outlined[key].boundary).n_points >= len(corners)
+        p = profiled[key]
+        assert (p.kind, p.has_z, p.n_parts, p.n_rings, p.n_points) == (whole.kind, whole.has_z, len(whole.parts), len(rings), len(corners))
+        assert (p.xmin, p.ymin, p.xmax, p.ymax) == (*corners.min(axis=0), *corners.max(axis=0))
+        after = wkb.decode(moved[key].geom)
+        assert after.kind == whole.kind and [len(parts) for _, parts in after.parts] == [len(parts) for _, parts in whole.parts]
+        assert np.allclose(np.concatenate([ring for _, parts in after.parts for ring in parts]), projection.mollweide_xy(corners))
