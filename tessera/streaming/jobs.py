@@ -3,7 +3,7 @@
 Every job follows one pattern:
 
 * the feed is read with ``readStream`` under its declared schema;
-* stateful steps (de-duplication of re-sent rows under a 21-day event-time watermark) run in the stream;
+* stateful steps (de-duplication of re-sent rows under an event-time watermark) run in the stream;
 * each micro-batch is written with ``foreachBatch`` into a partition named after its batch id, in overwrite
   mode, so a batch replayed after a crash replaces its own output instead of adding to it; together with
   the checkpoint this gives exactly-once results across stops and restarts;
@@ -15,10 +15,7 @@ resumes from the checkpoint.
 
 from __future__ import annotations
 
-import hashlib
-import os
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import session
@@ -26,7 +23,9 @@ from ..operators import points
 from ..plans import edits, overlap
 from ..sources import tables
 
-LATENESS = "21 days"
+#: How late a sighting may be received. Re-sent copies are remembered for a day longer, so that the stream itself never
+#: drops a row that is in time.
+LATENESS, REMEMBERED = "21 days", "22 days"
 
 
 def source(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -38,8 +37,7 @@ def source(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def _root(spark: SparkSession, job: str, base: str) -> str:
-    tag = hashlib.sha1(os.path.abspath(base).encode()).hexdigest()[:10]
-    return session.stage_path(spark, "streams", f"{job}_{tag}")
+    return session.stage_path(spark, "streams", f"{job}_{session.folder_tag(base)}")
 
 
 def write_batch(df: DataFrame, root: str, table: str, batch_id: int) -> None:
@@ -72,10 +70,14 @@ def _validity():
     return ok_coords, reason
 
 
+def too_late() -> Column:
+    return F.col("received_at") > F.col("observed_at") + F.expr(f"INTERVAL {LATENESS}")
+
+
 def deduplicated_sightings(spark: SparkSession, base: str) -> DataFrame:
-    """The sighting feed with re-sent copies dropped (state kept for 21 days of event time)."""
-    s = source(spark, base, "sightings")
-    return s.withWatermark("observed_at", LATENESS).dropDuplicates(["obs_id", "observed_at"])
+    """The sightings received in time, with re-sent copies dropped."""
+    s = source(spark, base, "sightings").filter(~too_late())
+    return s.withWatermark("observed_at", REMEMBERED).dropDuplicates(["obs_id", "observed_at"])
 
 
 INGEST_COLS = ["obs_id", "id_no", "device_id", "observed_at", "lon", "lat"]
@@ -88,17 +90,18 @@ WHERE lon IS NOT NULL AND lat IS NOT NULL AND lon BETWEEN -180 AND 180 AND lat B
 
 
 def stream_sightings_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """Ingest sightings in arrival order: valid rows appended once each, bad rows quarantined with a reason."""
+    """Ingest sightings in arrival order: valid rows appended once each, bad and late rows quarantined with a reason."""
     root = _root(spark, "sightings_ingest", base)
     ok, reason = _validity()
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        b = batch.withColumn("_ok", ok)
+        b = batch.withColumn("_ok", ok & ~too_late())
         write_batch(b.filter(F.col("_ok")).select(*INGEST_COLS), root, "accepted", batch_id)
-        write_batch(b.filter(~F.col("_ok") | F.col("_ok").isNull()).select("obs_id", "lon", "lat", reason.alias("reason")),
+        write_batch(b.filter(~F.col("_ok") | F.col("_ok").isNull()).select("obs_id", "lon", "lat", F.coalesce(reason, F.lit(f"received more than {LATENESS} late")).alias("reason")),
                     root, "quarantine", batch_id)
 
-    run(deduplicated_sightings(spark, base), root, process, "sightings_ingest")
+    late = source(spark, base, "sightings").filter(too_late())
+    run(deduplicated_sightings(spark, base).unionByName(late), root, process, "sightings_ingest")
     schema = tables.SIGHTINGS
     fields = [schema[c] for c in INGEST_COLS]
     from pyspark.sql import types as T
