@@ -52,8 +52,9 @@ def _find_stretches(window: int):
                 continue
             rows = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
             anchor, whole, place = (np.concatenate([f[k] for f in found]) for k in range(3))
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), pa.array(anchor.view(np.int64)),
-                                              pa.array(whole.view(np.int64)), pa.array(place)], ["id", "anchor", "whole", "place"])
+            own = [batch.column(k).take(pa.array(rows)) for k in (0, 2)]
+            yield pa.RecordBatch.from_arrays([*own, pa.array(anchor.view(np.int64)), pa.array(whole.view(np.int64)), pa.array(place)],
+                                             ["id", "version", "anchor", "whole", "place"])
     return run
 
 
@@ -68,17 +69,16 @@ def _find_windows(window: int):
         for batch in batches:
             hashes, starts = words.word_hashes(batch.column(1))
             rows, keys, at = [], [], []
-            for k, places in enumerate(batch.column(2).to_pylist()):
+            for k, places in enumerate(batch.column(3).to_pylist()):
                 all_windows = words.sequence_hashes(hashes[starts[k]:starts[k + 1]], window)
                 here = _windows(places)
-                here = here[here < len(all_windows)]  # rows that share an id can differ in length
                 rows.append(np.full(len(here), k))
                 keys.append(all_windows[here])
                 at.append(here)
             if rows:
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(np.concatenate(rows))), pa.array(np.concatenate(keys).view(np.int64)),
-                     pa.array(np.concatenate(at) * PACK + 1)], ["id", "whole", "place"])
+                own = [batch.column(k).take(pa.array(np.concatenate(rows))) for k in (0, 2)]
+                yield pa.RecordBatch.from_arrays([*own, pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(at) * PACK + 1)],
+                                                 ["id", "version", "whole", "place"])
     return run
 
 
@@ -112,30 +112,33 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     Windows are judged on the input, not on what is left. Returns one row per input row: the id, the kept text
     with words joined by single spaces, ``n_words`` and ``n_removed``. NULL text has no words. Rows that share an
-    id count as one place, so repeated rows do not remove each other; rows without an id count as the last.
+    id go by their own text; the same place in them counts as one, so repeated rows do not remove each other.
+    Rows without an id count as the last.
     Other columns are ignored, and an empty table gives an empty result.
     """
     if not ANCHOR_WORDS <= window < PACK:
         raise ValueError(f"the window must have {ANCHOR_WORDS} to {PACK - 1} words")
     session.ship_package(docs.sparkSession)
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.hash(text_col).alias("version"))
     kind = source.schema["id"].dataType.simpleString()
     order = [F.col("id").asc_nulls_last(), "place"]
 
-    found = source.mapInArrow(_find_stretches(window), f"id {kind}, anchor bigint, whole bigint, place bigint")
+    found = source.mapInArrow(_find_stretches(window), f"id {kind}, version int, anchor bigint, whole bigint, place bigint")
     shared = found.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).filter("n > 1")
     # equal stretches have equal anchors, so this needs no second shuffle
     ranked = shared.withColumn("nth", F.rank().over(Window.partitionBy("anchor", "whole").orderBy(*order)))
-    ranked = session.materialize(ranked.select("id", "place", "nth"))
+    ranked = session.materialize(ranked.select("id", "version", "place", "nth"))
 
-    firsts = ranked.filter("nth = 1").groupBy("id").agg(F.collect_list("place").alias("places"))
-    texts = source.join(firsts.withColumnRenamed("id", "_id"), F.col("id").eqNullSafe(F.col("_id"))).select("id", "text", "places")
-    single = texts.mapInArrow(_find_windows(window), f"id {kind}, whole bigint, place bigint")
+    def places(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(F.col("id").alias("_id"), F.col("version").alias("_version")).agg(F.collect_list("place").alias("places"))
+
+    same_row = F.col("id").eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version"))
+    texts = source.join(places(ranked.filter("nth = 1")), same_row).select("id", "text", "version", "places")
+    single = texts.mapInArrow(_find_windows(window), f"id {kind}, version int, whole bigint, place bigint")
     single = single.withColumn("nth", F.rank().over(Window.partitionBy("whole").orderBy(*order)))
 
-    later = ranked.unionByName(single.select("id", "place", "nth")).filter("nth > 1")
-    later = later.groupBy(F.col("id").alias("_id")).agg(F.collect_list("place").alias("places"))
-    marked = source.join(later, F.col("id").eqNullSafe(F.col("_id")), "left").select("id", "text", "places")
+    later = places(ranked.unionByName(single.select("id", "version", "place", "nth")).filter("nth > 1"))
+    marked = source.join(later, same_row, "left").select("id", "text", "places")
     out = marked.mapInArrow(_cut(window), f"id {kind}, text string, n_words bigint, n_removed bigint")
     return out.withColumnRenamed("id", id_col)
 

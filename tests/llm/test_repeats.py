@@ -39,3 +39,10 @@ def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, text), (1, text), (None, text)], "doc_id long, text string")
     assert sorted(r.n_removed for r in repeats.remove_repeats(docs).collect()) == [0, 0, 30]
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_rows_that_share_ids_keep_their_own_words(spark):
+    copied, unique = (" ".join(f"{c}{i}" for i in range(40)) for c in "cu")
+    rows = [(1, copied), (2, copied), (2, unique), (None, copied), (None, unique + " end")]
+    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 9, r.text) for r in got) == [(1, copied), (2, ""), (2, unique), (9, ""), (9, "end")]
