@@ -186,8 +186,8 @@ def _hits(automaton: SpellingAutomaton):
 
 
 def learn_lexicon(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-                  sample_size: int = 20_000, max_terms: int = 300) -> Lexicon:
-    """Learn at most ``max_terms`` terms from at most ``sample_size`` labelled documents.
+                  sample_size: int = 20_000) -> Lexicon:
+    """Learn terms from at most ``sample_size`` labelled documents, which also bounds the size of the lexicon.
 
     A word is a term when the documents holding it are toxic more often than chance allows. So many words are
     tried that some rare ones look toxic by accident; the log-likelihood gain must therefore exceed the logarithm
@@ -204,7 +204,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     both = F.col("t") + F.col("c")
     gain = F.col("t") * F.log(F.col("t") / both / share) + F.when(F.col("c") > 0, F.col("c") * F.log(F.col("c") / both / (1 - share))).otherwise(0)
     best = words.filter(F.col("t") > both * share).withColumn("gain", gain).filter(F.col("gain") > float(np.log(1 + words.count())))
-    terms = [r["word"] for r in best.orderBy(F.desc("gain"), "word").limit(max_terms).collect()]
+    terms = [r["word"] for r in best.orderBy(F.desc("gain"), "word").collect()]
     lexicon = Lexicon(terms)
     lexicon.prior = float(np.log((toxic + 0.5) / (clean + 0.5)))
     seen = np.zeros((2, 2 * len(terms)))
