@@ -1,17 +1,17 @@
 """Exact duplicates found through an extendible-hash index of the distinct texts.
 
-The index is built in three steps, all of them plain DataFrame operations:
-
-1. Copies are folded before anything is moved: each task keeps one entry per text it has seen, and the
-   aggregation that merges the entries compares whole texts byte by byte. Texts whose hash collides are
-   therefore chained as separate entries under the same hash.
-2. A directory assigns hash ranges to buckets. It starts with one bucket and doubles for as long as a bucket
-   holds more entries than its capacity; only overfull buckets are split.
-3. Entries are written bucket by bucket to the shared checkpoint folder. A bucket is a contiguous range of
-   hashes with one owner task, whatever the number of copies behind its entries.
-
-Every document then looks up its own entry. A text with very many copies is still a single entry, so the
-lookup is a join whose crowded side Spark can split freely.
+The index is built and read with plain DataFrame operations:
+
+1. Hashes are counted per directory slot. The directory starts with one bucket and doubles for as long as a
+   bucket holds more hashes than its capacity; only overfull buckets are split. A bucket is a contiguous range
+   of hashes.
+2. Every text goes to the bucket that the directory names. There, texts with the same hash form a chain, in
+   which whole texts are compared byte by byte. Copies are folded within each task before they are moved, so a
+   text with very many copies travels as a few entries.
+3. The chains are stored bucket by bucket in the shared checkpoint folder, each bucket by one owner task.
+
+Every document then finds its entry by bucket, hash and digest. A text with very many copies is still a single
+entry, so the lookup is a join whose crowded side Spark can split freely.
 """
 
 from __future__ import annotations
@@ -44,6 +44,23 @@ def split_buckets(slot_sizes: dict[int, int], capacity: int, max_depth: int = MA
     return out
 
 
+def build_directory(hashed: DataFrame, bucket_capacity: int) -> DataFrame:
+    """The bucket of every slot that occurs among ``_slot`` and ``_hash``; at most ``2 ** MAX_DEPTH`` rows."""
+    sizes = hashed.groupBy("_slot").agg(F.count_distinct("_hash").alias("held")).collect()
+    buckets = split_buckets({r["_slot"]: r["held"] for r in sizes}, bucket_capacity)
+    return hashed.sparkSession.createDataFrame(buckets, "_slot int, _bucket int")
+
+
+def build_index(texts: DataFrame) -> DataFrame:
+    """Chains of distinct texts, from rows of ``_bucket``, ``_hash``, ``_text`` and ``_id``, stored by bucket.
+
+    One row is one entry of a chain: its text's digest, the largest id and the number of rows behind it.
+    """
+    chains = texts.groupBy("_bucket", "_hash", "_text").agg(F.max("_id").alias("keep_id"), F.count("*").alias("group_size"))
+    entries = chains.select("_bucket", "_hash", F.sha2("_text", 256).alias("text_sha256"), "keep_id", "group_size")
+    return session.materialize(entries.repartition("_bucket").sortWithinPartitions("_bucket", "_hash"))
+
+
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      bucket_capacity: int = 1_000_000, hash_bits: int = 64) -> DataFrame:
     """Group documents whose texts are equal after lower-casing A-Z; the largest id of a group stays.
@@ -58,20 +75,12 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     norm = lower_ascii(F.coalesce(F.col(text_col), F.lit("")))
     texts = docs.select(F.col(id_col).alias("_id"), norm.alias("_text"))
     texts = texts.withColumn("_hash", F.shiftleft(F.xxhash64("_text"), 64 - hash_bits))
+    texts = texts.withColumn("_slot", F.shiftrightunsigned("_hash", 64 - MAX_DEPTH).cast("int"))
 
-    entries = (texts.groupBy("_hash", "_text").agg(F.max("_id").alias("keep_id"), F.count("*").alias("group_size"))
-               .select("_hash", F.sha2("_text", 256).alias("text_sha256"), "keep_id", "group_size"))
-    slot = F.shiftrightunsigned("_hash", 64 - MAX_DEPTH).cast("int")
-    entries = session.materialize(entries.withColumn("_slot", slot))
-
-    sizes = {r["_slot"]: r["count"] for r in entries.groupBy("_slot").count().collect()}
-    directory = docs.sparkSession.createDataFrame(split_buckets(sizes, bucket_capacity), "_slot int, _bucket int")
-    index = session.materialize(
-        entries.join(F.broadcast(directory), "_slot").drop("_slot")
-        .repartition("_bucket").sortWithinPartitions("_bucket", "_hash"))
-
-    lookups = texts.select("_id", "_hash", F.sha2("_text", 256).alias("text_sha256"))
-    return lookups.join(index, ["_hash", "text_sha256"]).select(
+    directory = build_directory(texts.select("_slot", "_hash"), bucket_capacity)
+    placed = texts.join(F.broadcast(directory), "_slot")
+    lookups = placed.select("_id", "_bucket", "_hash", F.sha2("_text", 256).alias("text_sha256"))
+    return lookups.join(build_index(placed), ["_bucket", "_hash", "text_sha256"]).select(
         F.col("_id").alias(id_col), "keep_id", "group_size",
         F.col("_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 

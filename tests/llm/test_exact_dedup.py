@@ -30,3 +30,20 @@ def test_directory_splits_only_overfull_buckets():
     sizes = {0: 3, 1: 3, 2: 1, 7: 1}
     assert dict(exact_dedup.split_buckets(sizes, capacity=4, max_depth=3)) == {0: 0, 1: 1, 2: 2, 7: 4}
     assert set(dict(exact_dedup.split_buckets(sizes, capacity=99, max_depth=3)).values()) == {0}
+
+
+def test_documents_are_found_only_in_the_bucket_their_slot_names(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"text {i % 50}") for i in range(200)], "doc_id long, text string")
+    whole = exact_dedup.split_buckets
+    monkeypatch.setattr(exact_dedup, "split_buckets", lambda *a, **k: whole(*a, **k)[::2])  # half the slots lead nowhere
+    got = exact_dedup.exact_duplicates(docs, bucket_capacity=5)
+    assert got.count() == 100 and {r.group_size for r in got.collect()} == {4}
+
+
+def test_buckets_own_ranges_of_hashes_within_their_capacity(spark):
+    hashed = spark.range(5000).selectExpr("xxhash64(id) as _hash").selectExpr("_hash", f"cast(shiftrightunsigned(_hash, {64 - exact_dedup.MAX_DEPTH}) as int) as _slot")
+    directory = exact_dedup.build_directory(hashed, 300)
+    held = {r["_bucket"]: r for r in hashed.join(directory, "_slot").groupBy("_bucket").agg({"_hash": "count", "_slot": "max"}).collect()}
+    assert sum(r["count(_hash)"] for r in held.values()) == 5000 and max(r["count(_hash)"] for r in held.values()) <= 300
+    firsts = sorted(held)
+    assert all(held[a]["max(_slot)"] < b for a, b in zip(firsts, firsts[1:]))
