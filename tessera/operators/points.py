@@ -109,7 +109,9 @@ def locate_in_index(pts: DataFrame, point_keys, x: str, y: str, index: DataFrame
     single = inner.join(idx, on).mapInPandas(_locate_single(pass_cols, size), schema)
 
     border = (p.filter(F.col("_line")).withColumn("cell", F.explode(_near_cells(F.col("_x"), F.col("_y"), size, 0.0))))
-    grouped = (border.join(idx, on).groupBy(*pass_cols, "_x", "_y")
+    # covered cells have no fragment, and collect_list leaves NULLs out
+    grouped = (border.join(idx, on).withColumn("fragment", F.coalesce("fragment", F.lit(bytearray())))
+               .groupBy(*pass_cols, "_x", "_y")
                .agg(F.collect_list("cell").alias("_cells"), F.collect_list("fully_covered").alias("_covs"),
                     F.collect_list("fragment").alias("_frags")))
     multi = grouped.mapInPandas(_locate_union(pass_cols, size), schema)

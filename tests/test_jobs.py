@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera import session
 from tessera.functions import measures, overlay, points, projection, relate, shapes, text, wkb
+from tessera.operators import grid, points as point_joins
 from tessera.plans import edits, layers, overlap, predicates, reports, shapes as shape_jobs, sightings
 from tessera.sources import ingest, tables
 
@@ -386,3 +387,12 @@ def test_shapes_measured_by_vertices_equal_whole_shapes(spark, data_dir, scale):
         after = wkb.decode(moved[key].geom)
         assert after.kind == whole.kind and [len(parts) for _, parts in after.parts] == [len(parts) for _, parts in whole.parts]
         assert np.allclose(np.concatenate([ring for _, parts in after.parts for ring in parts]), projection.mollweide_xy(corners))
+
+
+def test_points_on_grid_lines_of_covered_cells(spark):
+    ring = np.array([[9, 0], [11.5, 0], [11.5, 2], [9, 2], [9, 0]], float)
+    park = spark.createDataFrame([(1, bytearray(wkb.polygon_bytes([ring])))], "park long, geom binary")
+    index = grid.cell_pieces(park, ["park"], "geom", 1.0)
+    spots = [(1, 10.0, 1.0), (2, 10.5, 1.0), (3, 11.0, 0.5), (4, 9.0, 1.0), (5, 8.0, 1.0), (6, 12.0, 1.0), (7, 11.5, 1.0)]
+    found = point_joins.locate_in_index(spark.createDataFrame(spots, "id long, x double, y double"), ["id"], "x", "y", index, ["park"])
+    assert {r.id: r.location for r in found.collect()} == {1: 1, 2: 1, 3: 1, 4: 2, 7: 2}
