@@ -15,17 +15,20 @@ resumes from the checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import session
 from ..operators import points
 from ..plans import edits, overlap
 from ..sources import tables
+from . import entries
 
 #: How late a sighting may be received. Re-sent copies are remembered for a day longer, so that the stream itself never
 #: drops a row that is in time.
 LATENESS, REMEMBERED = "21 days", "22 days"
+LATENESS_MICROS = 21 * 86_400 * 1_000_000
 
 
 def source(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -45,6 +48,10 @@ def write_batch(df: DataFrame, root: str, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{root}/{table}/batch={batch_id:010d}")
 
 
+def read_batch(spark: SparkSession, root: str, table: str, batch_id: int) -> DataFrame:
+    return spark.read.parquet(f"{root}/{table}/batch={batch_id:010d}")
+
+
 def read_log(spark: SparkSession, root: str, table: str, schema) -> DataFrame:
     path = f"{root}/{table}"
     jvm = spark.sparkContext._jvm
@@ -104,7 +111,6 @@ def stream_sightings_ingest(spark: SparkSession, base: str) -> DataFrame:
     run(deduplicated_sightings(spark, base).unionByName(late), root, process, "sightings_ingest")
     schema = tables.SIGHTINGS
     fields = [schema[c] for c in INGEST_COLS]
-    from pyspark.sql import types as T
     return read_log(spark, root, "accepted", T.StructType(fields)).select(*INGEST_COLS)
 
 
@@ -119,7 +125,6 @@ def stream_upload_validation(spark: SparkSession, base: str) -> DataFrame:
         parsed.unpersist()
 
     run(source(spark, base, "geometry_uploads"), root, process, "upload_validation")
-    from pyspark.sql import types as T
     schema = T.StructType([
         T.StructField("upload_id", T.LongType()), T.StructField("layer", T.StringType()),
         T.StructField("feature_key", T.LongType()), T.StructField("fmt", T.StringType()),
@@ -188,18 +193,23 @@ def stream_range_edit_merge(spark: SparkSession, base: str) -> DataFrame:
 def membership_logs(spark: SparkSession, base: str) -> str:
     """Run the located-sightings stream until caught up; returns the folder of its batch logs.
 
-    Logs: ``fixes`` (every counted sighting) and ``inside`` (sighting, parcel) pairs for parcels whose
-    closed area holds the sighting. The parcel cell index is built once and stored before the stream starts.
+    Logs: ``fixes`` (every counted sighting), ``inside`` (sighting, parcel) pairs for parcels whose closed area
+    holds the sighting, and ``device_fixes`` (fixes of tracked devices with all their parcels). The parcel cell index is built once and stored before the stream starts.
     """
     root = _root(spark, "located_sightings", base)
     zidx = session.store(overlap.zone_index(spark, base), spark, "stream_zone_index_" + root.rsplit("_", 1)[-1])
     ok, _ = _validity()
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        good = batch.filter(ok).select("obs_id", "id_no", "device_id", "observed_at", "lon", "lat").cache()
+        good = batch.filter(ok).select("obs_id", "id_no", "device_id", "observed_at", "received_at", "lon", "lat").cache()
         write_batch(good.select("obs_id", "id_no", "device_id", "observed_at"), root, "fixes", batch_id)
         inside = points.locate_in_index(good, ["obs_id"], "lon", "lat", zidx, ["wdpa_pid", "wdpa_id"])
         write_batch(inside.select("obs_id", "wdpa_pid", "wdpa_id"), root, "inside", batch_id)
+        around = read_batch(spark, root, "inside", batch_id).groupBy("obs_id").agg(F.collect_set("wdpa_pid").alias("zones"))
+        fixes = good.filter("device_id is not null").join(around, "obs_id", "left").select(
+            "device_id", "obs_id", F.unix_micros("observed_at").alias("observed"), F.unix_micros("received_at").alias("received"),
+            F.coalesce("zones", F.array().cast("array<string>")).alias("zones"))
+        write_batch(fixes, root, "device_fixes", batch_id)
         good.unpersist()
 
     run(deduplicated_sightings(spark, base), root, process, "located_sightings")
@@ -207,7 +217,6 @@ def membership_logs(spark: SparkSession, base: str) -> str:
 
 
 def _logs(spark, base):
-    from pyspark.sql import types as T
     root = membership_logs(spark, base)
     fixes = read_log(spark, root, "fixes", T.StructType([
         T.StructField("obs_id", T.LongType()), T.StructField("id_no", T.LongType()),
@@ -235,13 +244,23 @@ def stream_first_sightings_in_zones(spark: SparkSession, base: str) -> DataFrame
             .select("wdpa_id", "id_no", F.col("f.observed_at").alias("first_seen"), F.col("f.obs_id").alias("first_obs_id")))
 
 
+DEVICE_FIXES = "device_id bigint, obs_id bigint, observed bigint, received bigint, zones array<string>"
+
+
 def stream_device_zone_entries(spark: SparkSession, base: str) -> DataFrame:
-    """Entries of tracked devices into parcels: a fix inside whose previous fix (by time) was outside."""
-    fixes, inside = _logs(spark, base)
-    dev = fixes.filter(F.col("device_id").isNotNull())
-    w = Window.partitionBy("device_id").orderBy("observed_at", "obs_id")
-    ordered = dev.select("device_id", "obs_id", "observed_at", F.lag("obs_id").over(w).alias("prev_obs"))
-    cur = ordered.filter(F.col("prev_obs").isNotNull()).join(inside.select("obs_id", "wdpa_pid"), "obs_id")
-    prev_in = inside.select(F.col("obs_id").alias("prev_obs"), "wdpa_pid")
-    entries = cur.join(prev_in, ["prev_obs", "wdpa_pid"], "left_anti")
-    return entries.select("device_id", "wdpa_pid", "obs_id", F.col("observed_at").alias("entered_at"))
+    """Entries of tracked devices into parcels: a fix inside whose previous fix (by time) was outside.
+
+    A second stream follows the log of located fixes. It keeps each device's recent fixes as state across batches
+    and restarts, and logs only what a batch changes: a late fix can add an entry and take back another. Files must
+    arrive in the order in which their fixes were received.
+    """
+    root = membership_logs(spark, base)
+    session.ship_package(spark)
+    located = spark.readStream.schema(DEVICE_FIXES).option("maxFilesPerTrigger", 1000).parquet(f"{root}/device_fixes/*")
+    changes = located.groupBy("device_id").applyInPandasWithState(
+        entries.track_device(LATENESS_MICROS), entries.CHANGES, entries.STATE, "append", "NoTimeout")
+    made = f"{root}/entries"
+    run(changes, made, lambda batch, batch_id: write_batch(batch, made, "changes", batch_id), "device_zone_entries")
+    log = read_log(spark, made, "changes", T.StructType.fromDDL(entries.CHANGES))
+    valid = log.groupBy("device_id", "wdpa_pid", "obs_id", "observed").agg(F.sum("change").alias("times")).filter("times > 0")
+    return valid.select("device_id", "wdpa_pid", "obs_id", F.timestamp_micros("observed").alias("entered_at"))

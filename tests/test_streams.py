@@ -1,17 +1,23 @@
 """Streams over several files, with a stop between them and rows that arrive late."""
 
 import datetime
+import random
+
+import numpy as np
+import pandas as pd
+import pytest
 
 from tessera import session
+from tessera.functions import wkb
 from tessera.sources import tables
-from tessera.streaming import jobs
+from tessera.streaming import entries, jobs
 
 
 def _arrivals(spark, folder, rows):
     """Add a file of made-up sightings: id, day observed, day received, lat."""
     start = datetime.datetime(2015, 1, 1, tzinfo=datetime.timezone.utc)
     day = lambda n: start + datetime.timedelta(days=n)
-    full = [(i, 1, None, 5, day(seen), day(got), 10.0, lat, None, None, 1, None) for i, seen, got, lat in rows]
+    full = [(i, 1, 5, None, day(seen), day(got), 10.0, lat, None, None, 1, None) for i, seen, got, lat in rows]
     spark.createDataFrame(full, tables.SIGHTINGS).coalesce(1).write.mode("append").parquet(f"{folder}/sightings.parquet")
 
 
@@ -25,3 +31,51 @@ def test_late_rows_are_quarantined_and_restarts_add_only_new_files(spark, tmp_pa
     root = session.stage_path(spark, "streams", f"sightings_ingest_{session.folder_tag(folder)}")
     rejected = {r.obs_id: r.reason for r in spark.read.parquet(f"{root}/quarantine").collect()}
     assert rejected == {3: "latitude out of range", 6: "received more than 21 days late"}
+
+
+class _State:
+    """Stands in for Spark's handle to one device's state."""
+
+    def __init__(self):
+        self.exists, self.get = False, None
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_changes_of_late_fixes_add_up_to_the_entries_of_the_whole_track():
+    rng, late = random.Random(8), 20
+    for _ in range(50):
+        fixes = [(t := rng.randrange(300), k, t + rng.randrange(late + 1), rng.sample(["a", "b", "c"], rng.randrange(3))) for k in range(60)]
+        fixes.sort(key=lambda f: f[2])
+        fixes += fixes[-1:]  # sent twice
+        state, total = _State(), {}
+        for first in range(0, len(fixes), 7):
+            part = pd.DataFrame(fixes[first:first + 7], columns=["observed", "obs_id", "received", "zones"])
+            for changes in entries.track_device(late)((5,), iter([part]), state):
+                for row in changes.itertuples(index=False):
+                    total[row[1:4]] = total.get(row[1:4], 0) + row[4]
+            assert len([f for f in state.get[1] if f[0] < state.get[0] - late]) <= 1
+        ordered = sorted((f[0], f[1], set(f[3])) for f in {f[1]: f for f in fixes}.values())
+        want = {(z, now[1], now[0]) for before, now in zip(ordered, ordered[1:]) for z in now[2] - before[2]}
+        assert {k for k, n in total.items() if n} == want and set(total.values()) <= {0, 1}
+
+
+@pytest.fixture
+def square_park(spark, tmp_path):
+    """A folder with one made-up parcel, from 9 to 11 degrees east and 0 to 2 north."""
+    corners = np.array([[9, 0], [11, 0], [11, 2], [9, 2], [9, 0]], float)
+    zone = {"wdpa_id": 1, "wdpa_pid": "1_A", "geom": bytearray(wkb.polygon_bytes([corners]))}
+    schema = tables.SCHEMAS["protected_areas"]
+    spark.createDataFrame([tuple(zone.get(f.name) for f in schema.fields)], schema).write.parquet(f"{tmp_path}/protected_areas.parquet")
+    return str(tmp_path)
+
+
+def test_entries_follow_late_fixes_across_restarts(spark, square_park):
+    found = lambda: sorted(r.obs_id for r in jobs.stream_device_zone_entries(spark, square_park).collect())
+    _arrivals(spark, square_park, [(1, 0, 0, 5.0), (2, 2, 2, 1.0), (3, 4, 4, 1.0)])
+    assert found() == [2]
+    _arrivals(spark, square_park, [(4, 3, 6, 5.0)])  # late: the device was outside between 2 and 3
+    assert found() == [2, 3]
+    _arrivals(spark, square_park, [(5, 1, 7, 1.0), (6, 50, 50, 1.0)])  # late: it came in before 2
+    assert found() == [3, 5]
