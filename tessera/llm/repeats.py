@@ -29,6 +29,8 @@ from .text import read_table
 ANCHOR_WORDS = 5
 #: Stretches are sent as one number, start * 64 + windows; a stretch has fewer windows than a window has words.
 PACK = 64
+#: A hash is crowded when it stands for more than one in this many stretches of the corpus; so at most this many are.
+CROWDED = 1000
 
 
 def stretches(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -107,6 +109,40 @@ def _cut(window: int):
     return run
 
 
+def _crowded(found: DataFrame) -> tuple[list[int], list[int]]:
+    """Anchors and whole stretches that a large share of the corpus has in common, at most ``CROWDED`` of each.
+
+    They are estimated in one pass without a shuffle. The estimate only decides how a hash is processed.
+    """
+    top = [F.expr(f"approx_top_k({name}, {CROWDED}, {16 * CROWDED})").alias(name) for name in ("anchor", "whole")]
+    row = found.agg(F.count("*").alias("n"), *top).first()
+    anchors, wholes = ([e["item"] for e in row[name] or [] if e["count"] > max(1, row["n"] / CROWDED)] for name in ("anchor", "whole"))
+    return anchors, wholes
+
+
+def _rank_stretches(found: DataFrame) -> DataFrame:
+    """``id``, ``version``, ``place`` and ``nth`` of stretches with a shared anchor; ``nth`` is 1 for the first of equal stretches.
+
+    Rows of an ordinary anchor meet in one task. Those of a crowded anchor are spread by their stretches, and a
+    crowded stretch stays where it is: its first place is aggregated and sent to all tasks.
+    """
+    anchors, wholes = _crowded(found)
+    crowded = F.col("anchor").isin(anchors) if anchors else F.lit(False)
+    rest = found.filter(~(crowded & F.col("whole").isin(wholes))) if wholes else found
+    rest = rest.withColumn("spread", F.when(crowded, F.col("whole")).otherwise(0))
+    shared = rest.withColumn("n", F.count("*").over(Window.partitionBy("anchor", "spread"))).filter((F.col("n") > 1) | crowded)
+    # equal stretches have equal anchors, so this needs no second shuffle
+    order = Window.partitionBy("anchor", "spread", "whole").orderBy(F.col("id").asc_nulls_last(), "place")
+    ranked = shared.withColumn("nth", F.rank().over(order)).select("id", "version", "place", "nth")
+    if not wholes:
+        return ranked
+    same = found.filter(crowded & F.col("whole").isin(wholes))
+    where = F.struct(F.col("id").isNull().alias("last"), "id", "place")
+    first = same.groupBy("whole").agg(F.min(where).alias("first"))
+    same = same.join(F.broadcast(first), "whole").withColumn("nth", F.when(where == F.col("first"), 1).otherwise(2))
+    return ranked.unionByName(same.select("id", "version", "place", "nth"))
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 20) -> DataFrame:
     """Remove every word covered by a window of ``window`` words that starts earlier in the corpus.
 
@@ -124,10 +160,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     order = [F.col("id").asc_nulls_last(), "place"]
 
     found = source.mapInArrow(_find_stretches(window), f"id {kind}, version int, anchor bigint, whole bigint, place bigint")
-    shared = found.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).filter("n > 1")
-    # equal stretches have equal anchors, so this needs no second shuffle
-    ranked = shared.withColumn("nth", F.rank().over(Window.partitionBy("anchor", "whole").orderBy(*order)))
-    ranked = session.materialize(ranked.select("id", "version", "place", "nth"))
+    ranked = session.materialize(_rank_stretches(found))
 
     def places(rows: DataFrame) -> DataFrame:
         return rows.groupBy(F.col("id").alias("_id"), F.col("version").alias("_version")).agg(F.collect_list("place").alias("places"))

@@ -1,6 +1,8 @@
 import random
 import re
 
+import pytest
+
 from tessera.llm import repeats
 
 
@@ -18,7 +20,9 @@ def _brute(rows, size=20):
     return out
 
 
-def test_kept_words_match_brute_force(spark):
+@pytest.mark.parametrize("crowded", [2, 40, 1000])
+def test_kept_words_match_brute_force(spark, monkeypatch, crowded):
+    monkeypatch.setattr(repeats, "CROWDED", crowded)
     rng = random.Random(4)
     few, many = ["a", "b"], [f"w{i}é" for i in range(3000)]
     passages = [rng.choices(many, k=n) for n in (19, 20, 21, 34, 60, 200)] + [rng.choices(few, k=40), ["x"] * 70]
