@@ -29,14 +29,19 @@ from . import entries
 #: drops a row that is in time.
 LATENESS, REMEMBERED = "21 days", "22 days"
 LATENESS_MICROS = 21 * 86_400 * 1_000_000
+#: Bytes of files that one micro-batch takes, or one larger file.
+TAKEN_TOGETHER = 1 << 30
 
 
 def source(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """A streaming read of one input table (a directory, or a single file taken as a one-file glob)."""
+    """A streaming read of one input table (a directory, or a single file taken as a one-file glob).
+
+    Small files that have arrived are taken together: a micro-batch has a fixed cost, whatever its rows.
+    """
     path = tables.table_path(base, name)
     if not path.endswith("/") and not any(ch in path for ch in "*?["):
         path = path[:-1] + "[" + path[-1] + "]"
-    return spark.readStream.schema(tables.SCHEMAS[name]).option("maxFilesPerTrigger", 1).parquet(path)
+    return spark.readStream.schema(tables.SCHEMAS[name]).option("maxBytesPerTrigger", TAKEN_TOGETHER).parquet(path)
 
 
 def _root(spark: SparkSession, job: str, base: str) -> str:
