@@ -144,51 +144,15 @@ def stream_upload_validation(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_range_edit_merge(spark: SparkSession, base: str) -> DataFrame:
-    """Apply range edits as they arrive. The stored layer keeps each feature's deciding edit (and
-    tombstones for deletes), so an older edit arriving late never overrides a newer one."""
-    root = _root(spark, "range_edit_merge", base)
-    layer_root = f"{root}/layer"
-
-    def latest_version():
-        jvm = spark.sparkContext._jvm
-        hp = jvm.org.apache.hadoop.fs.Path(layer_root)
-        fs = hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(hp):
-            return None
-        done = [st.getPath().getName() for st in fs.listStatus(hp)
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
-        return max(done) if done else None
-
-    def current(before: str | None):
-        if before is None:
-            base_layer = tables.read_layer(spark, base, "species_ranges").select(*edits.LAYER_COLS).dropDuplicates(["objectid"])
-            return (base_layer.withColumn("dec_at", F.lit(None).cast("timestamp")).withColumn("dec_id", F.lit(None).cast("long"))
-                    .withColumn("deleted", F.lit(False)))
-        return spark.read.parquet(f"{layer_root}/{before}")
+    """Apply range edits as they arrive and store the merged layer.
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        name = f"v{batch_id:010d}"
-        prev = [v for v in ([latest_version()] if latest_version() else []) if v < name]
-        old = current(prev[0] if prev else None)
-        dec = edits.deciding_edits(batch).select(
-            "objectid", F.col("edited_at").alias("n_at"), F.col("edit_id").alias("n_id"), "op",
-            F.col("id_no").alias("n_id_no"), F.col("presence").alias("n_presence"), F.col("origin").alias("n_origin"),
-            F.col("seasonal").alias("n_seasonal"), F.col("shape").alias("n_shape"))
-        j = old.join(dec, "objectid", "full_outer")
-        newer = F.col("n_at").isNotNull() & (F.col("dec_at").isNull() | (F.struct("n_at", "n_id") > F.struct("dec_at", "dec_id")))
-        pick = lambda new, cur: F.when(newer, F.col(new)).otherwise(F.col(cur))
-        merged = j.select(
-            "objectid", pick("n_id_no", "id_no").alias("id_no"), pick("n_presence", "presence").alias("presence"),
-            pick("n_origin", "origin").alias("origin"), pick("n_seasonal", "seasonal").alias("seasonal"),
-            pick("n_shape", "shape").alias("shape"), pick("n_at", "dec_at").alias("dec_at"),
-            pick("n_id", "dec_id").alias("dec_id"),
-            F.when(newer, F.col("op") == "delete").otherwise(F.coalesce(F.col("deleted"), F.lit(False))).alias("deleted"))
-        merged.write.mode("overwrite").parquet(f"{layer_root}/{name}")
-
-    run(source(spark, base, "range_edits"), root, process, "range_edit_merge")
-    v = latest_version()
-    layer = current(v)
-    return layer.filter(~F.col("deleted")).select(*edits.LAYER_COLS)
+    A batch logs the edit that decides each of its features, and the layer is merged with the whole log once the feed is
+    read. So an older edit that arrives late never overrides a newer one, and no batch rewrites the layer.
+    """
+    root = _root(spark, "range_edit_log", base)
+    run(source(spark, base, "range_edits"), root, lambda batch, batch_id: write_batch(edits.deciding_edits(batch), root, "edits", batch_id), "range_edit_merge")
+    merged = edits.apply_edits(tables.read_layer(spark, base, "species_ranges"), read_log(spark, root, "edits", tables.RANGE_EDITS))
+    return session.store(merged, spark, "species_ranges_merged").select(*edits.LAYER_COLS)
 
 
 # ---------------------------------------------------------------------------------------------------------

@@ -79,3 +79,27 @@ def test_entries_follow_late_fixes_across_restarts(spark, square_park):
     assert found() == [2, 3]
     _arrivals(spark, square_park, [(5, 1, 7, 1.0), (6, 50, 50, 1.0)])  # late: it came in before 2
     assert found() == [3, 5]
+
+
+def _edit(spark, folder, edit_id, objectid, op, day):
+    """Add a file with one made-up range edit."""
+    at = datetime.datetime(2015, 1, day, tzinfo=datetime.timezone.utc)
+    row = (edit_id, objectid, edit_id, op, 1, 1, 1, bytearray(b"new"), at)
+    spark.createDataFrame([row], tables.RANGE_EDITS).coalesce(1).write.mode("append").parquet(f"{folder}/range_edits.parquet")
+
+
+def test_edits_merge_across_restarts_without_rewriting_the_layer_per_file(spark, tmp_path, monkeypatch):
+    folder = str(tmp_path)
+    ranges = [(i, 7, None, 1, 1, 1, None, None, None, bytearray(b"old")) for i in (1, 2, 3)]
+    spark.createDataFrame(ranges, tables.SPECIES_RANGES).write.parquet(f"{folder}/species_ranges.parquet")
+    batches, write = [], jobs.write_batch
+    monkeypatch.setattr(jobs, "write_batch", lambda df, *a: batches.append(df.count()) or write(df, *a))
+    found = lambda: {r.objectid: r.id_no for r in jobs.stream_range_edit_merge(spark, folder).collect()}
+    for edit in ((11, 1, "upsert", 5), (12, 2, "delete", 5), (13, 4, "upsert", 5)):
+        _edit(spark, folder, *edit)
+    assert found() == {1: 11, 3: 7, 4: 13}
+    assert batches == [3]
+    _edit(spark, folder, 14, 1, "delete", 4)  # older than the edit that decided
+    _edit(spark, folder, 15, 4, "delete", 6)
+    assert found() == {1: 11, 3: 7}
+    assert batches == [3, 2]
