@@ -194,3 +194,33 @@ def test_lengths_between_nearly_opposite_points():
     assert got == pytest.approx([19936288.579, 19944127.421, half, half, 19944127.421, 0.0], abs=0.01)
     turned = measures.vincenty_inverse(lon, lat, np.zeros(6), np.array([0, 0, 0, -30.0, 0, 0]))
     assert turned == pytest.approx(got, abs=1e-3)
+
+
+def _tooth_row(n):
+    """A comb ``n`` degrees wide with a hole under each tooth."""
+    top = [xy for k in reversed(range(n)) for xy in ((k + 0.75, 0.9), (k + 0.5, 1.6), (k + 0.25, 0.9))]
+    shell = np.array([(0.0, 0.0), (float(n), 0.0), *top])
+    holes = [np.array([(k + 0.9, 0.2), (k + 0.9, 0.4), (k + 1.1, 0.4), (k + 1.1, 0.2)]) for k in range(n - 1)]
+    return [[shell, *holes]]
+
+
+def test_cut_shapes_are_joined_along_grid_lines_only(monkeypatch):
+    pieces = []
+    for _, cell, covered, polys, _ in cells.cut_shapes([_tooth_row(12)], 1.0):
+        assert not covered
+        pieces.extend(polys)
+    (expected,), _ = overlay.union_batch([pieces])
+
+    def general(*_):
+        raise AssertionError("edges away from grid lines were compared")
+
+    monkeypatch.setattr(overlay, "_split", general)
+    (joined,) = overlay.join_cells([pieces], 1.0)
+    assert shapes.encode(joined) == shapes.encode(expected)
+    assert len(joined) == 1 and len(joined[0]) == 12
+
+
+def test_overlapping_pieces_of_one_place_are_still_joined():
+    square = np.array([(0.0, 0.0), (1.0, 0.0), (1.0, 1.0), (0.0, 1.0)])
+    (joined,) = overlay.join_cells([[[square], [square]]], 1.0)
+    assert shapes.area(joined) == 1.0
