@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions import relate, shapes, wkb
-from tessera.operators import relations
+from tessera.operators import joins, relations
 
 
 def box(x0, y0, x1, y1):
@@ -50,3 +50,12 @@ def test_points_relate_to_polygons(found):
     assert found[0]["wide", "on edge"] == "FF20F1FF2"
     assert ("wide", "out") not in found[0]
     assert not relate.intersects(found[0].get(("holed", "inside"), "FFFFFFFF2"))
+
+
+def test_pairs_of_a_crowded_cell_are_dealt_over_tasks(spark):
+    a = spark.range(300).select(F.col("id").alias("a"), F.when(F.col("id") < 290, 7).otherwise(8).alias("cell"))
+    b = spark.range(400).select(F.col("id").alias("b"), F.lit(7).alias("cell"))
+    pairs = joins.join_in_cells(a, b, F.col("a") <= F.col("b")).withColumn("task", F.spark_partition_id())
+    found = pairs.agg(F.count("*").alias("n"), F.countDistinct("a", "b").alias("distinct"), F.countDistinct("task").alias("tasks")).first()
+    assert found["n"] == found["distinct"] == sum(400 - k for k in range(290))
+    assert found["tasks"] > 1
