@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions import relate, shapes, wkb
-from tessera.operators import joins, relations
+from tessera.operators import grid, joins, points, relations
 
 
 def box(x0, y0, x1, y1):
@@ -59,3 +59,23 @@ def test_pairs_of_a_crowded_cell_are_dealt_over_tasks(spark):
     found = pairs.agg(F.count("*").alias("n"), F.countDistinct("a", "b").alias("distinct"), F.countDistinct("task").alias("tasks")).first()
     assert found["n"] == found["distinct"] == sum(400 - k for k in range(290))
     assert found["tasks"] > 1
+
+
+def test_points_far_from_a_piece_are_not_compared_with_it(spark, monkeypatch):
+    """Of the points in a cell, only those near a piece's box reach the exact distance."""
+    shape = spark.createDataFrame([(1, wkb.polygon_bytes([box(0.5, 0.5, 0.6, 0.6)]))], "site long, shape binary")
+    pts = spark.createDataFrame([(1, 0.65, 0.55), (2, 0.95, 0.55), (3, 0.6, 0.6), (4, 0.55, 0.05)], "id long, x double, y double")
+    seen = spark.sparkContext.accumulator(0)
+    exact = points._dist_batches
+
+    def counted(*args):
+        def run(batches):
+            for pdf in batches:
+                seen.add(len(pdf))
+                yield from exact(*args)(iter([pdf]))
+        return run
+
+    monkeypatch.setattr(points, "_dist_batches", counted)
+    near = points.near_index(pts, ["id"], "x", "y", grid.cell_pieces(shape, ["site"], "shape"), ["site"], 0.1).collect()
+    assert {r["id"]: round(r["distance"], 9) for r in near} == {1: 0.05, 3: 0.0}
+    assert seen.value == 2
